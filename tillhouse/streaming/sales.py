@@ -1,0 +1,102 @@
+"""Streams that price order lines as they come, against the promotions of the snapshot."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tillhouse.operators.frames import derive, summarise, union_all
+from tillhouse.operators.joins import lookup, with_keys_in
+from tillhouse.operators.merge import latest, shared_columns
+from tillhouse.reports.terms import AMOUNTS, CHANNEL, DAY, LINES
+from tillhouse.silver.cleaning import business_columns, clean, clean_images
+from tillhouse.silver.promotions import promotion_calendar
+from tillhouse.silver.sales import order_lines, price_lines
+from tillhouse.silver.view import Silver
+from tillhouse.sources.feed import Feed
+from tillhouse.sources.lake import Lake
+from tillhouse.streaming import batches
+
+DAILY_CHANNEL_SALES = "daily_channel_sales"
+STREAMED_HEADERS = "streamed_order_headers"
+STREAMED_LINES = "streamed_order_lines"
+
+_HEADER = ("order_id", "order_date_only", "channel", "extracted_at")
+
+
+def total_daily_sales(feed: Feed, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Keep lines and amounts per order day and channel while the snapshot's lines stream in."""
+    summary = lake.gold[DAILY_CHANNEL_SALES]
+    stream = feed.snapshot_stream("order_items")
+    static = Silver.from_raw(feed.snapshot)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        orders = static.clean("orders")
+        promotions = with_keys_in(static.clean("promotions"), batch, "product_id")
+        lines = order_lines(clean("order_items", batch), orders)
+        priced = price_lines(lines, promotion_calendar(promotions, orders))
+        return summarise(priced, [DAY, CHANNEL], order_lines=LINES, **AMOUNTS)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        batches.add_to_totals(summary, totals(batch), ["order_day", "channel_name"], number)
+
+    batches.seed(summary, totals(batches.empty_batch(stream)))
+    return batches.start(stream, summary, on_batch, interval)
+
+
+def price_changed_lines(feed: Feed, lake: Lake, interval: str | None = None) -> StreamingQuery:
+    """Match the streams of line changes and order changes, and keep each line's latest price.
+
+    A line whose order hasn't come yet is stored without `has_order`. Whenever a header arrives, its
+    lines are priced again, which covers both waiting lines and corrected orders.
+    """
+    headers, lines = lake.silver[STREAMED_HEADERS], lake.silver[STREAMED_LINES]
+    stream = union_all(
+        feed.change_stream(table).selectExpr(f"struct(*) AS {table}")
+        for table in ("order_items", "orders")
+    )
+    static = Silver.from_raw(feed.snapshot)
+    snapshot_headers = derive(static.clean("orders"), extracted_at=batches.BEFORE_ALL_EXTRACTS)
+
+    def arrived(batch: DataFrame, table: str) -> DataFrame:
+        rows = batch.where(f"{table} IS NOT NULL").selectExpr(f"{table}.*")
+        return business_columns(clean_images(table, rows))
+
+    def orders_of(items: DataFrame) -> DataFrame:
+        known = union_all([snapshot_headers.selectExpr(*_HEADER), headers.read()])
+        newest = latest(with_keys_in(known, items, "order_id"), "order_id", "extracted_at")
+        return newest.selectExpr("* EXCEPT (extracted_at)", "true AS has_order")
+
+    def priced(items: DataFrame, orders: DataFrame) -> DataFrame:
+        promotions = with_keys_in(static.clean("promotions"), items, "product_id")
+        return price_lines(lookup(items, orders, "order_id"), promotion_calendar(promotions, orders))
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        new_headers = arrived(batch, "orders").selectExpr(*_HEADER)
+        headers.append(new_headers.distinct(), number)
+
+        stored = lines.read()
+        changed = batches.newer_than_stored(arrived(batch, "order_items"), stored, "order_item_id")
+        reheaded = shared_columns(with_keys_in(stored, new_headers, "order_id"), changed)
+        affected = latest(union_all([changed, reheaded]), "order_item_id", "extracted_at")
+        with batches.cached(affected) as items, batches.cached(orders_of(items)) as orders:
+            lines.patch(priced(items, orders), "order_item_id", number)
+
+    nothing = batches.empty_batch(stream)
+    no_items = arrived(nothing, "order_items")
+    batches.seed(headers, arrived(nothing, "orders").selectExpr(*_HEADER))
+    batches.seed(lines, priced(no_items, orders_of(no_items)))
+    return batches.start(stream, lines, on_batch, interval)
+
+
+def priced_lines(lake: Lake) -> DataFrame:
+    """The streamed lines whose order is known, with their best promotion and net amount."""
+    return (
+        lake.silver.read(STREAMED_LINES)
+        .where("has_order")
+        .selectExpr(
+            "order_item_id",
+            "order_id",
+            "resolved_promotion_id AS promotion_id",
+            "discount_pct",
+            "calculated_net_amount AS net_amount",
+        )
+    )
