@@ -20,8 +20,9 @@ from tillhouse.operators.frames import derive, union_all
 from tillhouse.operators.history import close_versions
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import mark
-from tillhouse.operators.numbering import highest_key, number_rows
+from tillhouse.operators.numbering import cut_points, highest_key, number_rows
 from tillhouse.session import local_rows
+from tillhouse.sources.scratch import Counted
 
 UNKNOWN_KEY = -1
 
@@ -56,7 +57,7 @@ class Dimension(ABC):
         """The members that are new or changed against the stored table."""
 
     @abstractmethod
-    def merge(self, stored: DataFrame, pending: DataFrame, load_time: datetime) -> DataFrame:
+    def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
         """The whole table after taking in the pending members, with each row's merge action."""
 
 
@@ -90,8 +91,8 @@ class CalendarDimension(Dimension):
     def pending(self, stored: DataFrame, cleaned: DataFrame) -> DataFrame:
         return lookup(calendar_days(cleaned), stored, self.key, "left_anti")
 
-    def merge(self, stored: DataFrame, pending: DataFrame, load_time: datetime) -> DataFrame:
-        return union_all([mark(stored, "kept"), mark(pending.to(self.schema), "inserted")])
+    def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
+        return union_all([mark(stored, "kept"), mark(pending.rows.to(self.schema), "inserted")])
 
 
 @dataclass(frozen=True, eq=False)
@@ -125,13 +126,14 @@ class KeyedDimension(Dimension):
     def load(self, cleaned: DataFrame, load_time: datetime) -> DataFrame:
         stamps = {self.key: UNKNOWN_KEY, "created_at": load_time, "updated_at": load_time}
         unknown = local_rows(cleaned.sparkSession, [{**self.unknown, **stamps}], self.schema)
-        return self._new_rows(self.members(cleaned), load_time).unionByName(unknown)
+        numbered = number_rows(self.members(cleaned), self.natural_key, self.key)
+        return self._new_rows(numbered, load_time).unionByName(unknown)
 
     def pending(self, stored: DataFrame, cleaned: DataFrame) -> DataFrame:
         live = stored.where(self.is_live)
         return lookup(self.members(cleaned), live, self._compared_on(), "left_anti")
 
-    def merge(self, stored: DataFrame, pending: DataFrame, load_time: datetime) -> DataFrame:
+    def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
         return union_all([mark(stored, "kept"), self._inserted(stored, pending, load_time)])
 
     def _compared_on(self) -> list[str]:
@@ -140,12 +142,20 @@ class KeyedDimension(Dimension):
     def _first_values(self, now: str) -> dict[str, str]:
         return {"created_at": now, "updated_at": now}
 
-    def _new_rows(self, members: DataFrame, load_time: datetime, after: int = 0) -> DataFrame:
-        numbered = number_rows(members, self.natural_key, self.key, after)
+    def _new_rows(self, numbered: DataFrame, load_time: datetime) -> DataFrame:
         return derive(numbered, **self._first_values(timestamp(load_time))).to(self.schema)
 
-    def _inserted(self, stored: DataFrame, members: DataFrame, load_time: datetime) -> DataFrame:
-        return mark(self._new_rows(members, load_time, highest_key(stored, self.key)), "inserted")
+    def _inserted(
+        self, stored: DataFrame, pending: Counted, load_time: datetime, needs_key: str = "true"
+    ) -> DataFrame:
+        numbered = number_rows(
+            pending.rows.where(needs_key).drop(self.key),
+            self.natural_key,
+            self.key,
+            after=highest_key(stored, self.key),
+            cuts=cut_points(pending.rows, self.natural_key, pending.size),
+        )
+        return mark(self._new_rows(numbered, load_time), "inserted")
 
 
 @dataclass(frozen=True, eq=False)
@@ -173,8 +183,8 @@ class VersionedDimension(KeyedDimension):
     def is_live(self) -> str:
         return f"is_current AND {super().is_live}"
 
-    def merge(self, stored: DataFrame, pending: DataFrame, load_time: datetime) -> DataFrame:
-        closed = close_versions(stored, pending, self.natural_key, load_time, self.is_live)
+    def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
+        closed = close_versions(stored, pending.rows, self.natural_key, load_time, self.is_live)
         return union_all([self._inserted(stored, pending, load_time), closed])
 
     def _compared_on(self) -> list[str]:
@@ -202,13 +212,12 @@ class OverwrittenDimension(KeyedDimension):
         compared = lookup(self.members(cleaned), loaded, self.natural_key)
         return compared.where(f"NOT loaded <=> struct({terms})").drop("loaded")
 
-    def merge(self, stored: DataFrame, pending: DataFrame, load_time: datetime) -> DataFrame:
-        known = pending.where(f"{self.key} IS NOT NULL")
-        new = pending.where(f"{self.key} IS NULL").drop(self.key)
+    def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
+        known = pending.rows.where(f"{self.key} IS NOT NULL")
         return union_all(
             [
                 mark(lookup(stored, known, self.key, "left_anti"), "kept"),
                 mark(derive(known, updated_at=timestamp(load_time)).to(self.schema), "updated"),
-                self._inserted(stored, new, load_time),
+                self._inserted(stored, pending, load_time, needs_key=f"{self.key} IS NULL"),
             ]
         )

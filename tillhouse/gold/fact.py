@@ -22,9 +22,10 @@ from tillhouse.operators.frames import derive, summarise, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.layout import Axis, z_order
 from tillhouse.operators.merge import MERGE_ACTION, mark
-from tillhouse.operators.numbering import highest_key, number_rows
+from tillhouse.operators.numbering import cut_points, highest_key, number_rows
 from tillhouse.silver.sales import LINE_HASH, WATCHED_FIELDS
-from tillhouse.sources.schemas import STRING, schema
+from tillhouse.sources.schemas import AMOUNT, STRING, schema
+from tillhouse.sources.scratch import Counted
 
 _LINE_COLUMNS = (
     *WATCHED_FIELDS,
@@ -61,9 +62,9 @@ def first_load(numbered: DataFrame, gold: Gold, load_time: datetime, clustered:
     return _with_lineage(ordered, load_time, created_at=timestamp(load_time)).to(FACT_SCHEMA)
 
 
-def pending_lines(fact: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines that the fact lacks or holds with other watched fields, told by `is_loaded`."""
-    loaded = summarise(fact, ["order_item_id"], loaded="max(fingerprint)")
+def pending_lines(unreconciled: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that the stored fact lacks or holds with other watched fields (`is_loaded`)."""
+    loaded = summarise(unreconciled, ["order_item_id"], loaded="max_by(fingerprint, patch_sequence)")
     return (
         lookup(lines.selectExpr(*_LINE_COLUMNS), loaded, "order_item_id")
         .where(f"NOT loaded <=> {fingerprint(WATCHED_FIELDS)}")
@@ -71,16 +72,22 @@ def pending_lines(fact: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def merged_rows(fact: DataFrame, pending: DataFrame, gold: Gold, load_time: datetime) -> DataFrame:
+def merged_rows(
+    unreconciled: DataFrame, pending: Counted, gold: Gold, load_time: datetime
+) -> DataFrame:
     """The fact rows that a merge updates or inserts, pointing to current dimension members.
 
     Each copy of a changed line keeps its own `sales_key`; new lines continue the numbering.
     """
-    changed = pending.where("is_loaded").distinct()
-    identities = fact.selectExpr("order_item_id", "sales_key", "created_at")
-    updated = lookup(identities, changed, "order_item_id", "inner")
+    changed = pending.rows.where("is_loaded").distinct()
+    identities = unreconciled.selectExpr("order_item_id", "sales_key", "created_at")
+    updated = lookup(identities, changed, "order_item_id", "inner").distinct()
     inserted = number_rows(
-        pending.where("NOT is_loaded"), "order_item_id", "sales_key", highest_key(fact, "sales_key")
+        pending.rows.where("NOT is_loaded"),
+        "order_item_id",
+        "sales_key",
+        after=highest_key(unreconciled, "sales_key"),
+        cuts=cut_points(pending.rows, "order_item_id", pending.size),
     )
     rows = union_all([mark(updated, "updated"), mark(inserted, "inserted")])
     return _with_lineage(
@@ -116,6 +123,27 @@ def repaired_rows(fact: DataFrame, gold: Gold) -> DataFrame:
     )
 
 
+def drifted_rows(fact: DataFrame, lines: DataFrame, load_time: datetime) -> DataFrame:
+    """The fact rows that a merge leaves stale, with their amounts brought up to date.
+
+    A merge doesn't watch a promotion's percentage or the till's amounts. Dimension keys stay as
+    they are; the added `old_net_amount` is the net that the row had.
+    """
+    amounts = {"discount_pct": "discount_pct"} | _MERGED_AMOUNTS
+    fields = (f"CAST({sql} AS DECIMAL(18, 2)) AS {name}" for name, sql in amounts.items())
+    filled = f"struct({', '.join(fields)})"
+    due = lines.selectExpr(*_LINE_COLUMNS).selectExpr(
+        "order_item_id", f"{fingerprint(WATCHED_FIELDS)} AS fingerprint", f"{filled} AS due"
+    )
+    matched = lookup(fact, due.distinct(), ["order_item_id", "fingerprint"], "inner")
+    return derive(
+        matched.where(f"due != {filled}"),
+        **{name: f"due.{name}" for name in amounts},
+        old_net_amount="net_amount",
+        updated_at=timestamp(load_time),
+    ).to(schema(FACT_SCHEMA, old_net_amount=AMOUNT))
+
+
 def cluster(rows: DataFrame, gold: Gold) -> DataFrame:
     """Order fact rows for reads by date, by customer or by product.
 

@@ -46,14 +46,13 @@ def versions(images: DataFrame, key: str, seen_at: str, watched: str) -> DataFra
     ).drop("opens", seen_at)
 
 
-def as_of(rows: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:
-    """Attach the version of each row's key that was valid at `moment`, if there was one.
+def valid_at(moment: str) -> str:
+    """Whether a version holds at `moment`. A null moment means the version without a start."""
+    has_begun = f"effective_from IS NULL OR effective_from <= {moment}"
+    return f"({has_begun}) AND (effective_to <= {moment}) IS NOT TRUE"
 
-    A null `moment` gets the version that has been valid from the beginning.
-    """
-    valid = F.expr(
-        f"""{key} = version_of
-        AND (effective_from IS NULL OR effective_from <= {moment})
-        AND (effective_to <= {moment}) IS NOT TRUE"""
-    )
+
+def as_of(rows: DataFrame, history: DataFrame, key: str, moment: str) -> DataFrame:
+    """Attach the version of each row's key that was valid at `moment`, if there was one."""
+    valid = F.expr(f"{key} = version_of AND {valid_at(moment)}")
     return lookup(rows, history.withColumnRenamed(key, "version_of"), valid).drop("version_of")

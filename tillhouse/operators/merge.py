@@ -28,12 +28,19 @@ def overlay(target: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return union_all([without_keys_in(target, rows, key), rows])
 
 
-def upserted_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def upserted_rows(
+    target: DataFrame, changes: DataFrame, key: str, may_repeat: bool = True
+) -> DataFrame:
     """The rows that an upsert writes: a change for each row it matches, or once if it is new.
 
-    `changes` holds one row per key. A matched row keeps the columns that `changes` lacks.
+    A matched row keeps the columns that `changes` lacks. One outer join does this, but Spark can't
+    split a hot key on that join's optional side. So if `target` may repeat keys, matched and new
+    rows are found separately.
     """
-    updated = lookup(target.drop(*set(changes.columns) - {key}), changes, key, "inner")
+    others = target.drop(*set(changes.columns) - {key})
+    if not may_repeat:
+        return changes.join(mark(others, "updated"), key, "left").fillna("inserted", [MERGE_ACTION])
+    updated = lookup(others, changes, key, "inner")
     inserted = without_keys_in(changes, updated, key)
     return union_all([mark(updated, "updated"), mark(inserted, "inserted")])
 

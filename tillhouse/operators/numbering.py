@@ -25,10 +25,13 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.selectExpr(f"greatest(max({key}), 0)").first()[0]
 
 
-def cut_points(rows: DataFrame, column: str, range_rows: int = MIN_RANGE_ROWS) -> list:
-    """About `MAX_RANGES` values at most that divide a column evenly; none if it fits one range."""
-    size = rows.count()
-    ranges = min(math.ceil(size / range_rows), MAX_RANGES)
+def cut_points(rows: DataFrame, column: str, size: int | None = None) -> list:
+    """About `MAX_RANGES` values at most that divide a column evenly; none if it fits one range.
+
+    `size` is the number of rows, for callers who know it.
+    """
+    size = rows.count() if size is None else size
+    ranges = min(math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
     if ranges <= 1:
         return []
     fraction = min(1.0, SAMPLES_PER_RANGE * ranges / size)
@@ -46,8 +49,11 @@ def number_rows(
     spread, never the result.
     """
     cuts = cut_points(rows, order_by) if cuts is None else cuts
+    if not cuts:
+        return _number_within_slots(derive(rows, slot="0").coalesce(1), order_by, key, [after])
+
     slotted = _with_slot(rows, order_by, cuts)
-    counted = dict(slotted.groupBy("slot").count().collect()) if cuts else {}
+    counted = dict(slotted.groupBy("slot").count().collect())
     sizes = [counted.get(slot, 0) for slot in range(2 * len(cuts) + 1)]
     offsets = list(accumulate(sizes, initial=after))
 
@@ -94,7 +100,7 @@ def _number_copies(rows: DataFrame, key: str, offsets: list[int]) -> DataFrame:
 
 def _count_up_to(array: str, length: int, value: str) -> str:
     """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(length.bit_length(), 1))))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(length.bit_length())))
     advance = f"IF(try_element_at({array}, found + step) <= {value}, found + step, found)"
     return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
 

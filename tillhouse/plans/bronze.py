@@ -12,7 +12,7 @@ from tillhouse.operators.merge import latest, shared_columns, upserted_rows
 from tillhouse.plans.audit import Run, Stage
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import SOURCE_TABLES, primary_key
+from tillhouse.sources.schemas import SOURCE_TABLES, TABLES_WITH_COPIES, primary_key
 from tillhouse.sources.tables import RowCounts
 
 INITIAL_BATCH = "initial_load"
@@ -48,7 +48,8 @@ def sync_bronze(
     def sync(table: str) -> RowCounts:
         key, stored = primary_key(table), lake.bronze.read(table)
         changes = shared_columns(latest(feed.raw_changes(table), key, "extracted_at"), stored)
-        rows = derive(upserted_rows(stored, changes, key), source_updated_at=timestamp(run.load_time))
+        merged = upserted_rows(stored, changes, key, may_repeat=table in TABLES_WITH_COPIES)
+        rows = derive(merged, source_updated_at=timestamp(run.load_time))
         return lake.bronze[table].patch(with_lineage(rows, run, INCREMENTAL_BATCH), key)
 
     with Stage(lake, run, "sync_bronze", "bronze") as stage:

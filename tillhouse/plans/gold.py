@@ -4,7 +4,7 @@ A merge compares silver with what gold holds and writes only the difference. It
 its own, so one that stopped midway is finished by running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from tillhouse.plans.audit import Run, Stage, Step
 from tillhouse.session import in_parallel
 from tillhouse.silver.view import Silver
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Counted, materialize_counted
 from tillhouse.sources.tables import RowCounts
 
 
@@ -51,16 +51,14 @@ def load_dimensions(
 
 def merge_gold(silver: Silver, lake: Lake, run: Run) -> dict[str, RowCounts]:
     """Merge the dimensions and then the fact, so that no fact row ever precedes its members."""
+
+    def find_pending() -> Counted:
+        stored = lake.gold[FACT_TABLE].read_unreconciled()
+        return materialize_counted(fact.pending_lines(stored, silver.lines()))
+
     with Stage(lake, run, "merge_gold", "gold") as stage:
         merges = _steps(merge_dimension, silver, lake, run, DIMENSIONS)
-        stored = lake.gold.read(FACT_TABLE)
-        pending, _ = in_parallel(
-            lake.spark,
-            [
-                lambda: materialize(fact.pending_lines(stored, silver.lines())),
-                partial(stage.steps, merges),
-            ],
-        )
+        pending, _ = in_parallel(lake.spark, [find_pending, partial(stage.steps, merges)])
         stage.step(FACT_TABLE, partial(merge_fact, pending, lake, run))
     return stage.counts
 
@@ -78,18 +76,18 @@ def merge_dimension(dimension: Dimension, cleaned: DataFrame, lake: Lake, run: R
     """Merge cleaned source rows into one dimension; if none is pending, nothing is written."""
     table = lake.gold[dimension.table]
     stored = table.read()
-    pending = materialize(dimension.pending(stored, cleaned))
-    if pending.isEmpty():
+    pending = materialize_counted(dimension.pending(stored, cleaned))
+    if not pending.size:
         return RowCounts()
     return table.replace(dimension.merge(stored, pending, run.load_time))
 
 
-def merge_fact(pending: DataFrame, lake: Lake, run: Run) -> RowCounts:
+def merge_fact(pending: Counted, lake: Lake, run: Run) -> RowCounts:
     """Write the fact rows of pending lines as a patch; all other rows stay where they are."""
-    if pending.isEmpty():
+    if not pending.size:
         return RowCounts()
     table = lake.gold[FACT_TABLE]
-    rows = fact.merged_rows(table.read(), pending, lake.gold.read, run.load_time)
+    rows = fact.merged_rows(table.read_unreconciled(), pending, lake.gold.read, run.load_time)
     return table.patch(rows, "order_item_id")
 
 
@@ -98,6 +96,13 @@ def _load_dimension(dimension: Dimension, cleaned: DataFrame, lake: Lake, run: R
 
 
 def _steps(
-    action, silver: Silver, lake: Lake, run: Run, dimensions: Sequence[Dimension]
+    action: Callable[[Dimension, DataFrame, Lake, Run], RowCounts],
+    silver: Silver,
+    lake: Lake,
+    run: Run,
+    dimensions: Sequence[Dimension],
 ) -> dict[str, Step]:
-    return {d.table: partial(action, d, silver.clean(d.source), lake, run) for d in dimensions}
+    def step(dimension: Dimension) -> RowCounts:
+        return action(dimension, silver.clean(dimension.source), lake, run)
+
+    return {dimension.table: partial(step, dimension) for dimension in dimensions}

@@ -12,13 +12,24 @@ from tillhouse.plans.audit import SUCCESS, Run, run_log
 from tillhouse.plans.bronze import sync_bronze
 from tillhouse.plans.gold import merge_gold
 from tillhouse.plans.silver import SILVER_TABLES, build_silver
+from tillhouse.session import local_rows
 from tillhouse.silver.view import Silver, StoredSilver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import SOURCE_TABLES
+from tillhouse.sources.schemas import BIGINT, SOURCE_TABLES, STRING, TIMESTAMP, schema
 from tillhouse.sources.tables import RowCounts
+from tillhouse.sources.timeline import Timeline
 
 REPLAY_LOG = "replayed_extracts"
+REPLAY_LOG_SCHEMA = schema(
+    extracted_at=TIMESTAMP,
+    customer_versions=BIGINT,
+    product_versions=BIGINT,
+    store_versions=BIGINT,
+    fact_rows_inserted=BIGINT,
+    fact_rows=BIGINT,
+    run_id=STRING,
+)
 
 _REFRESH_PROCESS = "refresh_silver"
 
@@ -60,17 +71,19 @@ def replay_extracts(feed: Feed, lake: Lake, run_id: str) -> DataFrame:
     """Run one gold merge per extract, oldest first, and return the log of all finished loads.
 
     Each load is dated by its extract, so dimension history shows when things changed rather than
-    when they were loaded. The replay resumes after the last logged extract. Every load reads its
-    state straight from the feed, which spares rewriting bronze and silver for states that nobody
-    will query; `refresh_silver` brings those two layers level afterwards.
+    when they were loaded. The replay resumes after the last logged extract. The loads take their
+    states from one timeline of the feed, which spares rewriting bronze and silver for states that
+    nobody will query; `refresh_silver` brings those two layers level afterwards.
     """
     log = lake.audit[REPLAY_LOG]
     if not log.exists():
-        log.append(_load_summary(lake.gold.read, Run(run_id)).limit(0))
-    for extracted_at in _extracts_to_replay(feed, log.read()):
-        run = Run(run_id, extracted_at)
-        merge_gold(Silver.from_raw(partial(feed.current, until=extracted_at)), lake, run)
-        log.append(_load_summary(lake.gold.read, run))
+        log.append(local_rows(lake.spark, [], REPLAY_LOG_SCHEMA))
+    if backlog := _extracts_to_replay(feed, log.read()):
+        timeline = Timeline(feed)
+        for extracted_at in backlog:
+            run = Run(run_id, extracted_at)
+            merge_gold(Silver.from_raw(partial(timeline.state, at=extracted_at)), lake, run)
+            log.append(_load_summary(lake, run))
     return log.read()
 
 
@@ -87,12 +100,15 @@ def _extracts_to_replay(feed: Feed, log: DataFrame) -> list[datetime]:
     return sorted(row.extracted_at for row in times.distinct().collect())
 
 
-def _load_summary(gold: Gold, run: Run) -> DataFrame:
-    """What a load added, counted in the tables so that an interrupted attempt is included."""
-    tables = {f"{dimension.name}_versions": dimension.table for dimension in VERSIONED_DIMENSIONS}
-    tables["fact_rows_inserted"] = FACT_TABLE
-    is_new = f"created_at = {timestamp(run.load_time)} AS is_new"
-    rows = union_all(gold(name).selectExpr(f"'{name}' AS name", is_new) for name in tables.values())
-    added = {column: f"count_if(name = '{name}' AND is_new)" for column, name in tables.items()}
-    summary = summarise(rows, **added, fact_rows=f"count_if(name = '{FACT_TABLE}')")
-    return run.stamp(summary, "extracted_at", "run_id")
+def _load_summary(lake: Lake, run: Run) -> DataFrame:
+    """What the newest load added, counted in the tables to include an interrupted attempt.
+
+    No patch covers that load's rows yet, and sales keys have no gaps, so the fact needs no join.
+    """
+    tables = {f"{d.name}_versions": lake.gold.read(d.table) for d in VERSIONED_DIMENSIONS}
+    tables["fact_rows_inserted"] = lake.gold[FACT_TABLE].read_unreconciled()
+    rows = union_all(table.selectExpr("*", f"'{name}' AS figure") for name, table in tables.items())
+    is_new = f"created_at = {timestamp(run.load_time)}"
+    added = {name: f"count_if(figure = '{name}' AND {is_new})" for name in tables}
+    summary = summarise(rows, **added, fact_rows="coalesce(max(sales_key), 0)")
+    return run.stamp(summary, "extracted_at", "run_id").to(REPLAY_LOG_SCHEMA)

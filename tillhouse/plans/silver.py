@@ -8,6 +8,7 @@ from tillhouse.plans.audit import Run, Stage
 from tillhouse.silver.cleaning import STAMP_COLUMNS, clean
 from tillhouse.silver.sales import resolved_promotions
 from tillhouse.silver.view import PROMOTION_RESOLUTION, SALES_ENRICHED, StoredSilver, clean_name
+from tillhouse.sources.files import spread
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import RowCounts
@@ -24,11 +25,11 @@ def build_silver(lake: Lake, run: Run, process: str = "build_silver") -> dict[st
     stored = StoredSilver(lake.silver)
     write = partial(write_silver, lake, run)
 
-    def write_cleaned(table: str) -> RowCounts:
-        return write(clean_name(table), clean(table, lake.bronze.read(table)))
+    def from_bronze(table: str) -> RowCounts:
+        return write_cleaned(lake, run, table, lake.bronze.read(table))
 
     with Stage(lake, run, process, "silver") as stage:
-        stage.steps({clean_name(table): partial(write_cleaned, table) for table in SOURCE_TABLES})
+        stage.steps({clean_name(table): partial(from_bronze, table) for table in SOURCE_TABLES})
         stage.step(SALES_ENRICHED, lambda: write(SALES_ENRICHED, stored.enriched_lines()))
         stage.step(
             PROMOTION_RESOLUTION,
@@ -37,6 +38,11 @@ def build_silver(lake: Lake, run: Run, process: str = "build_silver") -> dict[st
     return stage.counts
 
 
+def write_cleaned(lake: Lake, run: Run, table: str, raw: DataFrame) -> RowCounts:
+    """Replace the cleaned form of one source table."""
+    return write_silver(lake, run, clean_name(table), clean(table, spread(raw)))
+
+
 def write_silver(lake: Lake, run: Run, name: str, rows: DataFrame) -> RowCounts:
     """Replace one silver table, stamping its rows with the processing time and the run id."""
     return lake.silver[name].replace(run.stamp(rows, *STAMP_COLUMNS))

@@ -21,6 +21,7 @@ from tillhouse.queries import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (loads, silver, gold, changes, maintenance, quality, reports, models, streams)
+_SQL_FOLDER = resources.files("tillhouse.queries") / "sql"
 
 
 def all_queries() -> dict[str, Query]:
@@ -38,9 +39,11 @@ def expected_sql(query: Query) -> str | None:
 
     The SQL follows the business rules in the most literal way and shares no code with the query.
     """
-    folder = resources.files(__package__) / "sql"
-    statement = folder / query.__module__.rpartition(".")[2] / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    definitions = (folder / "definitions.sql").read_text(encoding="utf-8")
-    return f"{definitions}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    file = _SQL_FOLDER / query.__module__.rpartition(".")[2] / f"{query.__name__}.sql"
+    return with_definitions(file.read_text(encoding="utf-8")) if file.is_file() else None
+
+
+def with_definitions(statement: str) -> str:
+    """A SELECT statement, made complete with the shared terms of `sql/definitions.sql`."""
+    definitions = (_SQL_FOLDER / "definitions.sql").read_text(encoding="utf-8")
+    return f"{definitions}SELECT * FROM (\n{statement})"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.models.forecast import backtest
+from tillhouse.models.forecast import backtest, forecast
 from tillhouse.models.loss_risk import score_recent_orders
 from tillhouse.models.segments import assign_segments, purchase_profiles
 from tillhouse.models.uplift import promotion_uplift
@@ -15,6 +15,12 @@ def net_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return backtest(silver.lines(), silver.clean("orders"))
 
 
+def net_sales_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each channel's forecast daily net sales for the four weeks after the last order day."""
+    silver = snapshot(spark, source_dir)
+    return forecast(silver.lines(), silver.clean("orders"))
+
+
 def promotion_uplift_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each category, the extra units a line sells per percentage point of discount."""
     silver = snapshot(spark, source_dir)

@@ -1,10 +1,11 @@
-"""Sales reports and estimates, computed straight from the source files."""
+"""Sales reports and estimates."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.gold.dimensions import calendar_days
+from tillhouse.gold.measures import evaluate_measures
 from tillhouse.operators.frames import union_all
-from tillhouse.queries.trial import snapshot
+from tillhouse.queries.trial import Trial, snapshot
 from tillhouse.reports import estimates, products, sales
 from tillhouse.silver.cleaning import clean_images
 from tillhouse.silver.view import Silver
@@ -85,6 +86,12 @@ def sales_by_category_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.sales_by_category_as_of(Silver.from_raw(feed.current).unpriced_lines(), images)
 
 
+def sales_measures_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fourteen published measures by year and brand, as a reporting tool slices the star."""
+    gold = Trial(spark, source_dir).with_gold().lake.gold
+    return evaluate_measures(gold.read, ["dim_date.year_number", "dim_product.brand"])
+
+
 def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct orders and customers by month and channel, with subtotals."""
     silver = snapshot(spark, source_dir)

@@ -1,14 +1,12 @@
 """The silver tables one at a time: each is written from the snapshot and read back."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.silver import write_silver
+from tillhouse.plans.silver import write_cleaned, write_silver
 from tillhouse.queries.trial import Trial, snapshot
 from tillhouse.silver.cleaning import STAMP_COLUMNS
 from tillhouse.silver.sales import line_hashes, resolved_promotions
-from tillhouse.silver.view import PROMOTION_RESOLUTION, SALES_ENRICHED, Silver, clean_name
+from tillhouse.silver.view import PROMOTION_RESOLUTION, SALES_ENRICHED, clean_name
 
 
 def customers_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,13 +42,17 @@ def order_items_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def promotion_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """The one best promotion of every order line that has any."""
-    return _written(spark, source_dir, PROMOTION_RESOLUTION, lambda s: resolved_promotions(s.lines()))
+    trial = Trial(spark, source_dir)
+    rows = resolved_promotions(trial.snapshot.lines())
+    write_silver(trial.lake, trial.first_run, PROMOTION_RESOLUTION, rows)
+    return _stored(trial, PROMOTION_RESOLUTION)
 
 
 def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line with its order, promotion, amounts, customer, product and store."""
-    rows = _written(spark, source_dir, SALES_ENRICHED, Silver.enriched_lines)
-    return rows.drop("promotion", "fact_record_hash")
+    trial = Trial(spark, source_dir)
+    write_silver(trial.lake, trial.first_run, SALES_ENRICHED, trial.snapshot.enriched_lines())
+    return _stored(trial, SALES_ENRICHED).drop("promotion", "fact_record_hash")
 
 
 def sales_change_hash(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -59,12 +61,10 @@ def sales_change_hash(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return _written(spark, source_dir, clean_name(table), lambda silver: silver.clean(table))
+    trial = Trial(spark, source_dir)
+    write_cleaned(trial.lake, trial.first_run, table, trial.feed.snapshot(table))
+    return _stored(trial, clean_name(table))
 
 
-def _written(
-    spark: SparkSession, source_dir: str, name: str, rows_of: Callable[[Silver], DataFrame]
-) -> DataFrame:
-    trial = Trial(spark, source_dir)
-    write_silver(trial.lake, trial.first_run, name, rows_of(trial.snapshot))
+def _stored(trial: Trial, name: str) -> DataFrame:
     return trial.lake.silver.read(name).drop("fingerprint", *STAMP_COLUMNS)

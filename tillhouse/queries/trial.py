@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.audit import Run
-from tillhouse.plans.gold import load_gold
+from tillhouse.plans.gold import load_gold, merge_gold
+from tillhouse.session import in_parallel
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.timeline import Timeline
 
 SNAPSHOT_TIME = datetime(2026, 1, 1)
 INCREMENT_TIME = datetime(2026, 3, 1)
@@ -30,6 +32,13 @@ class Trial:
         load_gold(self.snapshot, self.lake, self.first_run, clustered)
         return self
 
+    def with_merged_gold(self) -> "Trial":
+        """Load gold from the snapshot and merge all extracts into it, bypassing the other layers."""
+        timeline, _ = in_parallel(self.lake.spark, [lambda: Timeline(self.feed), self.with_gold])
+        self.current = Silver.from_raw(timeline.state)
+        merge_gold(self.current, self.lake, self.later_run)
+        return self
+
 
 def snapshot(spark: SparkSession, source_dir: str) -> Silver:
     """The snapshot, cleaned and priced on the fly, for queries that write nothing."""

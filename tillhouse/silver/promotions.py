@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import derive, summarise, union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.files import spread
 
 ALL_CHANNELS = "all"
 CALENDAR_KEY = ("product_id", "period")
@@ -61,7 +62,7 @@ def promotion_calendar(promotions: DataFrame, orders: DataFrame) -> DataFrame:
     first = f"greatest(unix_date(start_date) - period * {_PERIOD_DAYS}, 0)"
     last = f"least(unix_date(end_date) - period * {_PERIOD_DAYS}, {_PERIOD_DAYS - 1})"
     spans = summarise(
-        by_period(usable(promotions), periods_of(orders, "order_date_only")),
+        by_period(usable(spread(promotions)), periods_of(orders, "order_date_only")),
         [*CALENDAR_KEY, "channel", f"shiftleft(2L, {last}) - shiftleft(1L, {first}) AS covered"],
         promotion=f"max(struct({PRECEDENCE}, promotion_code, end_date, channel))",
     )
@@ -95,5 +96,5 @@ def with_offers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 def best_promotion(offers: str) -> str:
     """The winner among a line's offers as a struct, null if none fits its day and channel."""
     on_day = f"bit_get(o.days, unix_date(order_date_only) & {_PERIOD_DAYS - 1}) = 1"
-    on_channel = f"o.promotion.channel IN ('{ALL_CHANNELS}', channel)"
+    on_channel = f"(o.promotion.channel = '{ALL_CHANNELS}' OR o.promotion.channel = channel)"
     return f"get(filter({offers}, o -> {on_day} AND {on_channel}), 0).promotion"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from tillhouse.silver import cleaning
 from tillhouse.silver.promotions import promotion_calendar
 from tillhouse.silver.sales import enrich_sales, order_lines, price_lines
+from tillhouse.sources.files import spread
 from tillhouse.sources.lake import Layer
 
 SALES_ENRICHED = "sales_enriched"
@@ -39,7 +40,7 @@ class Silver:
 
     def unpriced_lines(self) -> DataFrame:
         """Order items with their orders, for work that promotions play no part in."""
-        return order_lines(self.clean("order_items"), self.clean("orders"))
+        return order_lines(spread(self.clean("order_items")), self.clean("orders"))
 
     def lines(self) -> DataFrame:
         """Order items with their orders, best promotions and computed amounts."""
@@ -48,7 +49,7 @@ class Silver:
     def enriched_lines(self) -> DataFrame:
         """Lines with customer, product and store attributes."""
         return enrich_sales(
-            self.clean("order_items"),
+            spread(self.clean("order_items")),
             self.clean("orders"),
             self.calendar(),
             self.clean("customers"),

@@ -1,11 +1,8 @@
 """The files that the operational system delivers."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.dates import timestamp
 from tillhouse.operators.merge import MERGE_ACTION, latest, overlay, shared_columns, upsert
 from tillhouse.session import configure
 from tillhouse.sources.schemas import SOURCE_SCHEMAS, TABLES_WITH_COPIES, change_schema, primary_key
@@ -40,17 +37,14 @@ class Feed:
         """The change extracts with whatever columns and types their files have."""
         return self.spark.read.parquet(self._path("chg", table))
 
-    def latest_changes(self, table: str, until: datetime | None = None) -> DataFrame:
-        """The newest change of each id, ignoring extracts taken after `until`."""
-        changes = self.changes(table)
-        if until is not None:
-            changes = changes.where(f"extracted_at <= {timestamp(until)}")
-        return latest(changes, primary_key(table), "extracted_at")
+    def latest_changes(self, table: str) -> DataFrame:
+        """The newest change of each id."""
+        return latest(self.changes(table), primary_key(table), "extracted_at")
 
-    def current(self, table: str, until: datetime | None = None) -> DataFrame:
-        """The snapshot with the extracts up to `until`, or all of them, applied."""
+    def current(self, table: str) -> DataFrame:
+        """The snapshot with all extracts applied."""
         snapshot = self.snapshot(table)
-        changes = shared_columns(self.latest_changes(table, until), snapshot)
+        changes = shared_columns(self.latest_changes(table), snapshot)
         if table in TABLES_WITH_COPIES:
             return upsert(snapshot, changes, primary_key(table)).drop(MERGE_ACTION)
         return overlay(snapshot, changes, primary_key(table))

@@ -1,15 +1,20 @@
-"""The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark doesn't cut files into splits smaller than this.
+MIN_SPLIT_BYTES = 4 << 20
+MIN_TASK_BYTES = 256 << 10
 
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._path = self._path_class(location)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._path = _locate(spark, location)
 
     def create(self) -> None:
         """Create the folder if it is absent."""
@@ -24,5 +29,28 @@ class Folder:
 
     def finished_writes(self) -> list[str]:
         """Names of the subfolders in which a Spark write has left its success marker."""
-        markers = self._files.globStatus(self._path_class(self._path, "*/_SUCCESS")) or []
+        markers = self._files.globStatus(self._path.suffix("/*/_SUCCESS")) or []
         return [marker.getPath().getParent().getName() for marker in markers]
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to idle cores, ahead of costly work on each row.
+
+    A few megabytes of Parquet can hold a million rows and yet be read by a single task. Input that
+    is large enough for Spark to split by itself is returned as it is.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    locations = rows.inputFiles()
+    if len(locations) >= cores:
+        return rows
+    located = (_locate(spark, unquote(location)) for location in locations)
+    size = sum(files.getFileStatus(path).getLen() for files, path in located)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    splits = max(len(locations), size / MIN_SPLIT_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * splits else rows
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.files import Folder
 
@@ -27,6 +29,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+class Counted(NamedTuple):
+    """Materialised rows and how many they are."""
+
+    rows: DataFrame
+    size: int
+
+
+def materialize_counted(rows: DataFrame) -> Counted:
+    """Like `materialize`, counting the rows on their way to storage."""
+    observed = Observation()
+    stored = materialize(rows.observe(observed, F.expr("count(*) AS size")))
+    return Counted(stored, observed.get["size"])
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

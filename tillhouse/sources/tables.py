@@ -69,6 +69,15 @@ class Table:
             return self._patched(self._scan([first]), later)
         return self._scan([first, *later])
 
+    def read_unreconciled(self) -> DataFrame:
+        """All stored rows, patched-over ones too, with a `patch_sequence` that orders them.
+
+        This spares the join of `read` for callers who aggregate by the key anyway.
+        """
+        first, *patches = self._live_parts()
+        base = self._scan([first]).selectExpr("*", "0 AS patch_sequence")
+        return union_all([base, self._scan(patches)]) if patches else base
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> RowCounts:
         """Make `rows` the whole content."""
         return self._write(rows, _FULL, batch)

@@ -52,7 +52,7 @@ def land_changes(
 
     def on_batch(batch: DataFrame, number: int) -> None:
         landed = batches.extracted_since(log.read(), batch)
-        unseen = lookup(batch, landed, identity, "left_anti").distinct()
+        unseen = batch.dropDuplicates(identity).join(landed, identity, "left_anti")
         log.append(stamped(unseen.to(batch.schema)), number)
 
     batches.seed(log, stamped(batches.empty_batch(stream)))
