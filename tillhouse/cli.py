@@ -145,6 +145,9 @@ COMMANDS = {
     "optimize": Command(
         "rewrite gold for selective reads", _LAKE, lambda c: maintenance.optimize_layout(c.lake, c.run)
     ),
+    "list-expirable": Command(
+        "list the folders that may be deleted", _LAKE, lambda c: maintenance.expirable_folders(c.lake)
+    ),
     "repair-late-members": Command(
         "re-point sales whose customer, product or store came late",
         _LOAD,
@@ -211,6 +214,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
         result.show(truncate=False)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
     elif isinstance(result, dict):
         for table, counts in sorted(result.items()):
             print(f"{table}: {counts.inserted} inserted, {counts.updated} updated")

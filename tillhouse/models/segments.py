@@ -1,24 +1,32 @@
 """Customer segments by recency, frequency and value."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.money import total_or_zero
-from tillhouse.operators.frames import summarise
+from tillhouse.operators.frames import derive, summarise
+from tillhouse.session import in_parallel
 from tillhouse.sources.scratch import materialize
 
 SEGMENTS = 5
+# Fits from different starting points; the tightest is kept.
+ATTEMPTS = 3
 MAX_ITERATIONS = 50
-# Fitting stops once no centre moves by more than this many standard deviations.
-TOLERANCE = 0.01
+# A fit stops once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.02
+# Beyond this many customers, those within a cell of this width are fitted as one weighted point.
+MAX_EXACT_POINTS = 50_000
+CELL_WIDTH = 0.05
 
 _FEATURES = ("recency_days", "orders", "gross_sales")
 
 
 def purchase_profiles(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each known customer's days since the last purchase, number of orders and gross sales."""
-    baskets = summarise(items.where("order_id IS NOT NULL"), ["order_id"], gross="sum(gross_amount)")
+    baskets = summarise(items, ["order_id"], gross="sum(gross_amount)")
     buyers = summarise(
         orders.where("order_date IS NOT NULL").join(baskets, "order_id"),
         ["customer_id"],
@@ -32,20 +40,41 @@ def purchase_profiles(items: DataFrame, orders: DataFrame, customers: DataFrame)
     )
 
 
-def assign_segments(profiles: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
+def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each profile's `segment`, by k-means on the standardised logarithms of its figures.
 
-    Logarithms keep shared accounts and trade buyers from dominating the distances.
+    Logarithms keep shared accounts and trade buyers from dominating the distances. A large customer
+    base is summed up on a fine grid first, so the iterations don't pass over it again and again.
     """
     logs = [f"ln(1 + double(greatest({feature}, 0)))" for feature in _FEATURES]
-    moments = profiles.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in logs)).first()
-    scaled = [f"({x} - {mean}D) / {sd}D" for x, (mean, sd) in zip(logs, moments) if sd]
-    if not scaled:
-        return profiles.selectExpr("*", "0 AS segment")
-
-    points = profiles.selectExpr("*", f"array({', '.join(scaled)}) AS features")
-    points = points.withColumn("features", array_to_vector("features"))
-    model = KMeans(
-        k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, predictionCol="segment"
+    size, *moments = profiles.selectExpr(
+        "count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in logs)
+    ).first()
+    axes = [f"({x} - {mean}D) / {sd}D" for x, (mean, sd) in zip(logs, moments) if sd]
+    if not axes:
+        return derive(profiles, segment="0")
+
+    cell = axes if size <= MAX_EXACT_POINTS else [f"floor({axis} / {CELL_WIDTH})" for axis in axes]
+    centroid = f"array({', '.join(f'avg({axis})' for axis in axes)})"
+    points = summarise(profiles, cell, features=centroid, weight="count(*)")
+    stored = _vectorised(materialize(points.select("features", "weight")))
+    attempts = (partial(_fit, stored, segments, seed) for seed in range(ATTEMPTS))
+    best = min(in_parallel(profiles.sparkSession, attempts), key=lambda m: m.summary.trainingCost)
+
+    placed = _vectorised(derive(profiles, features=f"array({', '.join(axes)})"))
+    return best.transform(placed).drop("features")
+
+
+def _vectorised(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))
+
+
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    return KMeans(
+        k=segments,
+        maxIter=MAX_ITERATIONS,
+        tol=TOLERANCE,
+        seed=seed,
+        weightCol="weight",
+        predictionCol="segment",
     ).fit(points)
-    return model.transform(points).drop("features")

@@ -1,23 +1,26 @@
 """Dense surrogate keys without a global window.
 
 `row_number() OVER (ORDER BY id)` sends a whole table through one task. Here sampled cut points
-divide the ids into ranges, each range is counted, and rows are numbered within their range from
-that range's offset. The keys depend on the ids alone, not on partitioning, so a retried task
-produces the same ones.
+divide the ids into ranges, each range is counted, and one task per range numbers its rows from that
+range's offset. The keys depend on the ids alone, not on how the input is partitioned, so a retried
+task produces the same ones.
 """
 
 import json
 import math
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import derive
+from tillhouse.operators.frames import summarise
 
 MIN_RANGE_ROWS = 25_000
+MAX_RANGE_ROWS = 5_000_000
 MAX_RANGES = 50_000
-SAMPLES_PER_RANGE = 16
+SAMPLES_PER_RANGE = 400
+MAX_SAMPLES = 1_000_000
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -26,17 +29,19 @@ def highest_key(rows: DataFrame, key: str) -> int:
 
 
 def cut_points(rows: DataFrame, column: str, size: int | None = None) -> list:
-    """About `MAX_RANGES` values at most that divide a column evenly; none if it fits one range.
+    """Fewer than `MAX_RANGES` values that divide a column evenly; none if it fits one range.
 
     `size` is the number of rows, for callers who know it.
     """
     size = rows.count() if size is None else size
-    ranges = min(math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    wanted = max(cores, math.ceil(size / MAX_RANGE_ROWS))
+    ranges = min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
     if ranges <= 1:
         return []
-    fraction = min(1.0, SAMPLES_PER_RANGE * ranges / size)
+    fraction = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES, size) / size
     sample = sorted(row[0] for row in rows.select(column).sample(fraction, seed=0).collect())
-    return sorted(set(sample[SAMPLES_PER_RANGE - 1 :: SAMPLES_PER_RANGE]))
+    return sorted({sample[len(sample) * number // ranges] for number in range(1, ranges)})
 
 
 def number_rows(
@@ -50,59 +55,68 @@ def number_rows(
     """
     cuts = cut_points(rows, order_by) if cuts is None else cuts
     if not cuts:
-        return _number_within_slots(derive(rows, slot="0").coalesce(1), order_by, key, [after])
-
-    slotted = _with_slot(rows, order_by, cuts)
-    counted = dict(slotted.groupBy("slot").count().collect())
-    sizes = [counted.get(slot, 0) for slot in range(2 * len(cuts) + 1)]
-    offsets = list(accumulate(sizes, initial=after))
-
-    largest_range = max(*sizes[::2], SAMPLES_PER_RANGE)
-    crowded = [slot for slot in range(1, len(sizes), 2) if sizes[slot] > largest_range]
+        single_range = rows.selectExpr("*", "0 AS key_range").coalesce(1)
+        return _number_ranges(single_range, order_by, key, [after])
+
+    # A range ends with its cut value. A value that fills much of the table is certain to be sampled
+    # as a cut, so counting cut values separately reveals any group of copies too large for a task.
+    located = _locate(rows, order_by, cuts)
+    counted = summarise(located, ["key_range", "is_cut"], size="count(*)").collect()
+    inside = Counter({row.key_range: row.size for row in counted if not row.is_cut})
+    at_cut = Counter({row.key_range: row.size for row in counted if row.is_cut})
+    ranges = range(len(cuts) + 1)
+    offsets = list(accumulate((inside[n] + at_cut[n] for n in ranges), initial=after))
+    task_rows = max(MIN_RANGE_ROWS, (offsets[-1] - after) / len(ranges))
+    crowded = [number for number, size in at_cut.items() if size > task_rows]
+
+    is_crowded = F.col("is_cut") & F.col("key_range").isin(crowded)
+    ordinary = located.where(~is_crowded).drop("is_cut").repartitionById(len(ranges), "key_range")
+    numbered = _number_ranges(ordinary, order_by, key, offsets)
     if not crowded:
-        return _number_within_slots(slotted, order_by, key, offsets)
-    is_crowded = F.col("slot").isin(crowded)
-    return _number_within_slots(slotted.where(~is_crowded), order_by, key, offsets).unionByName(
-        _number_copies(slotted.where(is_crowded), key, offsets)
-    )
+        return numbered
+    spans = {number: (offsets[number] + inside[number], offsets[number + 1]) for number in crowded}
+    return numbered.unionByName(_number_copies(located.where(is_crowded).drop("is_cut"), key, spans))
 
 
-def _with_slot(rows: DataFrame, column: str, cuts: list) -> DataFrame:
-    """Even slots are the ranges between cuts; each cut value has an odd slot to itself.
+def _locate(rows: DataFrame, column: str, cuts: list) -> DataFrame:
+    """Add `key_range`, the number of cuts below the value, and whether the value `is_cut`.
 
-    A value that fills much of the table is certain to be sampled, so it never swells a range.
+    The binary search is written out step by step, which keeps it in generated code.
     """
-    element_type = rows.schema[column].dataType.simpleString()
-    located = derive(
-        rows.withColumn("cuts", _array(cuts, element_type)),
-        slot=_count_up_to("cuts", len(cuts), column),
+    steps, found = [], "0"
+    for bit in reversed(range(len(cuts).bit_length())):
+        is_below = f"get(cuts, {found} + {(1 << bit) - 1}) < {column}"
+        steps.append(f"{found} + IF({is_below}, {1 << bit}, 0) AS found_{bit}")
+        found = f"found_{bit}"
+    return (
+        rows.withColumn("cuts", _array(cuts, rows.schema[column].dataType.simpleString()))
+        .selectExpr("*", *steps)
+        .selectExpr(
+            *rows.columns, f"{found} AS key_range", f"get(cuts, {found}) <=> {column} AS is_cut"
+        )
     )
-    return derive(located, slot=f"2 * slot - int(get(cuts, slot - 1) <=> {column})").drop("cuts")
 
 
-def _number_within_slots(rows: DataFrame, order_by: str, key: str, offsets: list[int]) -> DataFrame:
-    position = F.expr(f"row_number() OVER (PARTITION BY slot ORDER BY {order_by})")
-    return rows.withColumn(key, F.get(_array(offsets, "bigint"), "slot") + position).drop("slot")
+def _number_ranges(rows: DataFrame, order_by: str, key: str, offsets: list[int]) -> DataFrame:
+    position = F.expr(f"row_number() OVER (PARTITION BY key_range ORDER BY {order_by})")
+    offset = F.get(_array(offsets, "bigint"), "key_range")
+    return rows.withColumn(key, offset + position).drop("key_range")
 
 
-def _number_copies(rows: DataFrame, key: str, offsets: list[int]) -> DataFrame:
+def _number_copies(rows: DataFrame, key: str, spans: dict[int, tuple[int, int]]) -> DataFrame:
     """Number huge groups of copies in parallel: generate their keys and attach one copy to each.
 
-    The broadcast holds one row per crowded cut, so `MAX_RANGES` bounds it.
+    `spans` gives, per range, the key before its copies and their last key. The broadcast holds one
+    row per range, so `MAX_RANGES` bounds it.
     """
+    bounds = [bound for number in sorted(spans) for bound in spans[number]]
+    candidates = rows.sparkSession.range(bounds[0] + 1, bounds[-1] + 1).toDF(key)
     keys = (
-        rows.sparkSession.range(offsets[0], offsets[-1])
-        .withColumn("offsets", _array(offsets, "bigint"))
-        .selectExpr(f"{_count_up_to('offsets', len(offsets), 'id')} - 1 AS slot", f"id + 1 AS {key}")
+        _locate(candidates, key, bounds)
+        .where("key_range % 2 = 1")
+        .select(key, F.get(_array(sorted(spans), "int"), F.expr("key_range >> 1")).alias("key_range"))
     )
-    return keys.join(F.broadcast(rows.dropDuplicates(["slot"])), "slot").drop("slot")
-
-
-def _count_up_to(array: str, length: int, value: str) -> str:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(length.bit_length())))
-    advance = f"IF(try_element_at({array}, found + step) <= {value}, found + step, found)"
-    return f"aggregate(array({steps}), 0, (found, step) -> {advance})"
+    return keys.join(F.broadcast(rows.dropDuplicates(["key_range"])), "key_range").drop("key_range")
 
 
 def _array(values: list, element_type: str) -> Column:

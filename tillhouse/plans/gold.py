@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tillhouse.gold import fact
 from tillhouse.gold.dimensions import Dimension
 from tillhouse.gold.model import DIMENSIONS, FACT_TABLE
+from tillhouse.operators.joins import with_keys_in
 from tillhouse.operators.numbering import cut_points
 from tillhouse.plans.audit import Run, Stage, Step
 from tillhouse.session import in_parallel
@@ -53,8 +54,10 @@ def merge_gold(silver: Silver, lake: Lake, run: Run) -> dict[str, RowCounts]:
     """Merge the dimensions and then the fact, so that no fact row ever precedes its members."""
 
     def find_pending() -> Counted:
-        stored = lake.gold[FACT_TABLE].read_unreconciled()
-        return materialize_counted(fact.pending_lines(stored, silver.lines()))
+        stored, lines = lake.gold[FACT_TABLE].read_unreconciled(), silver.lines()
+        if not silver.has_all_lines:
+            stored = with_keys_in(stored, lines, "order_item_id")
+        return materialize_counted(fact.pending_lines(stored, lines))
 
     with Stage(lake, run, "merge_gold", "gold") as stage:
         merges = _steps(merge_dimension, silver, lake, run, DIMENSIONS)

@@ -1,7 +1,6 @@
 """Incremental loads: all pending changes at once, or a backlog extract by extract."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,12 +12,12 @@ from tillhouse.plans.bronze import sync_bronze
 from tillhouse.plans.gold import merge_gold
 from tillhouse.plans.silver import SILVER_TABLES, build_silver
 from tillhouse.session import local_rows
-from tillhouse.silver.view import Silver, StoredSilver
+from tillhouse.silver.backlog import Backlog
+from tillhouse.silver.view import StoredSilver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import BIGINT, SOURCE_TABLES, STRING, TIMESTAMP, schema
 from tillhouse.sources.tables import RowCounts
-from tillhouse.sources.timeline import Timeline
 
 REPLAY_LOG = "replayed_extracts"
 REPLAY_LOG_SCHEMA = schema(
@@ -71,18 +70,18 @@ def replay_extracts(feed: Feed, lake: Lake, run_id: str) -> DataFrame:
     """Run one gold merge per extract, oldest first, and return the log of all finished loads.
 
     Each load is dated by its extract, so dimension history shows when things changed rather than
-    when they were loaded. The replay resumes after the last logged extract. The loads take their
-    states from one timeline of the feed, which spares rewriting bronze and silver for states that
-    nobody will query; `refresh_silver` brings those two layers level afterwards.
+    when they were loaded. The replay resumes after the last logged extract. A load handles only the
+    rows that its extract touches, and bronze and silver aren't rewritten for states that nobody
+    will query; an ordinary incremental load brings those two layers level afterwards.
     """
     log = lake.audit[REPLAY_LOG]
     if not log.exists():
         log.append(local_rows(lake.spark, [], REPLAY_LOG_SCHEMA))
-    if backlog := _extracts_to_replay(feed, log.read()):
-        timeline = Timeline(feed)
-        for extracted_at in backlog:
+    if extracts := _extracts_to_replay(feed, log.read()):
+        backlog = Backlog(feed)
+        for extracted_at in extracts:
             run = Run(run_id, extracted_at)
-            merge_gold(Silver.from_raw(partial(timeline.state, at=extracted_at)), lake, run)
+            merge_gold(backlog.changes(extracted_at, extracted_at), lake, run)
             log.append(_load_summary(lake, run))
     return log.read()
 

@@ -7,10 +7,10 @@ from pyspark.sql import SparkSession
 from tillhouse.plans.audit import Run
 from tillhouse.plans.gold import load_gold, merge_gold
 from tillhouse.session import in_parallel
+from tillhouse.silver.backlog import Backlog
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.timeline import Timeline
 
 SNAPSHOT_TIME = datetime(2026, 1, 1)
 INCREMENT_TIME = datetime(2026, 3, 1)
@@ -33,10 +33,9 @@ class Trial:
         return self
 
     def with_merged_gold(self) -> "Trial":
-        """Load gold from the snapshot and merge all extracts into it, bypassing the other layers."""
-        timeline, _ = in_parallel(self.lake.spark, [lambda: Timeline(self.feed), self.with_gold])
-        self.current = Silver.from_raw(timeline.state)
-        merge_gold(self.current, self.lake, self.later_run)
+        """Like `with_gold`, followed by one merge of all extracts."""
+        backlog, _ = in_parallel(self.lake.spark, [lambda: Backlog(self.feed), self.with_gold])
+        merge_gold(backlog.changes(), self.lake, self.later_run)
         return self
 
 

@@ -10,6 +10,8 @@ The result is a calendar with one row per product and 32-day period, which a lin
 single equi-join that neither adds rows nor needs an aggregate afterwards.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,29 +54,31 @@ def by_period(promotions: DataFrame, wanted: Column) -> DataFrame:
     )
 
 
-def promotion_calendar(promotions: DataFrame, orders: DataFrame) -> DataFrame:
+def promotion_calendar(
+    promotions: DataFrame, orders: DataFrame, key: Sequence[str] = CALENDAR_KEY
+) -> DataFrame:
     """The winning `offers` of each product in each period with orders, best first.
 
     An offer is a promotion with a bit mask of the days on which it is the best of its channel. So
     however many promotions a product has, a row holds at most 32 offers per channel. Equal masks
     are settled by a partial aggregate first, which leaves the window at most 528 rows per channel.
+    With further columns in `key`, a separate contest is held for each of their values.
     """
     first = f"greatest(unix_date(start_date) - period * {_PERIOD_DAYS}, 0)"
     last = f"least(unix_date(end_date) - period * {_PERIOD_DAYS}, {_PERIOD_DAYS - 1})"
     spans = summarise(
         by_period(usable(spread(promotions)), periods_of(orders, "order_date_only")),
-        [*CALENDAR_KEY, "channel", f"shiftleft(2L, {last}) - shiftleft(1L, {first}) AS covered"],
+        [*key, "channel", f"shiftleft(2L, {last}) - shiftleft(1L, {first}) AS covered"],
         promotion=f"max(struct({PRECEDENCE}, promotion_code, end_date, channel))",
     )
-    taken_by_better = """bit_or(covered) OVER (
-        PARTITION BY product_id, period, channel ORDER BY promotion DESC
+    taken_by_better = f"""bit_or(covered) OVER (
+        PARTITION BY {", ".join(key)}, channel ORDER BY promotion DESC
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     winners = derive(
-        spans.repartition(*CALENDAR_KEY), days=f"covered & ~coalesce({taken_by_better}, 0L)"
+        spans.repartition(*key), days=f"covered & ~coalesce({taken_by_better}, 0L)"
     ).where("days != 0")
-    return summarise(
-        winners, CALENDAR_KEY, offers="sort_array(collect_list(struct(promotion, days)), false)"
-    )
+    best_first = "sort_array(collect_list(struct(promotion, days)), false)"
+    return summarise(winners, key, offers=best_first)
 
 
 def paired_calendars(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -87,10 +91,12 @@ def paired_calendars(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def with_offers(lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Attach to each line the calendar row of its product and order day."""
+def join_calendar(
+    lines: DataFrame, calendar: DataFrame, key: Sequence[str] = CALENDAR_KEY
+) -> DataFrame:
+    """Attach to each line the row for its product and the period of its order day."""
     located = lines.selectExpr("*", f"{period('order_date_only')} AS period")
-    return lookup(located, calendar, CALENDAR_KEY).drop("period")
+    return lookup(located, calendar, key).drop("period")
 
 
 def best_promotion(offers: str) -> str:

@@ -1,12 +1,14 @@
 """The sales line: an order line with its order, its best promotion and its computed amounts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.hashing import record_hash
 from tillhouse.functions.money import percent_of
 from tillhouse.operators.joins import lookup
 from tillhouse.silver.cleaning import business_columns
-from tillhouse.silver.promotions import best_promotion, with_offers
+from tillhouse.silver.promotions import CALENDAR_KEY, best_promotion, join_calendar
 
 NO_PROMOTION_ID = -1
 NO_PROMOTION_CODE = "NO_PROMOTION"
@@ -61,14 +63,16 @@ def order_lines(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(business_columns(items), headers, "order_id", "inner")
 
 
-def price_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+def price_lines(
+    lines: DataFrame, calendar: DataFrame, key: Sequence[str] = CALENDAR_KEY
+) -> DataFrame:
     """Add each line's best `promotion` and the discount and net that follow from it.
 
     Discount and net are rounded separately, so together they may miss the gross by a cent.
     """
     pct = "coalesce(promotion.discount_pct, 0.00)"
     return (
-        with_offers(lines, calendar)
+        join_calendar(lines, calendar, key)
         .selectExpr("* EXCEPT (offers)", f"{best_promotion('offers')} AS promotion")
         .selectExpr(
             "*",

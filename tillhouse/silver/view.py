@@ -26,6 +26,8 @@ class Silver:
     `clean` gives the cleaned rows of a source table by name. Only tables asked for are opened.
     """
 
+    has_all_lines = True
+
     def __init__(self, clean: Callable[[str], DataFrame]):
         self.clean = cache(clean)
 
@@ -50,7 +52,7 @@ class Silver:
         """Lines with customer, product and store attributes."""
         return enrich_sales(
             spread(self.clean("order_items")),
-            self.clean("orders"),
+            spread(self.clean("orders")),
             self.calendar(),
             self.clean("customers"),
             self.clean("products"),

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -27,10 +28,16 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._path)
 
+    def children(self) -> list[str]:
+        """Names of everything directly inside; none if the folder is absent."""
+        return sorted(found.getPath().getName() for found in self._glob("*"))
+
     def finished_writes(self) -> list[str]:
         """Names of the subfolders in which a Spark write has left its success marker."""
-        markers = self._files.globStatus(self._path.suffix("/*/_SUCCESS")) or []
-        return [marker.getPath().getParent().getName() for marker in markers]
+        return [marker.getPath().getParent().getName() for marker in self._glob("*/_SUCCESS")]
+
+    def _glob(self, pattern: str) -> Iterable[JavaObject]:
+        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
 
 
 def spread(rows: DataFrame) -> DataFrame:

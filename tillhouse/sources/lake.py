@@ -28,6 +28,10 @@ class Layer:
         """The current rows of one table."""
         return self[table].read()
 
+    def tables(self) -> list[Table]:
+        """All tables that have a folder in this layer."""
+        return [self[name] for name in Folder(self.spark, self.location).children()]
+
     def create(self) -> None:
         """Create the layer's folder if it is absent."""
         Folder(self.spark, self.location).create()

@@ -19,6 +19,9 @@ from tillhouse.sources.files import Folder
 
 MAX_PATCHES = 8
 
+# Hashes in hex make up much of the data; zstd halves them, which Spark's default codec can't.
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _FULL = "full"
 _APPEND = "append"
 _PATCH = "by_"
@@ -105,9 +108,12 @@ class Table:
         return self._path(self._live_parts()[0])
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a later full copy has superseded."""
-        live = self._live_parts()
-        return [self._path(part) for part in self._parts() if part < live[0]]
+        """Folders of writes, finished or failed, that a later full copy has superseded."""
+        if not self.exists():
+            return []
+        oldest_live = self._live_parts()[0].sequence
+        writes = (name for name in self._folder.children() if name[0].isdigit())
+        return [f"{self.location}/{name}" for name in writes if name < oldest_live]
 
     def _parts(self) -> list[_Part]:
         return sorted(_Part(*name.split("-")) for name in self._folder.finished_writes())
@@ -151,7 +157,7 @@ class Table:
         stored = rows.observe(observed, *counts).drop(MERGE_ACTION)
         if part.kind.startswith(_PATCH):
             stored = stored.selectExpr("*", f"{int(part.sequence)} AS patch_sequence")
-        stored.write.parquet(self._path(part), compression="zstd")
+        stored.write.options(**_COMPRESSION).parquet(self._path(part))
         self._schemas[part] = stored.schema
         return RowCounts(**observed.get)
 

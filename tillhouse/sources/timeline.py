@@ -1,49 +1,25 @@
-"""The source tables as they stood at any extract."""
-
-from datetime import datetime
-from functools import partial
+"""A source table's whole history in one DataFrame."""
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import timestamp
 from tillhouse.operators.frames import summarise, union_all
-from tillhouse.operators.history import valid_at
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import MERGE_ACTION, upserted_rows
-from tillhouse.session import in_parallel
 from tillhouse.sources.feed import Feed
-from tillhouse.sources.schemas import SOURCE_TABLES, TABLES_WITH_COPIES, primary_key
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.schemas import TABLES_WITH_COPIES, primary_key
 
 
-class Timeline:
-    """Every delivered row with the span in which it was current, written once to scratch space.
+def dated_rows(feed: Feed, table: str) -> DataFrame:
+    """Every delivered row with the span in which it was current, so that any state is a filter.
 
-    `Feed.current` joins snapshot and changes each time it is read. Here that is done once, after
-    which each state is a filter; it pays off for jobs that read many states, or one many times.
+    `effective_from` is null for snapshot rows, and `effective_to` for rows not yet superseded.
     """
-
-    def __init__(self, feed: Feed):
-        tasks = (partial(materialize, _dated_rows(feed, table)) for table in SOURCE_TABLES)
-        self._tables = dict(zip(SOURCE_TABLES, in_parallel(feed.spark, tasks)))
-
-    def state(self, table: str, at: datetime = datetime.max) -> DataFrame:
-        """The snapshot with the extracts up to `at`, or all of them, applied."""
-        rows = self._tables[table].where(valid_at(timestamp(at)))
-        return rows.drop("effective_from", "effective_to")
-
-
-def _dated_rows(feed: Feed, table: str) -> DataFrame:
-    key, snapshot = primary_key(table), feed.snapshot(table)
-    first_changes = summarise(feed.changes(table), [key], effective_to="min(extracted_at)")
-    changes = (
-        feed.changes(table)
-        .distinct()
-        .selectExpr(
-            *snapshot.columns,
-            "extracted_at AS effective_from",
-            f"lead(extracted_at) OVER (PARTITION BY {key} ORDER BY extracted_at) AS effective_to",
-        )
+    key, snapshot, extracts = primary_key(table), feed.snapshot(table), feed.changes(table)
+    first_changes = summarise(extracts, [key], effective_to="min(extracted_at)")
+    changes = extracts.distinct().selectExpr(
+        *snapshot.columns,
+        "extracted_at AS effective_from",
+        f"lead(extracted_at) OVER (PARTITION BY {key} ORDER BY extracted_at) AS effective_to",
     )
     if table in TABLES_WITH_COPIES:
         changes = upserted_rows(snapshot, changes, key).drop(MERGE_ACTION)
