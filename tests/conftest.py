@@ -21,7 +21,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Results must not depend on the session's zone, so use one far from UTC.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        # With tiny inputs, compiling takes most of the time.
+        # With tiny inputs, compiling and bookkeeping take most of the time.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config(
             "spark.driver.extraJavaOptions",

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillhouse.queries.catalog import expected_sql, with_definitions
 from tillhouse.session import local_rows
 from tillhouse.silver.cleaning import clean
+from tillhouse.silver.view import Silver
 from tillhouse.sources.schemas import SOURCE_SCHEMAS, change_schema
 
 FILE_SCHEMAS = {f"src_{table}": columns for table, columns in SOURCE_SCHEMAS.items()} | {
@@ -62,6 +63,11 @@ def cleaned(spark, table, rows):
     return clean(table, local_rows(spark, rows, SOURCE_SCHEMAS[table]))
 
 
+def silver_of(spark, **tables):
+    """Silver over raw rows given as lists of dicts, by source table name."""
+    return Silver(lambda table: cleaned(spark, table, tables[table]))
+
+
 def values(frame, *columns):
     """The rows of a DataFrame as tuples in a fixed order, or as plain values for one column."""
     rows = _ordered(map(tuple, frame.selectExpr(*(columns or ["*"])).collect()))
@@ -70,7 +76,7 @@ def values(frame, *columns):
 
 def connect(source_dir):
     """A DuckDB connection with a view on each source file."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in FILE_SCHEMAS:
         connection.read_parquet(f"{source_dir}/{name}.parquet").create_view(name)
     return connection

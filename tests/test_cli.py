@@ -28,8 +28,8 @@ def test_every_job_runs_in_the_order_listed(spark, source, tmp_path, capsys):
         "--by": "dim_product.brand",
     }
     for name, command in COMMANDS.items():
-        if name != "query":
-            main([name, *(f"{o}={given[o]}" for o in command.options if o in given)])
+        chosen = ["top_categories"] if name in ("report", "query") else []
+        main([name, *chosen, *(f"{o}={given[o]}" for o in command.options if o in given)])
 
     assert "|Acme |200.00 " in capsys.readouterr().out
     log = Lake.under(spark, given["--lake"], audit=given["--audit"]).audit.read(RUN_LOG)

@@ -7,6 +7,7 @@ import pytest
 from tests.support import ask, values
 from tillhouse.queries import reports
 from tillhouse.reports.estimates import frequent_products
+from tillhouse.silver.view import Silver
 
 
 def test_distinct_counts_are_within_five_percent(spark, any_dir):
@@ -64,4 +65,4 @@ def test_frequent_products_among_far_more_than_the_sketch_holds(spark, position)
     product = f"IF({position} < 350 * 350, bigint(sqrt({position})), {position}) AS product_id"
     items = spark.range(0, 600_000, numPartitions=6).selectExpr(product)
     exact = {n: 2 * n + 1 for n in range(350)} | dict.fromkeys(range(350 * 350, 600_000), 1)
-    assert_frequent(values(frequent_products(items)), exact)
+    assert_frequent(values(frequent_products(Silver({"order_items": items}.get))), exact)

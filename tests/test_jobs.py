@@ -2,10 +2,13 @@
 
 from datetime import datetime, timezone
 from decimal import Decimal
+from shutil import copytree
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import ArithmeticException
 
+from tests.odd_rows import odd_tables
 from tests.support import (
     WEEK_1,
     WEEK_2,
@@ -17,7 +20,7 @@ from tests.support import (
     write_feed,
     write_rows,
 )
-from tillhouse import Feed, Run
+from tillhouse import Feed, Lake, Run
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.gold.model import (
     CUSTOMER,
@@ -29,7 +32,7 @@ from tillhouse.gold.model import (
 )
 from tillhouse.operators.frames import derive
 from tillhouse.plans import edits, gold, maintenance, quality
-from tillhouse.plans.audit import RUN_LOG, run_log
+from tillhouse.plans.audit import RUN_LOG, Stage, run_log
 from tillhouse.plans.bronze import load_bronze, sync_bronze
 from tillhouse.plans.incremental import load_increment, load_metrics, replay_extracts
 from tillhouse.plans.publish import publish_model
@@ -55,14 +58,22 @@ def interrupt(*_):
     raise Interrupted
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def feed(spark, odd_dir):
     return Feed(spark, odd_dir)
 
 
-@pytest.fixture
-def loaded(feed, lake):
+@pytest.fixture(scope="module")
+def first_gold(feed):
+    lake = Lake.temporary(feed.spark)
     gold.load_gold(Silver.from_raw(feed.snapshot), lake, FIRST, clustered=False)
+    return urlparse(lake.gold.location).path
+
+
+@pytest.fixture
+def loaded(first_gold, lake):
+    """A lake of the test's own that holds gold as the initial load leaves it."""
+    copytree(first_gold, lake.gold.location)
     return lake
 
 
@@ -70,6 +81,17 @@ def contents(layer, tables=GOLD_TABLES):
     return {table: values(layer.read(table)) for table in tables}
 
 
+def failed_steps(lake, run):
+    return values(run_log(lake, run).where("status = 'FAILED'"), "target_table")
+
+
+def test_a_failure_between_steps_is_logged(lake):
+    with pytest.raises(Interrupted), Stage(lake, FIRST, "some job", "gold") as stage:
+        stage.step("some table", RowCounts)
+        interrupt()
+    assert failed_steps(lake, FIRST) == [None]
+
+
 def test_a_load_time_with_a_zone_is_refused():
     with pytest.raises(ValueError):
         Run(load_time=datetime.now(timezone.utc))
@@ -83,7 +105,7 @@ class TestSetup:
         (tmp_path / "src_orders.parquet").write_text("not a Parquet file at all")
         with pytest.raises(MissingSourceError, match="stores, orders"):
             set_up(Feed(spark, tmp_path), lake, FIRST)
-        assert values(run_log(lake, FIRST).where("status = 'FAILED'"), "target_table") == ["sources"]
+        assert failed_steps(lake, FIRST) == ["sources"]
 
     def test_a_second_run_keeps_the_audit_tables(self, feed, lake):
         assert values(set_up(feed, lake, FIRST)) == values(set_up(feed, lake, LATER))
@@ -99,7 +121,8 @@ class TestBronzeAndSilver:
         lineage = ("bronze_run_id", "bronze_source_batch", "bronze_ingestion_timestamp")
         stamp = (LATER.run_id, "redelivery", INCREMENT_TIME)
         assert values(lake.bronze.read("stores"), *lineage) == [stamp] * size
-        assert values(lake.audit.read(RUN_LOG), "status", "rows_inserted") == [("SUCCESS", size)] * 2
+        entries = values(lake.audit.read(RUN_LOG), "status", "rows_inserted")
+        assert entries == [("SUCCESS", size)] * 2
 
     def test_syncing_twice_changes_no_row(self, feed, lake):
         tables = ["orders", "order_items"]
@@ -119,6 +142,11 @@ class TestBronzeAndSilver:
 
 
 class TestGold:
+    def test_an_empty_star_holds_only_unknown_members(self, lake):
+        counts = gold.create_gold(lake, FIRST)
+        sizes = {table: counts[table].inserted for table in GOLD_TABLES}
+        assert sizes == dict.fromkeys(GOLD_TABLES, 1) | {FACT_TABLE: 0, "dim_date": 0}
+
     def test_loading_again_gives_the_same_rows_in_the_fixed_schemas(self, feed, loaded):
         before = contents(loaded.gold)
         gold.load_gold(Silver.from_raw(feed.snapshot), loaded, FIRST)
@@ -133,7 +161,7 @@ class TestGold:
         with pytest.raises(ArithmeticException):
             gold.load_gold(Silver.from_raw(feed.snapshot), lake, FIRST)
         assert not lake.gold[FACT_TABLE].exists()
-        assert values(run_log(lake, FIRST).where("status = 'FAILED'"), "target_table") == [FACT_TABLE]
+        assert failed_steps(lake, FIRST) == [FACT_TABLE]
 
     def test_a_merge_fills_missing_amounts_only_on_the_rows_it_writes(self, spark, lake, tmp_path):
         edits_of_lines = [item(2, quantity=3), item(3, quantity=None)]
@@ -149,7 +177,8 @@ class TestGold:
 
         assert counts[FACT_TABLE] == RowCounts(inserted=1, updated=1)
         amounts = ("net_amount", "source_discount_amount", "source_line_amount")
-        assert values(lake.gold.read(FACT_TABLE), "sales_key", *amounts, "created_at", "updated_at") == [
+        fact = lake.gold.read(FACT_TABLE)
+        assert values(fact, "sales_key", *amounts, "created_at", "updated_at") == [
             (1, None, None, None, SNAPSHOT_TIME, SNAPSHOT_TIME),
             (2, 300, 0, 300, SNAPSHOT_TIME, INCREMENT_TIME),
             (3, 0, 0, 0, INCREMENT_TIME, INCREMENT_TIME),
@@ -157,7 +186,7 @@ class TestGold:
 
 
 class TestIncremental:
-    def test_a_load_that_dies_before_the_fact_is_finished_by_a_restart(self, feed, lake, monkeypatch):
+    def test_a_restart_finishes_a_load_that_died_before_the_fact(self, feed, lake, monkeypatch):
         initial_load(feed, lake, FIRST)
         first_fact = values(lake.gold.read(FACT_TABLE))
         with monkeypatch.context() as patched, pytest.raises(Interrupted):
@@ -174,6 +203,21 @@ class TestIncremental:
         assert set(load_increment(feed, lake, LATEST).values()) == {RowCounts()}
         assert contents(lake.gold) == finished
 
+    def test_a_replay_gives_the_same_gold_as_merging_each_whole_state(self, feed, loaded, tmp_path):
+        spark = feed.spark
+        other = Lake.under(spark, str(tmp_path / "other"))
+        gold.load_gold(Silver.from_raw(feed.snapshot), other, FIRST, clustered=False)
+        for extract in (WEEK_1, WEEK_2, WEEK_3):
+            so_far = {
+                name: [row for row in rows if row.get("extracted_at", extract) <= extract]
+                for name, rows in odd_tables().items()
+            }
+            state = Feed(spark, write_feed(tmp_path / str(extract.day), **so_far))
+            gold.merge_gold(Silver.from_raw(state.current), other, Run(load_time=extract))
+
+        replay_extracts(feed, loaded, "backlog")
+        assert contents(loaded.gold) == contents(other.gold)
+
     def test_an_interrupted_replay_resumes_after_its_last_load(self, feed, loaded, monkeypatch):
         merge_fact, attempts = gold.merge_fact, []
 
@@ -189,8 +233,8 @@ class TestIncremental:
 
         assert attempts == [WEEK_1, WEEK_2, WEEK_2, WEEK_3]
         assert_matches_sql(log.drop("run_id").toArrow(), loads.incremental_replay, feed.location)
-        starts = values(loaded.gold.read(CUSTOMER.table).where("customer_key > 0"), "effective_from")
-        assert set(starts) == {SNAPSHOT_TIME, WEEK_1, WEEK_2, WEEK_3}
+        customers = loaded.gold.read(CUSTOMER.table).where("customer_key > 0")
+        assert set(values(customers, "effective_from")) == {SNAPSHOT_TIME, WEEK_1, WEEK_2, WEEK_3}
         defects = integrity.history_defects(loaded.gold.read)
         assert values(defects, "members_not_open + gaps + `overlaps` + repeats") == [0, 0, 0]
 
@@ -219,11 +263,14 @@ class TestQuality:
 
         gate = quality.check_quality(loaded, FIRST, enforce=False)
         assert ("DQ_CURRENT_CUSTOMER_DUPLICATES", 1) in values(gate, "rule_name", "failed_records")
-        catalogue = dict(values(quality.check_catalogue(loaded, FIRST), "rule_id", "failed_records"))
-        assert (catalogue["DQ002"], catalogue["DQ004"]) == (1, 2)
+        failures = dict(values(quality.check_catalogue(loaded, FIRST), "rule_id", "failed_records"))
+        assert (failures["DQ002"], failures["DQ004"]) == (1, 2)
         keys = integrity.referential_integrity(loaded.gold.read)
-        found = values(keys, "dimension_table", "orphan_rows", "duplicate_keys")
-        assert [row for row in found if any(row[1:])] == [("dim_customer", 0, 1), ("dim_store", 2, 0)]
+        damaged = keys.where("orphan_rows + duplicate_keys > 0")
+        assert values(damaged, "dimension_table", "orphan_rows", "duplicate_keys") == [
+            ("dim_customer", 0, 1),
+            ("dim_store", 2, 0),
+        ]
         history = integrity.history_defects(loaded.gold.read)
         assert values(history, "`overlaps`", "repeats") == [(0, 0), (0, 0), (1, 1)]
 
@@ -255,6 +302,14 @@ class TestMaintenance:
         assert len(maintenance.optimize_layout(loaded, LATER)) == 4
         assert contents(loaded.gold) == before
 
+    def test_folders_are_expirable_only_once_no_longer_published(self, loaded):
+        publish_model(loaded, FIRST)
+        old_fact = loaded.gold[FACT_TABLE].compact()
+        maintenance.optimize_layout(loaded, LATER)
+        assert maintenance.expirable_folders(loaded) == []
+        publish_model(loaded, LATER)
+        assert old_fact in maintenance.expirable_folders(loaded)
+
     def test_a_failed_rewrite_keeps_that_table_and_does_the_others(self, loaded, monkeypatch):
         files = loaded.gold.read(FACT_TABLE).inputFiles()
         monkeypatch.setattr(maintenance.fact, "cluster", interrupt)
@@ -285,7 +340,7 @@ class TestMaintenance:
             return values(gaps, "status")
 
         assert statuses() == ["in step", "no longer sold", "stale net"]
-        maintenance.repair_drift(current.lines(), loaded, LATEST)
+        maintenance.repair_drift(current, loaded, LATEST)
         assert statuses() == ["in step", "no longer sold"]
 
     def test_only_changed_months_get_a_new_refresh_time(self, spark, lake, tmp_path):
@@ -296,8 +351,8 @@ class TestMaintenance:
             chg_orders=[order(2, order_date=datetime(2025, 3, 1), extracted_at=WEEK_1)],
         )
         feed = Feed(spark, folder)
-        maintenance.refresh_monthly_sales(Silver.from_raw(feed.snapshot).lines(), lake, FIRST)
-        maintenance.refresh_monthly_sales(Silver.from_raw(feed.current).lines(), lake, LATER)
+        maintenance.refresh_monthly_sales(Silver.from_raw(feed.snapshot), lake, FIRST)
+        maintenance.refresh_monthly_sales(Silver.from_raw(feed.current), lake, LATER)
         summary = lake.gold.read(maintenance.MONTHLY_SALES)
         assert values(summary, "month_number", "net_sales", "refreshed_at") == [
             (1, 100, SNAPSHOT_TIME),

@@ -7,13 +7,15 @@ import numpy
 import pandas
 import pytest
 
-from tests.support import ask, cleaned, item, order, values, write_feed
+from tests.support import ask, item, order, silver_of, values, write_feed
 from tillhouse.models.loss_risk import score_recent_orders
 from tillhouse.queries import models
 
 
 class TestForecast:
-    @pytest.mark.parametrize(("scale", "limit"), [("sf0.001", 1.15), ("sf0.01", 1.15), ("sf0.1", 0.9)])
+    @pytest.mark.parametrize(
+        ("scale", "limit"), [("sf0.001", 1.15), ("sf0.01", 1.15), ("sf0.1", 0.9)]
+    )
     def test_error_against_the_mean_of_the_last_eight_weeks(self, spark, data_root, scale, limit):
         folder = str(data_root / scale)
         daily = ask(
@@ -52,7 +54,8 @@ class TestForecast:
         pattern = pytest.approx([10, 20, 30, 40, 50, 60, 70] * 4)
         tested = models.net_sales_forecast(spark, feed("jump", 9000))
         assert [net for _, net in values(tested, "order_day", "forecast_net")] == pattern
-        ahead = values(models.net_sales_outlook(spark, feed("flat", 10)), "order_day", "forecast_net")
+        outlook = models.net_sales_outlook(spark, feed("flat", 10))
+        ahead = values(outlook, "order_day", "forecast_net")
         assert [net for _, net in ahead] == pattern
         assert ahead[0][0] == date(2025, 5, 26)
 
@@ -90,23 +93,24 @@ class TestLossRisk:
         assert numpy.mean(risk) == pytest.approx(numpy.mean(baseline), abs=0.01)
 
     def test_recent_outcomes_do_not_affect_any_risk(self, spark):
+        outcomes = [("returned", "card"), (None, "card"), ("shipped", None)]
         past = [
             order(n, order_date=datetime(2025, 1, 1), order_status=status, payment_method=payment)
-            for n, (status, payment) in enumerate([("returned", "card"), (None, "card"), ("x", None)])
+            for n, (status, payment) in enumerate(outcomes)
         ]
 
         def risks(status):
             recent = [{"payment_method": "card"}, {"payment_method": "new"}, {"channel": "new"}]
             rows = [order(10 + n, order_status=status, **labels) for n, labels in enumerate(recent)]
             undated = order(20, order_date=None, order_status=status)
-            scored = score_recent_orders(cleaned(spark, "orders", [*past, *rows, undated]))
+            scored = score_recent_orders(silver_of(spark, orders=[*past, *rows, undated]))
             return values(scored, "order_id", "risk")
 
         assert risks("cancelled") == risks("completed")
         assert dict(risks(None)) == pytest.approx({10: 5 / 12, 11: 1 / 3, 12: 1 / 3})
 
     def test_without_a_past_every_order_still_gets_a_risk(self, spark):
-        assert values(score_recent_orders(cleaned(spark, "orders", [order(1)])), "risk") == [0.5]
+        assert values(score_recent_orders(silver_of(spark, orders=[order(1)])), "risk") == [0.5]
 
 
 class TestSegments:
@@ -120,8 +124,13 @@ class TestSegments:
         )
         assert values(models.customer_segments(spark, any_dir).drop("segment")) == expected
 
-    @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-    def test_segments_are_tight_and_settled(self, spark, data_root, scale):
+    @pytest.mark.parametrize(
+        ("scale", "on_grid"),
+        [("sf0.001", False), ("sf0.01", False), ("sf0.1", False), ("sf0.1", True)],
+    )
+    def test_segments_are_tight_and_settled(self, spark, data_root, monkeypatch, scale, on_grid):
+        if on_grid:
+            monkeypatch.setattr("tillhouse.models.segments.MAX_EXACT_POINTS", 0)
         rows = numpy.array(values(models.customer_segments(spark, str(data_root / scale))), float)
         logs, segments = numpy.log1p(rows[:, 1:4].clip(0)), rows[:, 4].astype(int)
         points = (logs - logs.mean(0)) / logs.std(0)

@@ -1,5 +1,5 @@
-import random
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -31,7 +31,7 @@ def frame(spark, rows, **columns):
 
 def largest_share(rows):
     """The share of the rows that the busiest task of the last stage produces."""
-    sizes = values(summarise(derive(rows, task="spark_partition_id()"), ["task"], n="count(*)"), "n")
+    sizes = values(derive(rows, task="spark_partition_id()").groupBy("task").count(), "count")
     return max(sizes) / sum(sizes)
 
 
@@ -43,6 +43,12 @@ class TestNumbering:
         numbered = number_rows(rows, "id", "key", after=2**40, cuts=cuts)
         assert values(numbered, "key", "id") == list(enumerate(sorted(ids), 2**40 + 1))
 
+    def test_several_crowded_values_with_ordinary_ones_between(self, spark, monkeypatch):
+        monkeypatch.setattr(numbering, "MIN_RANGE_ROWS", 5)
+        ids = [1, *[2] * 30, 3, 4, *[5] * 30, *[6] * 30, 7]
+        numbered = number_rows(frame(spark, zip(ids), id=BIGINT), "id", "key", 10, [2, 3, 5, 6])
+        assert values(numbered, "key", "id") == list(enumerate(ids, 11))
+
     def test_text_is_numbered_by_code_point(self, spark, monkeypatch):
         monkeypatch.setattr(numbering, "MIN_RANGE_ROWS", 20)
         letters = ["", "a", "Z", "é", '"', "\\", "\t", "～", "\U0001f600"]
@@ -146,7 +152,7 @@ class TestComponents:
             pytest.param([], id="empty"),
             pytest.param([(n, n + 1) for n in range(200)], id="long chain"),
             pytest.param([(n, 500) for n in range(1000)], id="hub with a loop"),
-            pytest.param([random.Random(n).choices(range(400), k=2) for n in range(250)], id="mixed"),
+            pytest.param([Random(n).choices(range(400), k=2) for n in range(250)], id="mixed"),
         ],
     )
     def test_agrees_with_merging_sets(self, spark, edges):
@@ -154,9 +160,9 @@ class TestComponents:
         for a, b in edges:
             merged = groups.get(a, {a}) | groups.get(b, {b})
             groups |= dict.fromkeys(merged, merged)
-        expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
+        expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
         found = connected_components(frame(spark, edges, a=BIGINT, b=BIGINT))
-        assert values(found, "node", "root") == expected
+        assert values(found, "node", "root") == sorted(expected)
 
 
 class TestLayout:

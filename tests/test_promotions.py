@@ -5,15 +5,13 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import cleaned, item, order, promotion, values
+from tests.support import cleaned, item, order, promotion, silver_of, values
 from tillhouse.quality.overlaps import competing_pairs
 from tillhouse.silver.promotions import promotion_calendar
-from tillhouse.silver.view import Silver
 
 
 def priced(spark, orders, items, promotions):
-    tables = {"orders": orders, "order_items": items, "promotions": promotions}
-    return Silver(lambda table: cleaned(spark, table, tables[table])).lines()
+    return silver_of(spark, orders=orders, order_items=items, promotions=promotions).lines()
 
 
 def precedence(row):
@@ -40,8 +38,8 @@ def crowd_of_promotions(size, first_day):
 @pytest.mark.parametrize(
     ("promotions", "winner"),
     [
-        pytest.param([promotion(1, 20), promotion(2, 10, channel="Online")], 1, id="no channel rank"),
-        pytest.param([promotion(1, 5, start_date=date(2025, 6, 2)), promotion(2, 5)], 1, id="start"),
+        pytest.param([promotion(1, 20), promotion(2, 10, channel="Online")], 1, id="channel"),
+        pytest.param([promotion(1, 5), promotion(2, 5, start_date=date.min)], 1, id="later start"),
         pytest.param([promotion(1, 5), promotion(2, 5)], 2, id="higher id"),
         pytest.param([promotion(1, -5), promotion(2, None)], 1, id="null loses"),
         pytest.param([promotion(1, None)], 1, id="null wins alone"),
@@ -120,7 +118,8 @@ def test_competing_pairs_agree_with_comparing_all_pairs(spark, starts_per_slice)
         first = max(loser["start_date"], winner["start_date"])
         last = min(loser["end_date"], winner["end_date"])
         if first <= last and None not in channels and len(channels - {"all"}) <= 1:
-            expected.append((winner["promotion_id"], loser["promotion_id"], (last - first).days + 1))
+            days = (last - first).days + 1
+            expected.append((winner["promotion_id"], loser["promotion_id"], days))
 
     pairs = competing_pairs(cleaned(spark, "promotions", promotions), starts_per_slice)
     assert values(pairs, "winner_id", "loser_id", "overlap_days") == sorted(expected)

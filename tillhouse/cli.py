@@ -10,17 +10,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.gold.measures import evaluate_measures
+from tillhouse.gold.model import FACT_TABLE, GOLD_TABLES
+from tillhouse.models import forecast, loss_risk, segments, uplift
 from tillhouse.plans import bronze, gold, incremental, maintenance, quality, workflow
 from tillhouse.plans.audit import Run
 from tillhouse.plans.publish import publish_model
 from tillhouse.plans.setup import set_up
 from tillhouse.plans.silver import build_silver
+from tillhouse.quality import integrity
 from tillhouse.queries.catalog import all_queries
+from tillhouse.reports import estimates, products, sales
 from tillhouse.silver.view import StoredSilver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import LAYER_NAMES, Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
-from tillhouse.streaming import landing, records, sales
+from tillhouse.streaming import landing, pricing, records
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        sales.channel_totals,
+        sales.monthly_channel_kpi,
+        sales.net_sales_by_day,
+        sales.net_sales_by_region,
+        sales.channel_revenue_share,
+        sales.cancelled_returned_orders,
+        sales.customer_sales_summary,
+        sales.promotion_impact,
+        sales.source_discount_reconciliation,
+        products.net_sales_by_product_rollup,
+        products.sales_measures_cube,
+        products.top_products,
+        products.top_categories,
+        estimates.distinct_orders,
+        estimates.order_value_quantiles,
+        estimates.frequent_products,
+        forecast.forecast,
+        forecast.backtest,
+        uplift.promotion_uplift,
+        loss_risk.score_recent_orders,
+        segments.segment_customers,
+    )
+}
+SHOWN_ROWS = 50
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--source": {"required": True, "help": "folder with the src_ and chg_ tables"},
@@ -39,10 +71,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--database": {"help": "also create views in this database of Spark's catalog"},
     "--by": {"nargs": "*", "default": (), "help": "attributes such as dim_product.brand"},
     "--table": {"choices": SOURCE_TABLES, "default": "order_items"},
-    "--interval": {"help": "keep polling at this pace, such as '1 minute'; default: stop when done"},
+    "--interval": {"help": "keep polling at this pace, e.g. '1 minute'; default: stop when done"},
     "--files-per-batch": {"type": int, "help": "most files that one micro-batch takes"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
-    "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+    "query": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
+    "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of %(choices)s"},
 }
 _LAKE = ("--lake", *(f"--{name}" for name in LAYER_NAMES), "--run-id", "--load-time")
 _LOAD = ("--source", *_LAKE)
@@ -96,13 +129,20 @@ COMMANDS = {
     "build-silver": Command(
         "rebuild silver from bronze", _LAKE, lambda c: build_silver(c.lake, c.run)
     ),
+    "create-gold": Command(
+        "replace the star schema with an empty one",
+        _LAKE,
+        lambda c: gold.create_gold(c.lake, c.run),
+    ),
     "load-gold": Command(
         "replace the star schema from silver",
         _LAKE,
         lambda c: gold.load_gold(c.silver, c.lake, c.run),
     ),
     "initial-load": Command(
-        "the four jobs above, in order", _LOAD, lambda c: workflow.initial_load(c.feed, c.lake, c.run)
+        "set up, then load bronze, silver and gold",
+        _LOAD,
+        lambda c: workflow.initial_load(c.feed, c.lake, c.run),
     ),
     "sync-bronze": Command(
         "merge the changes into bronze", _LOAD, lambda c: bronze.sync_bronze(c.feed, c.lake, c.run)
@@ -125,6 +165,21 @@ COMMANDS = {
     "check-catalogue": Command(
         "run the catalogue rules on gold", _LAKE, lambda c: quality.check_catalogue(c.lake, c.run)
     ),
+    "check-keys": Command(
+        "check the primary keys of the gold tables",
+        _LAKE,
+        lambda c: integrity.key_uniqueness({name: c.lake.gold.read(name) for name in GOLD_TABLES}),
+    ),
+    "check-relationships": Command(
+        "check the fact's foreign keys",
+        _LAKE,
+        lambda c: integrity.referential_integrity(c.lake.gold.read),
+    ),
+    "list-failed-lines": Command(
+        "store the lines that break a gate rule",
+        _LAKE,
+        lambda c: quality.store_failed_lines(c.lake.gold.read(FACT_TABLE), c.lake, c.run),
+    ),
     "publish": Command(
         "publish the star schema for reporting tools",
         (*_LAKE, "--database"),
@@ -142,11 +197,20 @@ COMMANDS = {
         (*_LAKE, "--by", "--output"),
         lambda c: evaluate_measures(c.lake.gold.read, c.options.by),
     ),
+    "report": Command(
+        "run a report or a model on stored silver",
+        ("report", *_LAKE, "--output"),
+        lambda c: REPORTS[c.options.report](c.silver),
+    ),
     "optimize": Command(
-        "rewrite gold for selective reads", _LAKE, lambda c: maintenance.optimize_layout(c.lake, c.run)
+        "rewrite gold for selective reads",
+        _LAKE,
+        lambda c: maintenance.optimize_layout(c.lake, c.run),
     ),
     "list-expirable": Command(
-        "list the folders that may be deleted", _LAKE, lambda c: maintenance.expirable_folders(c.lake)
+        "list the folders that may be deleted",
+        _LAKE,
+        lambda c: maintenance.expirable_folders(c.lake),
     ),
     "repair-late-members": Command(
         "re-point sales whose customer, product or store came late",
@@ -156,18 +220,23 @@ COMMANDS = {
     "repair-drift": Command(
         "refresh the amounts that merges don't watch",
         _LAKE,
-        lambda c: maintenance.repair_drift(c.silver.lines(), c.lake, c.run),
+        lambda c: maintenance.repair_drift(c.silver, c.lake, c.run),
     ),
     "refresh-monthly-sales": Command(
         "update the stored monthly summary",
         _LAKE,
-        lambda c: maintenance.refresh_monthly_sales(c.silver.lines(), c.lake, c.run),
+        lambda c: maintenance.refresh_monthly_sales(c.silver, c.lake, c.run),
     ),
     "stream-changes": Command(
         "land a table's changes in bronze exactly once",
         (*_STREAM, "--table", "--snapshot-time"),
         lambda c: landing.land_changes(
-            c.feed, c.lake, c.run.run_id, c.options.table, c.options.snapshot_time, c.options.interval
+            c.feed,
+            c.lake,
+            c.run.run_id,
+            c.options.table,
+            c.options.snapshot_time,
+            c.options.interval,
         ),
     ),
     "stream-quality": Command(
@@ -183,22 +252,24 @@ COMMANDS = {
     "stream-customers": Command(
         "keep the full history of customers",
         (*_STREAM, "--snapshot-time"),
-        lambda c: records.track_customers(c.feed, c.lake, c.options.snapshot_time, c.options.interval),
+        lambda c: records.track_customers(
+            c.feed, c.lake, c.options.snapshot_time, c.options.interval
+        ),
     ),
     "stream-prices": Command(
         "match and price changed order lines",
         _STREAM,
-        lambda c: sales.price_changed_lines(c.feed, c.lake, c.options.interval),
+        lambda c: pricing.price_changed_lines(c.feed, c.lake, c.options.interval),
     ),
     "stream-daily-sales": Command(
         "keep daily sales by channel",
         _STREAM,
-        lambda c: sales.total_daily_sales(c.feed, c.lake, c.options.interval),
+        lambda c: pricing.total_daily_sales(c.feed, c.lake, c.options.interval),
     ),
     "query": Command(
         "run one query on the source files, keeping no tables",
-        ("name", "--source", "--output"),
-        lambda c: all_queries()[c.options.name](c.spark, c.options.source),
+        ("query", "--source", "--output"),
+        lambda c: all_queries()[c.options.query](c.spark, c.options.source),
     ),
 }
 
@@ -213,7 +284,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     elif getattr(options, "output", None):
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+        result.orderBy(result.columns).show(SHOWN_ROWS, truncate=False)
     elif isinstance(result, list):
         print(*result, sep="\n")
     elif isinstance(result, dict):

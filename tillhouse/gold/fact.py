@@ -64,7 +64,8 @@ def first_load(numbered: DataFrame, gold: Gold, load_time: datetime, clustered:
 
 def pending_lines(unreconciled: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that the stored fact lacks or holds with other watched fields (`is_loaded`)."""
-    loaded = summarise(unreconciled, ["order_item_id"], loaded="max_by(fingerprint, patch_sequence)")
+    newest = "max_by(fingerprint, patch_sequence)"
+    loaded = summarise(unreconciled, ["order_item_id"], loaded=newest)
     return (
         lookup(lines.selectExpr(*_LINE_COLUMNS), loaded, "order_item_id")
         .where(f"NOT loaded <=> {fingerprint(WATCHED_FIELDS)}")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.frames import derive, summarise
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.terms import CHANNEL, DAY, NET_OR_ZERO
+from tillhouse.silver.view import Silver
 from tillhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
@@ -17,25 +18,26 @@ LEVEL_DAYS = 56
 PROFILE_DAYS = 728
 
 
-def backtest(lines: DataFrame, orders: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def backtest(silver: Silver, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the last `horizon` order days from the days before them, next to what was sold."""
-    daily = _daily_sales(lines, orders, held_out=horizon)
+    daily = _daily_sales(silver, held_out=horizon)
     actual = daily.selectExpr("channel_name", "order_day", "net")
     return lookup(_project(daily, horizon), actual, ["channel_name", "order_day"]).selectExpr(
         "channel_name", "order_day", "coalesce(net, 0) AS actual_net", "forecast_net"
     )
 
 
-def forecast(lines: DataFrame, orders: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast(silver: Silver, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Forecast each channel for the `horizon` days after the last order day."""
-    return _project(_daily_sales(lines, orders, held_out=0), horizon)
+    return _project(_daily_sales(silver, held_out=0), horizon)
 
 
-def _daily_sales(lines: DataFrame, orders: DataFrame, held_out: int) -> DataFrame:
+def _daily_sales(silver: Silver, held_out: int) -> DataFrame:
     """Net per channel and day, with the `origin`: the last day that the model may see."""
-    origin = orders.selectExpr(f"date_sub(max(order_date_only), {held_out})").scalar()
-    dated = lines.where("order_date_only IS NOT NULL")
-    return materialize(summarise(dated, [CHANNEL, DAY], net=NET_OR_ZERO).withColumn("origin", origin))
+    origin = silver.clean("orders").selectExpr(f"date_sub(max(order_date_only), {held_out})")
+    dated = silver.lines().where("order_date_only IS NOT NULL")
+    daily = summarise(dated, [CHANNEL, DAY], net=NET_OR_ZERO)
+    return materialize(daily.withColumn("origin", origin.scalar()))
 
 
 def _project(daily: DataFrame, horizon: int) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.text import or_unknown
 from tillhouse.operators.frames import derive, summarise
 from tillhouse.operators.joins import lookup
+from tillhouse.silver.view import Silver
 from tillhouse.sources.scratch import materialize
 
 TEST_DAYS = 90
@@ -16,8 +17,9 @@ UNINFORMED_RISK = 0.5
 _PAIR = ["channel", "payment_method"]
 
 
-def score_recent_orders(orders: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
+def score_recent_orders(silver: Silver, test_days: int = TEST_DAYS) -> DataFrame:
     """Learn from all but the last `test_days` order days, and score the orders of those days."""
+    orders = silver.clean("orders")
     cutoff = orders.selectExpr(f"date_sub(max(order_date_only), {test_days})").scalar()
     day = orders["order_date_only"]
     return score(orders.where(day > cutoff), past=orders.where(day <= cutoff))
@@ -30,7 +32,8 @@ def score(orders: DataFrame, past: DataFrame) -> DataFrame:
     channel, which is shrunk towards the overall rate. Rare pairs thus get moderate risks and unseen
     ones inherit theirs.
     """
-    pairs = materialize(summarise(_outcomes(past), _PAIR, seen="count(*)", lost="count_if(is_lost)"))
+    counts = summarise(_outcomes(past), _PAIR, seen="count(*)", lost="count_if(is_lost)")
+    pairs = materialize(counts)
     overall = pairs.selectExpr(f"coalesce(sum(lost) / sum(seen), {UNINFORMED_RISK})").scalar()
     channels = (
         summarise(pairs, ["channel"], seen="sum(seen)", lost="sum(lost)")

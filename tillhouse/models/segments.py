@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.money import total_or_zero
 from tillhouse.operators.frames import derive, summarise
 from tillhouse.session import in_parallel
+from tillhouse.silver.view import Silver
 from tillhouse.sources.scratch import materialize
 
 SEGMENTS = 5
@@ -24,17 +25,22 @@ CELL_WIDTH = 0.05
 _FEATURES = ("recency_days", "orders", "gross_sales")
 
 
-def purchase_profiles(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_customers(silver: Silver) -> DataFrame:
+    """Each buying customer's profile and segment."""
+    return assign_segments(purchase_profiles(silver))
+
+
+def purchase_profiles(silver: Silver) -> DataFrame:
     """Each known customer's days since the last purchase, number of orders and gross sales."""
-    baskets = summarise(items, ["order_id"], gross="sum(gross_amount)")
+    baskets = summarise(silver.clean("order_items"), ["order_id"], gross="sum(gross_amount)")
     buyers = summarise(
-        orders.where("order_date IS NOT NULL").join(baskets, "order_id"),
+        silver.clean("orders").where("order_date IS NOT NULL").join(baskets, "order_id"),
         ["customer_id"],
         last_day="max(order_date_only)",
         orders="count(*)",
         gross_sales=total_or_zero("gross"),
     )
-    known = materialize(buyers.join(customers.select("customer_id"), "customer_id"))
+    known = materialize(buyers.join(silver.clean("customers"), "customer_id", "left_semi"))
     return known.withColumn("today", known.selectExpr("max(last_day)").scalar()).selectExpr(
         "customer_id", "datediff(today, last_day) AS recency_days", "orders", "gross_sales"
     )

@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.money import ratio
 from tillhouse.operators.frames import summarise
 from tillhouse.reports.terms import described_by
+from tillhouse.silver.view import Silver
 
 
-def promotion_uplift(lines: DataFrame, products: DataFrame) -> DataFrame:
+def promotion_uplift(silver: Silver) -> DataFrame:
     """Per category, the least squares line of quantity on discount percentage.
 
     Lines that sold nothing are left out. The fit needs only five sums, which are taken per product
     before the join. They are exact integers, with the percentage in hundredths, so the result does
     not depend on row order, and a category with a single percentage has a spread of exactly zero.
     """
-    points = lines.where("quantity > 0").selectExpr(
+    points = silver.lines().where("quantity > 0").selectExpr(
         "product_id", "bigint(discount_pct * 100) AS x", "bigint(quantity) AS y"
     )
     terms = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "xy": "x * y"}
@@ -24,7 +25,7 @@ def promotion_uplift(lines: DataFrame, products: DataFrame) -> DataFrame:
         **{name: f"sum(CAST({term} AS DECIMAL(18, 0)))" for name, term in terms.items()},
     )
     sums = summarise(
-        described_by(per_product, products, "product_id", "category"),
+        described_by(per_product, silver.clean("products"), "product_id", "category"),
         ["category"],
         **{name: f"sum({name})" for name in terms},
     )

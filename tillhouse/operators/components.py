@@ -43,4 +43,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that points somewhere has no other link, in either direction."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, points)")
-    return summarise(ends, ["node"], busy="bool_or(points) AND count(*) > 1").where("busy").isEmpty()
+    nodes = summarise(ends, ["node"], points="bool_or(points)", links="count(*)")
+    return nodes.where("points AND links > 1").isEmpty()

@@ -14,13 +14,20 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     return rows.selectExpr(*(kept | derived).values())
 
 
+def move_to_front(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same columns, with the given ones first."""
+    return rows.selectExpr(*columns, f"* EXCEPT ({', '.join(columns)})")
+
+
 def summarise(rows: DataFrame, by: Iterable[str] = (), /, **aggregates: str) -> DataFrame:
     """Aggregate per group, or over everything. `by` holds names or aliased expressions."""
     return rows.groupBy(*map(F.expr, by)).agg(*_named(aggregates))
 
 
-def summarise_sets(rows: DataFrame, sets: Sequence[Sequence[str]], /, **aggregates: str) -> DataFrame:
-    """Aggregate once for each set of columns, as GROUPING SETS does. The first set is the finest."""
+def summarise_sets(
+    rows: DataFrame, sets: Sequence[Sequence[str]], /, **aggregates: str
+) -> DataFrame:
+    """Aggregate for each set of columns, as GROUPING SETS does. The first set is the finest."""
     return rows.groupingSets(sets, *sets[0]).agg(*_named(aggregates))
 
 

@@ -11,7 +11,7 @@ import math
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import summarise
@@ -34,9 +34,7 @@ def cut_points(rows: DataFrame, column: str, size: int | None = None) -> list:
     `size` is the number of rows, for callers who know it.
     """
     size = rows.count() if size is None else size
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    wanted = max(cores, math.ceil(size / MAX_RANGE_ROWS))
-    ranges = min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
+    ranges = _task_count(rows.sparkSession, size)
     if ranges <= 1:
         return []
     fraction = min(SAMPLES_PER_RANGE * ranges, MAX_SAMPLES, size) / size
@@ -75,7 +73,13 @@ def number_rows(
     if not crowded:
         return numbered
     spans = {number: (offsets[number] + inside[number], offsets[number + 1]) for number in crowded}
-    return numbered.unionByName(_number_copies(located.where(is_crowded).drop("is_cut"), key, spans))
+    copies = located.where(is_crowded).drop("is_cut")
+    return numbered.unionByName(_number_copies(copies, key, spans))
+
+
+def _task_count(spark: SparkSession, size: int) -> int:
+    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(size / MAX_RANGE_ROWS))
+    return min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
 
 
 def _locate(rows: DataFrame, column: str, cuts: list) -> DataFrame:
@@ -110,12 +114,11 @@ def _number_copies(rows: DataFrame, key: str, spans: dict[int, tuple[int, int]])
     row per range, so `MAX_RANGES` bounds it.
     """
     bounds = [bound for number in sorted(spans) for bound in spans[number]]
-    candidates = rows.sparkSession.range(bounds[0] + 1, bounds[-1] + 1).toDF(key)
-    keys = (
-        _locate(candidates, key, bounds)
-        .where("key_range % 2 = 1")
-        .select(key, F.get(_array(sorted(spans), "int"), F.expr("key_range >> 1")).alias("key_range"))
-    )
+    tasks = _task_count(rows.sparkSession, bounds[-1] - bounds[0])
+    candidates = rows.sparkSession.range(bounds[0] + 1, bounds[-1] + 1, numPartitions=tasks)
+    in_a_span = _locate(candidates.toDF(key), key, bounds).where("key_range % 2 = 1")
+    span_owner = F.get(_array(sorted(spans), "int"), F.expr("key_range >> 1"))
+    keys = in_a_span.select(key, span_owner.alias("key_range"))
     return keys.join(F.broadcast(rows.dropDuplicates(["key_range"])), "key_range").drop("key_range")
 
 

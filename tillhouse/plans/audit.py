@@ -56,39 +56,53 @@ class Run:
 
 
 class Stage:
-    """Runs the steps of one job and, on leaving the `with` block, logs one entry for each."""
+    """Runs the steps of one job and, on leaving the `with` block, logs one entry for each.
+
+    A failure between steps is logged too, without a target table.
+    """
 
     def __init__(self, lake: Lake, run: Run, process: str, layer: str):
         self.counts: dict[str, RowCounts] = {}
         self._lake = lake
         self._heading = {"run_id": run.run_id, "process_name": process, "layer_name": layer}
+        self._started = datetime.now()
         self._entries: list[dict] = []
 
     def __enter__(self) -> "Stage":
         return self
 
-    def __exit__(self, *exception: object) -> None:
+    def __exit__(self, kind: type | None, error: BaseException | None, trace: object) -> None:
+        if error and all(entry["status"] == SUCCESS for entry in self._entries):
+            self._record(None, self._started, error)
         entries = [entry | {"created_at": datetime.now()} for entry in self._entries]
         rows = local_rows(self._lake.spark, entries, RUN_LOG_SCHEMA)
         self._lake.audit[RUN_LOG].append(rows.coalesce(1))
 
     def step(self, target: str, step: Step) -> None:
         """Run the step that writes `target`; a failure is logged and raised."""
-        entry = self._heading | {"target_table": target, "start_time": datetime.now()}
+        started = datetime.now()
         try:
-            counts = self.counts[target] = step()
-            entry |= {f"rows_{kind}": number for kind, number in counts._asdict().items()}
-            entry["status"] = SUCCESS
-        except BaseException as error:
-            entry |= {"status": FAILED, "error_message": f"{type(error).__name__}: {error}"}
+            self.counts[target] = step()
+        except Exception as error:
+            self._record(target, started, error)
             raise
-        finally:
-            self._entries.append(entry | {"end_time": datetime.now()})
+        self._record(target, started, self.counts[target])
 
     def steps(self, steps: Mapping[str, Step]) -> None:
         """Run independent steps side by side."""
         in_parallel(self._lake.spark, (partial(self.step, *item) for item in steps.items()))
 
+    def _record(
+        self, target: str | None, started: datetime, outcome: RowCounts | BaseException
+    ) -> None:
+        entry = {"target_table": target, "start_time": started, "end_time": datetime.now()}
+        if isinstance(outcome, RowCounts):
+            entry |= {f"rows_{kind}": number for kind, number in outcome._asdict().items()}
+            entry |= {"status": SUCCESS}
+        else:
+            entry |= {"status": FAILED, "error_message": f"{type(outcome).__name__}: {outcome}"}
+        self._entries.append(self._heading | entry)
+
 
 def run_log(lake: Lake, run: Run, process: str | None = None) -> DataFrame:
     """The log entries of one run, or of one of its processes."""

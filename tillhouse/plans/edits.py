@@ -32,7 +32,7 @@ _EDIT_TIME = schema(source_updated_at=TIMESTAMP)
 
 
 def adopt_edit_times(feed: Feed, lake: Lake, run: Run, table: str, default: datetime) -> None:
-    """Add `source_updated_at` to a table, merge the latest changes and fill its gaps with `default`.
+    """Add `source_updated_at` to a table, merge the latest changes, fill its gaps with `default`.
 
     Only columns that both sides have are merged. Running this again changes nothing.
     """
@@ -109,7 +109,10 @@ def purge_cancelled_orders(lake: Lake, run: Run) -> DataFrame:
     )
 
 
-def _rewrite(lake: Lake, run: Run, process: str, table: str, rows: DataFrame, like: DataFrame) -> None:
+def _rewrite(
+    lake: Lake, run: Run, process: str, table: str, rows: DataFrame, like: DataFrame
+) -> None:
     """Replace a bronze table with marked `rows`, in the columns and column order of `like`."""
+    stored = rows.select(*like.columns, MERGE_ACTION)
     with Stage(lake, run, process, "bronze") as stage:
-        stage.step(table, lambda: lake.bronze[table].replace(rows.select(*like.columns, MERGE_ACTION)))
+        stage.step(table, lambda: lake.bronze[table].replace(stored))

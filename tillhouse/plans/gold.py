@@ -15,13 +15,20 @@ from tillhouse.gold.model import DIMENSIONS, FACT_TABLE
 from tillhouse.operators.joins import with_keys_in
 from tillhouse.operators.numbering import cut_points
 from tillhouse.plans.audit import Run, Stage, Step
-from tillhouse.session import in_parallel
+from tillhouse.session import in_parallel, local_rows
 from tillhouse.silver.view import Silver
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.schemas import SOURCE_SCHEMAS
 from tillhouse.sources.scratch import Counted, materialize_counted
 from tillhouse.sources.tables import RowCounts
 
 
+def create_gold(lake: Lake, run: Run) -> dict[str, RowCounts]:
+    """Replace the nine gold tables with empty ones that hold only their Unknown members."""
+    nothing = Silver.from_raw(lambda table: local_rows(lake.spark, [], SOURCE_SCHEMAS[table]))
+    return load_gold(nothing, lake, run, clustered=False)
+
+
 def load_gold(silver: Silver, lake: Lake, run: Run, clustered: bool = True) -> dict[str, RowCounts]:
     """Replace all nine gold tables and return the rows written to each.
 

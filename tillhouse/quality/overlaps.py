@@ -57,10 +57,8 @@ def competing_pairs(promotions: DataFrame, starts_per_slice: int = STARTS_PER_SL
 
     return (
         starting.join(running, [*_CELL, "slice"])
-        .where(
-            """later.start_date <= earlier.end_date
-            AND (earlier.start_date, earlier.promotion_id) < (later.start_date, later.promotion_id)"""
-        )
+        .where("later.start_date BETWEEN earlier.start_date AND earlier.end_date")
+        .where("later.start_date > earlier.start_date OR later.promotion_id > earlier.promotion_id")
         .selectExpr(
             "greatest(earlier, later).promotion_id AS winner_id",
             "least(earlier, later).promotion_id AS loser_id",

@@ -4,36 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models.forecast import backtest, forecast
 from tillhouse.models.loss_risk import score_recent_orders
-from tillhouse.models.segments import assign_segments, purchase_profiles
+from tillhouse.models.segments import segment_customers
 from tillhouse.models.uplift import promotion_uplift
 from tillhouse.queries.trial import snapshot
 
 
 def net_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each channel's daily net sales in the last four weeks, next to a forecast made before them."""
-    silver = snapshot(spark, source_dir)
-    return backtest(silver.lines(), silver.clean("orders"))
+    """Each channel's daily net sales of the last four weeks, next to an earlier forecast."""
+    return backtest(snapshot(spark, source_dir))
 
 
 def net_sales_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each channel's forecast daily net sales for the four weeks after the last order day."""
-    silver = snapshot(spark, source_dir)
-    return forecast(silver.lines(), silver.clean("orders"))
+    return forecast(snapshot(spark, source_dir))
 
 
 def promotion_uplift_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each category, the extra units a line sells per percentage point of discount."""
-    silver = snapshot(spark, source_dir)
-    return promotion_uplift(silver.lines(), silver.clean("products"))
+    return promotion_uplift(snapshot(spark, source_dir))
 
 
 def order_loss_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders of the last ninety days with their learnt risk of cancellation or return."""
-    return score_recent_orders(snapshot(spark, source_dir).clean("orders"))
+    return score_recent_orders(snapshot(spark, source_dir))
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers in five segments by how recently, how often and how much they buy."""
-    silver = snapshot(spark, source_dir)
-    tables = map(silver.clean, ("order_items", "orders", "customers"))
-    return assign_segments(purchase_profiles(*tables))
+    return segment_customers(snapshot(spark, source_dir))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.gold.dimensions import calendar_days
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.operators.frames import union_all
 from tillhouse.queries.trial import Trial, snapshot
@@ -14,76 +13,70 @@ from tillhouse.sources.feed import Feed
 
 def monthly_channel_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders, lines, sales, discounts, cancellations and returns by month and channel."""
-    return sales.monthly_channel_kpi(snapshot(spark, source_dir).lines())
+    return sales.monthly_channel_kpi(snapshot(spark, source_dir))
 
 
 def net_sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales for every calendar day, with month-to-date totals."""
-    silver = snapshot(spark, source_dir)
-    return sales.net_sales_by_day(silver.lines(), calendar_days(silver.clean("orders")))
+    return sales.net_sales_by_day(snapshot(spark, source_dir))
 
 
 def net_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales by store country and region for each quarter."""
-    silver = snapshot(spark, source_dir)
-    return sales.net_sales_by_region(silver.lines(), silver.clean("stores"))
+    return sales.net_sales_by_region(snapshot(spark, source_dir))
 
 
 def channel_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each channel's share of net sales in each year."""
-    return sales.channel_revenue_share(snapshot(spark, source_dir).lines())
+    return sales.channel_revenue_share(snapshot(spark, source_dir))
 
 
 def cancelled_returned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled and returned orders and their net sales, by month and payment method."""
-    return sales.cancelled_returned_orders(snapshot(spark, source_dir).lines())
+    return sales.cancelled_returned_orders(snapshot(spark, source_dir))
 
 
 def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's sales measures, with first and last order day."""
-    silver = snapshot(spark, source_dir)
-    return sales.customer_sales_summary(silver.lines(), silver.clean("customers"))
+    return sales.customer_sales_summary(snapshot(spark, source_dir))
 
 
 def promotion_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales and discounts of each promotion, next to the sales made without any."""
-    return sales.promotion_impact(snapshot(spark, source_dir).lines())
+    return sales.promotion_impact(snapshot(spark, source_dir))
 
 
 def source_discount_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """The till's own discounts and amounts against those computed from promotions."""
-    return sales.source_discount_reconciliation(snapshot(spark, source_dir).lines())
+    return sales.source_discount_reconciliation(snapshot(spark, source_dir))
 
 
 def net_sales_by_product_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and net sales down the hierarchy: total, category, subcategory and product."""
-    silver = snapshot(spark, source_dir)
-    return products.net_sales_by_product_rollup(silver.lines(), silver.clean("products"))
+    return products.net_sales_by_product_rollup(snapshot(spark, source_dir))
 
 
 def sales_measures_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main measures for every slice of year, channel and category, with exact orders."""
-    silver = snapshot(spark, source_dir)
-    return products.sales_measures_cube(silver.lines(), silver.clean("products"))
+    return products.sales_measures_cube(snapshot(spark, source_dir))
 
 
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The hundred products with the highest net sales."""
-    silver = snapshot(spark, source_dir)
-    return products.top_products(silver.lines(), silver.clean("products"))
+    return products.top_products(snapshot(spark, source_dir))
 
 
 def top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five categories with the highest net sales in each month."""
-    silver = snapshot(spark, source_dir)
-    return products.top_categories(silver.lines(), silver.clean("products"))
+    return products.top_categories(snapshot(spark, source_dir))
 
 
 def sales_by_category_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current sales by the category a product had when sold, against the one it has now."""
     feed = Feed(spark, source_dir)
-    images = clean_images("products", union_all([feed.snapshot("products"), feed.changes("products")]))
-    return products.sales_by_category_as_of(Silver.from_raw(feed.current).unpriced_lines(), images)
+    delivered = union_all([feed.snapshot("products"), feed.changes("products")])
+    images = clean_images("products", delivered)
+    return products.sales_by_category_as_of(Silver.from_raw(feed.current), images)
 
 
 def sales_measures_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,15 +87,14 @@ def sales_measures_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct orders and customers by month and channel, with subtotals."""
-    silver = snapshot(spark, source_dir)
-    return estimates.distinct_orders(silver.clean("order_items"), silver.clean("orders"))
+    return estimates.distinct_orders(snapshot(spark, source_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of net order value for each channel."""
-    return estimates.order_value_quantiles(snapshot(spark, source_dir).lines())
+    return estimates.order_value_quantiles(snapshot(spark, source_dir))
 
 
 def approx_frequent_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The products on at least a thousandth of all order lines, with estimated counts."""
-    return estimates.frequent_products(Feed(spark, source_dir).snapshot("order_items"))
+    return estimates.frequent_products(snapshot(spark, source_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import move_to_front
 from tillhouse.plans.silver import write_cleaned, write_silver
 from tillhouse.queries.trial import Trial, snapshot
 from tillhouse.silver.cleaning import STAMP_COLUMNS
@@ -31,8 +32,8 @@ def promotions_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_clean(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders with normalised labels, their day and date key, status flags and a hash."""
-    dates = ("order_id", "order_date", "order_date_only", "order_date_key")
-    return _cleaned(spark, source_dir, "orders").selectExpr(*dates, f"* EXCEPT ({', '.join(dates)})")
+    orders = _cleaned(spark, source_dir, "orders")
+    return move_to_front(orders, "order_id", "order_date", "order_date_only", "order_date_key")
 
 
 def order_items_clean(spark: SparkSession, source_dir: str) -> DataFrame:

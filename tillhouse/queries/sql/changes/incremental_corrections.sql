@@ -2,7 +2,8 @@ SELECT DISTINCT
     order_item_id,
     array_to_string(list_filter(
         ['order_id', 'order_item_id', 'order_date', 'customer_id', 'store_id', 'channel',
-            'payment_method', 'order_status', 'product_id', 'quantity', 'unit_price', 'promotion_id'],
+            'payment_method', 'order_status', 'product_id', 'quantity', 'unit_price',
+            'promotion_id'],
         lambda name, i: c.watched[i] IS DISTINCT FROM s.watched[i]
     ), ',') AS changed_fields,
     s.net AS old_net,

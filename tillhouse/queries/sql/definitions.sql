@@ -1,14 +1,18 @@
 -- Terms that the statements in the subfolders share. A table named *_in holds two states:
 -- 'snapshot', as first delivered, and 'current', with each id's latest change applied.
 WITH
-last_customers AS (SELECT DISTINCT ON (customer_id) * FROM chg_customers ORDER BY extracted_at DESC),
+last_customers AS (
+    SELECT DISTINCT ON (customer_id) * FROM chg_customers ORDER BY extracted_at DESC
+),
 last_products AS (SELECT DISTINCT ON (product_id) * FROM chg_products ORDER BY extracted_at DESC),
 last_stores AS (SELECT DISTINCT ON (store_id) * FROM chg_stores ORDER BY extracted_at DESC),
 last_promotions AS (
     SELECT DISTINCT ON (promotion_id) * FROM chg_promotions ORDER BY extracted_at DESC
 ),
 last_orders AS (SELECT DISTINCT ON (order_id) * FROM chg_orders ORDER BY extracted_at DESC),
-last_items AS (SELECT DISTINCT ON (order_item_id) * FROM chg_order_items ORDER BY extracted_at DESC),
+last_items AS (
+    SELECT DISTINCT ON (order_item_id) * FROM chg_order_items ORDER BY extracted_at DESC
+),
 
 raw_customers_in AS (
     SELECT 'snapshot' AS state, * FROM src_customers
@@ -62,8 +66,9 @@ raw_items_in AS (
 titles AS (
     SELECT
         raw,
-        array_to_string([upper(w[1]) || w[2:] FOR w IN string_split(lower(trim(raw, ' ')), ' ')], ' ')
-            AS titled
+        array_to_string(
+            [upper(word[1]) || word[2:] FOR word IN string_split(lower(trim(raw, ' ')), ' ')], ' '
+        ) AS titled
     FROM (
         SELECT unnest([customer_name, country]) AS raw FROM raw_customers_in
         UNION SELECT unnest([product_name, category, subcategory, brand]) FROM raw_products_in
@@ -238,7 +243,8 @@ labels AS (
             AS member_key,
         member_name,
         max(state) = 'current' AS is_new
-    FROM orders_in UNPIVOT (member_name FOR dimension_name IN (channel, payment_method, order_status))
+    FROM orders_in
+    UNPIVOT (member_name FOR dimension_name IN (channel, payment_method, order_status))
     WHERE member_name != 'unknown'
     GROUP BY dimension_name, member_name
     UNION ALL
@@ -259,7 +265,8 @@ days AS (
         max(state) = 'current' AS is_new
     FROM (
         SELECT state,
-            unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE AS full_date
+            unnest(generate_series(min(order_day), max(order_day), INTERVAL 1 DAY))::DATE
+                AS full_date
         FROM orders_in GROUP BY state
     )
     GROUP BY full_date
@@ -279,19 +286,23 @@ keyed_lines_in AS (
     FROM lines_in l
     LEFT JOIN (
         SELECT state, customer_id, customer_key FROM customer_versions WHERE state = 'snapshot'
-        UNION ALL SELECT 'current', customer_id, customer_key FROM customer_versions WHERE is_current
+        UNION ALL
+        SELECT 'current', customer_id, customer_key FROM customer_versions WHERE is_current
     ) c ON c.state = l.state AND c.customer_id = l.customer_id
     LEFT JOIN (
         SELECT state, product_id, product_key FROM product_versions WHERE state = 'snapshot'
-        UNION ALL SELECT 'current', product_id, product_key FROM product_versions WHERE is_current
+        UNION ALL
+        SELECT 'current', product_id, product_key FROM product_versions WHERE is_current
     ) p ON p.state = l.state AND p.product_id = l.product_id
     LEFT JOIN (
         SELECT state, store_id, store_key FROM store_versions WHERE state = 'snapshot'
-        UNION ALL SELECT 'current', store_id, store_key FROM store_versions WHERE is_current
+        UNION ALL
+        SELECT 'current', store_id, store_key FROM store_versions WHERE is_current
     ) s ON s.state = l.state AND s.store_id = l.store_id
     LEFT JOIN promotion_keys k ON k.promotion_id = l.promotion_id
     LEFT JOIN labels lc ON lc.dimension_name = 'channel' AND lc.member_name = l.channel
-    LEFT JOIN labels lp ON lp.dimension_name = 'payment_method' AND lp.member_name = l.payment_method
+    LEFT JOIN labels lp
+        ON lp.dimension_name = 'payment_method' AND lp.member_name = l.payment_method
     LEFT JOIN labels ls ON ls.dimension_name = 'order_status' AND ls.member_name = l.order_status
 ),
 first_fact AS MATERIALIZED (

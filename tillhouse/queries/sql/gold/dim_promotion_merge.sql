@@ -1,7 +1,8 @@
 WITH terms AS (
     SELECT DISTINCT ON (
         promotion_id, coalesce(promotion_code, ''), coalesce(product_id, -1), coalesce(channel, ''),
-        coalesce(discount_pct, 0), coalesce(start_date, '1900-01-01'), coalesce(end_date, '9999-12-31')
+        coalesce(discount_pct, 0), coalesce(start_date, '1900-01-01'),
+        coalesce(end_date, '9999-12-31')
     ) *
     FROM promotions_in ORDER BY state DESC
 )

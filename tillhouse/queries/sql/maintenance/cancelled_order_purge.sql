@@ -1,5 +1,7 @@
 WITH
-cancelled AS (SELECT order_id, true AS goes FROM orders_in WHERE state = 'snapshot' AND is_cancelled),
+cancelled AS (
+    SELECT order_id, true AS goes FROM orders_in WHERE state = 'snapshot' AND is_cancelled
+),
 judged AS (
     SELECT 'orders' AS table_name, total_amount AS amount, goes IS NULL AS stays
     FROM src_orders LEFT JOIN cancelled USING (order_id)

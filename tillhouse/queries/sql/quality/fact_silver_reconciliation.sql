@@ -1,6 +1,10 @@
 WITH
-loaded AS (SELECT order_item_id, count(*) AS n, coalesce(sum(net), 0) AS net FROM merged_fact GROUP BY 1),
-sold AS (SELECT order_item_id, count(*) AS n, coalesce(sum(net), 0) AS net FROM current_lines GROUP BY 1)
+loaded AS (
+    SELECT order_item_id, count(*) AS n, coalesce(sum(net), 0) AS net FROM merged_fact GROUP BY 1
+),
+sold AS (
+    SELECT order_item_id, count(*) AS n, coalesce(sum(net), 0) AS net FROM current_lines GROUP BY 1
+)
 SELECT
     CASE
         WHEN loaded.n IS NULL THEN 'not loaded'

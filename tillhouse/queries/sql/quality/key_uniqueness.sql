@@ -1,5 +1,6 @@
 WITH ids AS (
-    SELECT prefix || '_' || table_name AS name, id, count(*) AS n, count(DISTINCT content) AS versions
+    SELECT prefix || '_' || table_name AS name, id, count(*) AS n,
+        count(DISTINCT content) AS versions
     FROM source_rows GROUP BY ALL
 )
 SELECT

@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, row_number() OVER (ORDER BY discount_pct NULLS FIRST, start_date, promotion_id) AS rank
+    SELECT *,
+        row_number() OVER (ORDER BY discount_pct NULLS FIRST, start_date, promotion_id) AS rank
     FROM promotions_in WHERE state = 'snapshot' AND channel IS NOT NULL
 )
 SELECT

@@ -2,7 +2,8 @@ SELECT
     year_number,
     month_number,
     row_number() OVER (
-        PARTITION BY year_number, month_number ORDER BY sum(net) DESC NULLS LAST, category NULLS LAST
+        PARTITION BY year_number, month_number
+        ORDER BY sum(net) DESC NULLS LAST, category NULLS LAST
     )::INT AS sales_rank,
     category,
     sum(net)::DECIMAL(28, 2) AS net_sales

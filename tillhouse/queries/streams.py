@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.queries.trial import SNAPSHOT_TIME, Trial
 from tillhouse.sources.schemas import SOURCE_SCHEMAS, attributes
-from tillhouse.streaming import landing, records, sales
+from tillhouse.streaming import landing, pricing, records
 
 
 def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -12,8 +12,9 @@ def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     trial, table = Trial(spark, source_dir), "order_items"
     run_id = trial.later_run.run_id
     landing.land_changes(trial.feed, trial.lake, run_id, table, SNAPSHOT_TIME).awaitTermination()
+    lineage = ("source_updated_at", "bronze_source_batch")
     return trial.lake.bronze.read(landing.change_log_name(table)).selectExpr(
-        "order_item_id", "extracted_at", *attributes(table), "source_updated_at", "bronze_source_batch"
+        "order_item_id", "extracted_at", *attributes(table), *lineage
     )
 
 
@@ -46,12 +47,12 @@ def stream_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_promotion_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streamed order lines matched with their headers and priced with their best promotion."""
     trial = Trial(spark, source_dir)
-    sales.price_changed_lines(trial.feed, trial.lake).awaitTermination()
-    return sales.priced_lines(trial.lake)
+    pricing.price_changed_lines(trial.feed, trial.lake).awaitTermination()
+    return pricing.priced_lines(trial.lake)
 
 
 def stream_daily_channel_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily sales by channel, totalled while the order lines stream in."""
     trial = Trial(spark, source_dir)
-    sales.total_daily_sales(trial.feed, trial.lake).awaitTermination()
-    return trial.lake.gold.read(sales.DAILY_CHANNEL_SALES)
+    pricing.total_daily_sales(trial.feed, trial.lake).awaitTermination()
+    return trial.lake.gold.read(pricing.DAILY_CHANNEL_SALES)

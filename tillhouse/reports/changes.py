@@ -44,7 +44,8 @@ def new_orders(feed: Feed, snapshot_time: datetime) -> DataFrame:
     current = Silver.from_raw(feed.current)
     added = feed.latest_changes("orders").join(feed.snapshot("orders"), "order_id", "left_anti")
     orders = clean("orders", added)
-    calendar = promotion_calendar(current.clean("promotions"), clean("orders", feed.changes("orders")))
+    order_changes = clean("orders", feed.changes("orders"))
+    calendar = promotion_calendar(current.clean("promotions"), order_changes)
     lines = price_lines(order_lines(current.clean("order_items"), orders), calendar)
     sold = summarise(lines, ["order_id"], lines=LINES, net=NET)
     return orders.join(sold, "order_id", "left").selectExpr(

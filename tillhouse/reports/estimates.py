@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import summarise, summarise_sets
 from tillhouse.reports.terms import CHANNEL, LINES, NET
+from tillhouse.silver.view import Silver
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -15,15 +16,15 @@ QUANTILE_ACCURACY = 2_000
 SKETCH_MERGERS = 256
 
 
-def distinct_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
+def distinct_orders(silver: Silver) -> DataFrame:
     """Lines, orders and estimated customers per month and channel, with all subtotals.
 
     Lines are counted per order before the join, which makes the order count exact for free.
     Customers are sketched once per cell; subtotals merge those sketches.
     """
-    sold = summarise(items.where("order_id IS NOT NULL"), ["order_id"], lines=LINES)
+    sold = summarise(silver.clean("order_items"), ["order_id"], lines=LINES)
     cells = summarise(
-        orders.where("order_date IS NOT NULL").join(sold, "order_id"),
+        silver.clean("orders").where("order_date IS NOT NULL").join(sold, "order_id"),
         ["trunc(order_date_only, 'month') AS order_month", CHANNEL],
         lines="sum(lines)",
         orders="count(*)",
@@ -38,9 +39,9 @@ def distinct_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def order_value_quantiles(lines: DataFrame) -> DataFrame:
+def order_value_quantiles(silver: Silver) -> DataFrame:
     """The estimated median, 90th and 99th percentile of net order value in each channel."""
-    orders = summarise(lines, ["order_id", CHANNEL], value=NET).where("value IS NOT NULL")
+    orders = summarise(silver.lines(), ["order_id", CHANNEL], value=NET).where("value IS NOT NULL")
     return summarise(
         orders,
         ["channel_name"],
@@ -49,17 +50,16 @@ def order_value_quantiles(lines: DataFrame) -> DataFrame:
     ).selectExpr("channel_name", "orders", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
 
 
-def frequent_products(items: DataFrame, share: float = 0.001) -> DataFrame:
+def frequent_products(silver: Silver, share: float = 0.001) -> DataFrame:
     """Every product on at least `share` of the lines and none on less than half that, in one pass.
 
     A frequent-items sketch of k counters errs by at most about 3/k of all lines. It is sized for an
     error below a sixth of `share`, and the cut lies midway between the two bounds.
     """
     counters = math.ceil(20 / share)
+    items = silver.clean("order_items").where("product_id IS NOT NULL")
     sketches = summarise(
-        items.where("product_id IS NOT NULL").selectExpr(
-            "product_id", f"spark_partition_id() % {SKETCH_MERGERS} AS merger"
-        ),
+        items.selectExpr("product_id", f"spark_partition_id() % {SKETCH_MERGERS} AS merger"),
         ["merger"],
         lines=LINES,
         sketch=f"approx_top_k_accumulate(product_id, {counters})",

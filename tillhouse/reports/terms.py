@@ -1,6 +1,6 @@
 """The groupings and figures that reports over sales lines have in common.
 
-Reports take lines from `Silver.lines()`, stored or derived. Every order status counts.
+A report takes a `Silver`, stored or derived from raw tables. Every order status counts.
 """
 
 from pyspark.sql import DataFrame

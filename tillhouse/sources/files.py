@@ -48,7 +48,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    locations = rows.inputFiles()
+    # `DataFrame.inputFiles` would copy every path of a large table over to Python.
+    locations = rows._jdf.inputFiles()
     if len(locations) >= cores:
         return rows
     located = (_locate(spark, unquote(location)) for location in locations)

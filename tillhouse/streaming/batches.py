@@ -61,7 +61,7 @@ def extracted_since(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def newer_than_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The batch's latest row of each key, unless the one stored row for it is at least as recent."""
+    """The batch's latest row of each key, unless that key's stored row is at least as recent."""
     held = extracted_since(stored, batch).selectExpr(key, "extracted_at AS held_since")
     compared = latest(batch, key, "extracted_at").join(held, key, "left")
     return compared.where("(held_since >= extracted_at) IS NOT TRUE").drop("held_since")

@@ -48,7 +48,8 @@ def land_changes(
 
     def stamped(rows: DataFrame) -> DataFrame:
         edit_time = f"coalesce(source_updated_at, {timestamp(default_edit_time)})"
-        return with_lineage(derive(rows, source_updated_at=edit_time), Run(run_id), INCREMENTAL_BATCH)
+        filled = derive(rows, source_updated_at=edit_time)
+        return with_lineage(filled, Run(run_id), INCREMENTAL_BATCH)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         landed = batches.extracted_since(log.read(), batch)

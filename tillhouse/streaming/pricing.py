@@ -67,7 +67,8 @@ def price_changed_lines(feed: Feed, lake: Lake, interval: str | None = None) ->
 
     def priced(items: DataFrame, orders: DataFrame) -> DataFrame:
         promotions = with_keys_in(static.clean("promotions"), items, "product_id")
-        return price_lines(lookup(items, orders, "order_id"), promotion_calendar(promotions, orders))
+        calendar = promotion_calendar(promotions, orders)
+        return price_lines(lookup(items, orders, "order_id"), calendar)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         new_headers = arrived(batch, "orders").selectExpr(*_HEADER)

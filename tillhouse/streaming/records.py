@@ -11,6 +11,7 @@ from tillhouse.operators.history import versions
 from tillhouse.operators.joins import with_keys_in
 from tillhouse.silver.cleaning import clean_images
 from tillhouse.sources.feed import Feed
+from tillhouse.sources.files import spread
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import batches
 
@@ -27,7 +28,7 @@ def upsert_orders(feed: Feed, lake: Lake, interval: str | None = None) -> Stream
         newer = batches.newer_than_stored(batch, orders.read(), "order_id")
         orders.patch(clean_images("orders", newer), "order_id", number)
 
-    batches.seed(orders, clean_images("orders", feed.snapshot("orders")))
+    batches.seed(orders, clean_images("orders", spread(feed.snapshot("orders"))))
     return batches.start(feed.change_stream("orders"), orders, on_batch, interval)
 
 
@@ -40,17 +41,22 @@ def track_customers(
     turns the second into a version. A batch rebuilds the history of just the customers in it.
     """
     images, history = lake.silver[CUSTOMER_IMAGES], lake.silver[CUSTOMER_HISTORY]
-
-    def versions_of(rows: DataFrame) -> DataFrame:
-        found = versions(rows, "customer_id", "extracted_at", "fingerprint")
-        return derive(found, effective_from=f"coalesce(effective_from, {timestamp(snapshot_time)})")
+    start_of_history = timestamp(snapshot_time)
 
     def on_batch(batch: DataFrame, number: int) -> None:
         images.append(clean_images("customers", batch.distinct()), number)
         affected = with_keys_in(images.read(), batch, "customer_id")
-        history.patch(versions_of(affected), "customer_id", number)
-
-    snapshot = clean_images("customers", feed.snapshot("customers"))
-    batches.seed(images, snapshot)
-    batches.seed(history, versions_of(snapshot))
+        rebuilt = versions(affected, "customer_id", "extracted_at", "fingerprint")
+        dated = derive(rebuilt, effective_from=f"coalesce(effective_from, {start_of_history})")
+        history.patch(dated, "customer_id", number)
+
+    batches.seed(images, clean_images("customers", spread(feed.snapshot("customers"))))
+    first_versions = derive(
+        images.read().drop("extracted_at"),
+        version_number="1",
+        effective_from=start_of_history,
+        effective_to="CAST(NULL AS TIMESTAMP_NTZ)",
+        is_current="true",
+    )
+    batches.seed(history, first_versions)
     return batches.start(feed.change_stream("customers"), history, on_batch, interval)
