@@ -55,8 +55,9 @@ def competing_pairs(promotions: DataFrame, starts_per_slice: int = STARTS_PER_SL
         *_CELL, "earlier", "explode(sequence(0L, coalesce(slices, 1) - 1)) AS slice"
     )
 
+    # A broadcast join would leave the pairs in the few tasks that read the promotions.
     return (
-        starting.join(running, [*_CELL, "slice"])
+        starting.join(running.hint("merge"), [*_CELL, "slice"])
         .where("later.start_date BETWEEN earlier.start_date AND earlier.end_date")
         .where("later.start_date > earlier.start_date OR later.promotion_id > earlier.promotion_id")
         .selectExpr(

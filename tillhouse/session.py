@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Joins rely on adaptive execution to split hot keys. Unless forced, Spark skips the split
-# whenever the next operator would have reused the join's partitioning.
-SKEW_SETTINGS = {
+ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise a hot key stays whole whenever the next operator reuses the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Order lines shuffle at some 25 bytes each and only widen afterwards, so by Spark's default
+    # sizes a partition could hold minutes of work before it counted as skewed.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # Otherwise a small cached micro-batch keeps every shuffle partition and writes as many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Switch on skew handling, leaving alone any setting that the session's owner has made."""
-    for name, value in SKEW_SETTINGS.items():
+    """Switch on adaptive planning, leaving alone any setting that the session's owner has made."""
+    for name, value in ADAPTIVE_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
