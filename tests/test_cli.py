@@ -45,3 +45,8 @@ def test_a_query_writes_its_result(spark, source, tmp_path):
 def test_an_unknown_query_is_refused(source):
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--source", source])
+
+
+def test_a_job_that_lacks_its_input_says_so_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="^tillhouse: No table has been written at .*enriched$"):
+        main(["report", "top_products", "--lake", str(tmp_path)])

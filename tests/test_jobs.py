@@ -21,6 +21,7 @@ from tests.support import (
     write_rows,
 )
 from tillhouse import Feed, Lake, Run
+from tillhouse.errors import MissingSourceError, QualityGateError, UnknownAttributeError
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.gold.model import (
     CUSTOMER,
@@ -36,7 +37,7 @@ from tillhouse.plans.audit import RUN_LOG, Stage, run_log
 from tillhouse.plans.bronze import load_bronze, sync_bronze
 from tillhouse.plans.incremental import load_increment, load_metrics, replay_extracts
 from tillhouse.plans.publish import publish_model
-from tillhouse.plans.setup import MissingSourceError, set_up
+from tillhouse.plans.setup import set_up
 from tillhouse.plans.silver import SILVER_TABLES, build_silver
 from tillhouse.plans.workflow import initial_load, run_mart
 from tillhouse.quality import integrity
@@ -244,13 +245,13 @@ class TestQuality:
         quality.check_quality(loaded, FIRST, enforce=False)
         results = quality.check_quality(loaded, LATER, enforce=False)
         failed = results.where("check_status = 'FAIL'").count()
-        with pytest.raises(quality.QualityGateError, match=f"^{failed} quality"):
+        with pytest.raises(QualityGateError, match=f"^{failed} quality"):
             quality.check_quality(loaded, LATER)
         stored = values(loaded.audit.read(quality.RESULTS), "run_id")
         assert stored == [FIRST.run_id] * 8 + [LATER.run_id] * 8
 
     def test_a_failed_gate_stops_the_workflow(self, feed, lake):
-        with pytest.raises(quality.QualityGateError):
+        with pytest.raises(QualityGateError):
             run_mart(feed, lake, LATER, SNAPSHOT_TIME)
         assert "sync_bronze" not in values(run_log(lake, LATER), "process_name")
 
@@ -282,6 +283,14 @@ class TestQuality:
 
 
 class TestPublishing:
+    def test_measures_by_attributes_whose_names_clash(self, loaded):
+        by = ["dim_store.country", "dim_customer.country", "dim_promotion.discount_pct"]
+        sliced = evaluate_measures(loaded.gold.read, by)
+        assert sliced.columns[:3] == [attribute.replace(".", "_") for attribute in by]
+        assert values(sliced, "sum(order_lines)") == [loaded.gold.read(FACT_TABLE).count()]
+        with pytest.raises(UnknownAttributeError, match="colour"):
+            evaluate_measures(loaded.gold.read, ["colour"])
+
     def test_published_tables_and_formulas_give_the_measures(self, spark, feed, loaded):
         maintenance.repair_late_members(feed, loaded, LATER)
         publish_model(loaded, LATER, database="reporting")

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import settings, values
+from tillhouse.errors import MissingTableError
 from tillhouse.session import configure, in_parallel
 from tillhouse.sources import tables
 from tillhouse.sources.files import spread
@@ -32,7 +33,7 @@ def reopened(table):
 
 def test_reading_before_any_write_fails(table):
     assert not table.exists()
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(MissingTableError):
         table.read()
 
 
@@ -72,7 +73,7 @@ def test_a_patch_may_bring_a_new_column(table, rows):
 
 
 def test_piled_up_patches_are_folded_in_and_their_batch_is_remembered(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PATCHES", 2)
+    monkeypatch.setattr(tables, "SEVERAL_PATCHES", 2)
     table.replace(rows((1, "a")))
     table.patch(rows((2, "b")), "id", batch=0)
     table.patch(rows((1, "c")), "id", batch=1)
@@ -81,6 +82,17 @@ def test_piled_up_patches_are_folded_in_and_their_batch_is_remembered(table, row
     assert reopened(table) == [(1, "c"), (2, "b")]
 
 
+def test_small_patches_do_not_rewrite_a_large_table_until_they_are_many(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "SEVERAL_PATCHES", 1)
+    monkeypatch.setattr(tables, "MAX_PATCHES", 3)
+    table.replace(table.spark.range(9000).selectExpr("md5(string(id)) AS value", "int(id)"))
+    obsolete = []
+    for value in "abc":
+        table.patch(rows((1, value)), "id")
+        obsolete.append(len(table.obsolete_folders()))
+    assert obsolete == [0, 0, 4]
+
+
 def test_a_replayed_batch_is_appended_once(table, rows):
     for batch in (0, 0, 1):
         table.append(rows((batch, "a")), batch)

@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.errors import MartError
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.gold.model import FACT_TABLE, GOLD_TABLES
 from tillhouse.models import forecast, loss_risk, segments, uplift
@@ -20,7 +21,7 @@ from tillhouse.plans.silver import build_silver
 from tillhouse.quality import integrity
 from tillhouse.queries.catalog import all_queries
 from tillhouse.reports import estimates, products, sales
-from tillhouse.silver.view import StoredSilver
+from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import LAYER_NAMES, Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
@@ -102,8 +103,8 @@ class Context:
         return Run(**self._given("run_id", "load_time"))
 
     @cached_property
-    def silver(self) -> StoredSilver:
-        return StoredSilver(self.lake.silver)
+    def silver(self) -> Silver:
+        return Silver.stored(self.lake.silver)
 
     def _given(self, *names: str) -> dict[str, Any]:
         return {name: value for name in names if (value := getattr(self.options, name, None))}
@@ -275,14 +276,21 @@ COMMANDS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name. A failed job raises, so the process exits non-zero."""
+    """Run the job that the arguments name. The process exits non-zero if the job fails."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"tillhouse {options.command}").getOrCreate()
-    result = COMMANDS[options.command].call(Context(spark, options))
+    try:
+        result = COMMANDS[options.command].call(Context(spark, options))
+    except MartError as error:
+        raise SystemExit(f"tillhouse: {error}") from error
+    _deliver(result, getattr(options, "output", None))
+
+
+def _deliver(result: Any, output: str | None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif getattr(options, "output", None):
-        result.write.parquet(options.output)
+    elif output:
+        result.write.parquet(output)
     elif isinstance(result, DataFrame):
         result.orderBy(result.columns).show(SHOWN_ROWS, truncate=False)
     elif isinstance(result, list):

@@ -13,7 +13,7 @@ from tillhouse.plans.gold import merge_gold
 from tillhouse.plans.silver import SILVER_TABLES, build_silver
 from tillhouse.session import local_rows
 from tillhouse.silver.backlog import Backlog
-from tillhouse.silver.view import StoredSilver
+from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import BIGINT, SOURCE_TABLES, STRING, TIMESTAMP, schema
@@ -41,7 +41,7 @@ def load_increment(feed: Feed, lake: Lake, run: Run, resume: bool = False) -> di
     """
     if not (resume and _silver_is_refreshed(lake, run)):
         refresh_silver(feed, lake, run)
-    return merge_gold(StoredSilver(lake.silver), lake, run)
+    return merge_gold(Silver.stored(lake.silver), lake, run)
 
 
 def refresh_silver(feed: Feed, lake: Lake, run: Run) -> None:

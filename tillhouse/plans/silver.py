@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.plans.audit import Run, Stage
 from tillhouse.silver.cleaning import STAMP_COLUMNS, clean
 from tillhouse.silver.sales import resolved_promotions
-from tillhouse.silver.view import PROMOTION_RESOLUTION, SALES_ENRICHED, StoredSilver, clean_name
+from tillhouse.silver.view import PROMOTION_RESOLUTION, SALES_ENRICHED, Silver, clean_name
 from tillhouse.sources.files import spread
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
@@ -22,7 +22,7 @@ def build_silver(lake: Lake, run: Run, process: str = "build_silver") -> dict[st
     Silver is rebuilt rather than patched because it repeats product, customer and promotion values
     on every line: editing a few best sellers already touches a large share of its rows.
     """
-    stored = StoredSilver(lake.silver)
+    stored = Silver.stored(lake.silver)
     write = partial(write_silver, lake, run)
 
     def from_bronze(table: str) -> RowCounts:

@@ -38,38 +38,26 @@ class Backlog:
 
     def __init__(self, feed: Feed):
         tasks = (partial(materialize, dated_rows(feed, table)) for table in _STAGED_TABLES)
-        self.tables = dict(zip(_STAGED_TABLES, in_parallel(feed.spark, tasks)))
+        self._tables = dict(zip(_STAGED_TABLES, in_parallel(feed.spark, tasks)))
         items = clean("order_items", dated_rows(feed, "order_items"), _SPAN)
-        orders = clean("orders", self.tables["orders"], _SPAN)
-        promotions = clean("promotions", self.tables["promotions"], _SPAN)
+        orders = clean("orders", self._tables["orders"], _SPAN)
+        promotions = clean("promotions", self._tables["promotions"], _SPAN)
         touched = materialize(_touched_lines(items, orders, promotions))
-        self.lines = materialize(_priced_when_touched(touched, promotions))
+        self._lines = materialize(_priced_when_touched(touched, promotions))
 
     def changes(self, since: datetime = datetime.min, until: datetime = datetime.max) -> Silver:
-        """What the extracts from `since` to `until`, both included, leave to be merged."""
-        return _Changes(self, since, until)
+        """Silver at `until`, cut down to the members and lines that changed from `since` onwards.
 
+        Orders stay whole, because the date dimension has to span them all.
+        """
+        is_valid = valid_at(timestamp(until))
+        is_changed = f"{is_valid} AND effective_from >= {timestamp(since)}"
 
-class _Changes(Silver):
-    """Silver at `until`, holding only changed members and touched lines.
+        def cleaned(table: str) -> DataFrame:
+            is_wanted = is_valid if table == "orders" else is_changed
+            return clean(table, self._tables[table].where(is_wanted))
 
-    Orders stay whole, because the date dimension has to span them all.
-    """
-
-    has_all_lines = False
-
-    def __init__(self, backlog: Backlog, since: datetime, until: datetime):
-        super().__init__(self._cleaned)
-        self._backlog = backlog
-        self._is_valid = valid_at(timestamp(until))
-        self._is_changed = f"{self._is_valid} AND effective_from >= {timestamp(since)}"
-
-    def lines(self) -> DataFrame:
-        return self._backlog.lines.where(self._is_changed)
-
-    def _cleaned(self, table: str) -> DataFrame:
-        is_wanted = self._is_valid if table == "orders" else self._is_changed
-        return clean(table, self._backlog.tables[table].where(is_wanted))
+        return Silver(cleaned, lambda: self._lines.where(is_changed), has_all_lines=False)
 
 
 def _touched_lines(items: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:

@@ -23,18 +23,30 @@ def clean_name(table: str) -> str:
 class Silver:
     """Cleaned tables and the sales lines that follow from them.
 
-    `clean` gives the cleaned rows of a source table by name. Only tables asked for are opened.
+    `clean` gives the cleaned rows of a source table by name; only tables asked for are opened.
+    Lines are derived from those unless `stored_lines` supplies them. `has_all_lines` is false for
+    an excerpt that leaves out lines known to be unchanged.
     """
 
-    has_all_lines = True
-
-    def __init__(self, clean: Callable[[str], DataFrame]):
+    def __init__(
+        self,
+        clean: Callable[[str], DataFrame],
+        stored_lines: Callable[[], DataFrame] | None = None,
+        has_all_lines: bool = True,
+    ):
         self.clean = cache(clean)
+        self.has_all_lines = has_all_lines
+        self._stored_lines = stored_lines
 
-    @staticmethod
-    def from_raw(raw: Callable[[str], DataFrame]) -> "Silver":
+    @classmethod
+    def from_raw(cls, raw: Callable[[str], DataFrame]) -> "Silver":
         """Silver as plans over raw tables, such as `feed.snapshot` or `lake.bronze.read`."""
-        return Silver(lambda table: cleaning.clean(table, raw(table)))
+        return cls(lambda table: cleaning.clean(table, raw(table)))
+
+    @classmethod
+    def stored(cls, layer: Layer) -> "Silver":
+        """The silver layer as its last build wrote it."""
+        return cls(lambda table: layer.read(clean_name(table)), layer[SALES_ENRICHED].read)
 
     def calendar(self) -> DataFrame:
         """The winning promotions per product and period."""
@@ -46,10 +58,12 @@ class Silver:
 
     def lines(self) -> DataFrame:
         """Order items with their orders, best promotions and computed amounts."""
+        if self._stored_lines:
+            return self._stored_lines()
         return price_lines(self.unpriced_lines(), self.calendar())
 
     def enriched_lines(self) -> DataFrame:
-        """Lines with customer, product and store attributes."""
+        """Freshly priced lines with customer, product and store attributes."""
         return enrich_sales(
             spread(self.clean("order_items")),
             spread(self.clean("orders")),
@@ -58,17 +72,3 @@ class Silver:
             self.clean("products"),
             self.clean("stores"),
         )
-
-
-class StoredSilver(Silver):
-    """The silver layer as its last build wrote it; lines are read, not computed again."""
-
-    def __init__(self, layer: Layer):
-        super().__init__(lambda table: layer.read(clean_name(table)))
-        self._layer = layer
-
-    def lines(self) -> DataFrame:
-        return self._layer.read(SALES_ENRICHED)
-
-    def unpriced_lines(self) -> DataFrame:
-        return self.lines()

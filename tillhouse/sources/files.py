@@ -28,6 +28,10 @@ class Folder:
         self.create()
         self._files.deleteOnExit(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files inside, at any depth."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def children(self) -> list[str]:
         """Names of everything directly inside; none if the folder is absent."""
         return sorted(found.getPath().getName() for found in self._glob("*"))

@@ -5,6 +5,7 @@ marker there. A failed job therefore leaves the table as it was, and a job may r
 it is replacing. Nothing is deleted here; `Table.obsolete_folders` names what may be expired.
 """
 
+from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -12,12 +13,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.errors import MissingTableError
 from tillhouse.operators.frames import summarise, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.merge import MERGE_ACTION
 from tillhouse.sources.files import Folder
 
-MAX_PATCHES = 8
+# Patches are folded into a new full copy when there are several and they amount to a fair share of
+# the table, or when there are very many. A run of small patches doesn't rewrite a large table.
+SEVERAL_PATCHES = 8
+FAIR_SHARE = 0.25
+MAX_PATCHES = 500
 
 # Hashes in hex make up much of the data; zstd halves them, which Spark's default codec can't.
 _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
@@ -60,6 +66,7 @@ class Table:
         self.location = location
         self._folder = Folder(spark, location)
         self._schemas: dict[_Part, StructType] = {}
+        self._size = cache(lambda part: Folder(spark, self._path(part)).size())
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -92,11 +99,10 @@ class Table:
     def patch(self, rows: DataFrame, key: str, batch: int | None = None) -> RowCounts:
         """Let `rows` replace all that the table holds for their keys, without rewriting the rest.
 
-        Readers pay for this with a join, so patches are folded in once `MAX_PATCHES` have piled up.
+        Readers pay for this with a join, until enough patches have piled up to be folded in.
         """
-        pending = len(self._live_parts())
         counts = self._write(rows, _PATCH + key, batch)
-        if pending >= MAX_PATCHES:
+        if self._is_worth_compacting():
             self.compact()
         return counts
 
@@ -121,12 +127,19 @@ class Table:
     def _live_parts(self) -> list[_Part]:
         parts = self._parts()
         if not parts:
-            raise FileNotFoundError(f"No table has been written at {self.location}")
+            raise MissingTableError(f"No table has been written at {self.location}")
         return _since_last_full_copy(parts)
 
     def _path(self, part: _Part) -> str:
         return f"{self.location}/{part.name}"
 
+    def _is_worth_compacting(self) -> bool:
+        base, *patches = self._live_parts()
+        if len(patches) < SEVERAL_PATCHES:
+            return False
+        patched_bytes = sum(map(self._size, patches))
+        return len(patches) >= MAX_PATCHES or patched_bytes >= FAIR_SHARE * self._size(base)
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
         newest = parts[-1]
         if newest not in self._schemas:
@@ -146,6 +159,8 @@ class Table:
         parts = _since_last_full_copy(self._parts())
         if batch is not None and parts and parts[-1].batch == str(batch):
             return RowCounts()
+        if not parts and kind.startswith(_PATCH):
+            kind = _FULL
         if kind != _FULL and any(part.kind not in (_FULL, kind) for part in parts):
             raise ValueError(f"Compact {self.location} before changing it in a different way")
         return self._write_part(rows, _next_part(parts, kind, "" if batch is None else str(batch)))
