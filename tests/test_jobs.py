@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 from shutil import copytree
 from urllib.parse import urlparse
 
@@ -219,6 +220,26 @@ class TestIncremental:
         replay_extracts(feed, loaded, "backlog")
         assert contents(loaded.gold) == contents(other.gold)
 
+    def test_a_replay_starts_from_whatever_was_loaded_last(self, spark, lake, tmp_path):
+        def feed_with(*times):
+            moves = [{"customer_id": 1, "country": str(t), "extracted_at": t} for t in times]
+            tables = {"src_customers": [{"customer_id": 1}], "chg_customers": moves}
+            return Feed(spark, write_feed(tmp_path / str(len(times)), **tables))
+
+        def version_starts():
+            versions = lake.gold.read(CUSTOMER.table).where("customer_key > 0")
+            return [start for _, start in values(versions, "customer_key", "effective_from")]
+
+        early, late = feed_with(WEEK_1, WEEK_2), feed_with(WEEK_1, WEEK_2, LATEST.load_time)
+        initial_load(early, lake, FIRST)
+        load_increment(early, lake, LATER)
+        assert values(replay_extracts(late, lake, "backlog"), "extracted_at") == [LATEST.load_time]
+        assert version_starts() == [SNAPSHOT_TIME, INCREMENT_TIME, LATEST.load_time]
+
+        gold.load_gold(Silver.from_raw(early.snapshot), lake, FIRST)
+        replay_extracts(early, lake, "from the start")
+        assert version_starts() == [SNAPSHOT_TIME, WEEK_1, WEEK_2]
+
     def test_an_interrupted_replay_resumes_after_its_last_load(self, feed, loaded, monkeypatch):
         merge_fact, attempts = gold.merge_fact, []
 
@@ -315,7 +336,8 @@ class TestMaintenance:
         publish_model(loaded, FIRST)
         old_fact = loaded.gold[FACT_TABLE].compact()
         maintenance.optimize_layout(loaded, LATER)
-        assert maintenance.expirable_folders(loaded) == []
+        respelt = Lake.under(loaded.spark, f"file://{Path(loaded.gold.location).parent}")
+        assert maintenance.expirable_folders(loaded) == maintenance.expirable_folders(respelt) == []
         publish_model(loaded, LATER)
         assert old_fact in maintenance.expirable_folders(loaded)
 

@@ -59,8 +59,9 @@ class TestForecast:
         assert [net for _, net in ahead] == pattern
         assert ahead[0][0] == date(2025, 5, 26)
 
-    def test_odd_rows_give_finite_forecasts(self, spark, odd_dir):
-        forecasts = values(models.net_sales_forecast(spark, odd_dir), "forecast_net")
+    @pytest.mark.parametrize("query", [models.net_sales_forecast, models.net_sales_outlook])
+    def test_odd_rows_give_finite_forecasts(self, spark, odd_dir, query):
+        forecasts = values(query(spark, odd_dir), "forecast_net")
         assert forecasts and numpy.isfinite(forecasts).all()
 
 
@@ -109,6 +110,10 @@ class TestLossRisk:
         assert risks("cancelled") == risks("completed")
         assert dict(risks(None)) == pytest.approx({10: 5 / 12, 11: 1 / 3, 12: 1 / 3})
 
+    def test_odd_rows_give_probabilities(self, spark, odd_dir):
+        risks = values(models.order_loss_risk(spark, odd_dir), "risk")
+        assert risks and all(0 < risk < 1 for risk in risks)
+
     def test_without_a_past_every_order_still_gets_a_risk(self, spark):
         assert values(score_recent_orders(silver_of(spark, orders=[order(1)])), "risk") == [0.5]
 

@@ -126,7 +126,8 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 def test_spreading_changes_no_row_and_leaves_tiny_input_alone(spark, table, rows):
     table.replace(spark.range(40_000).selectExpr("sha2(string(id), 256) AS text").coalesce(1))
     stored = table.read()
-    assert spread(stored).exceptAll(stored).isEmpty() and spread(stored).count() == 40_000
+    assert values(spread(stored)) == values(stored)
+    assert len(set(values(spread(stored), "spark_partition_id()"))) > 2
     table.replace(rows((1, "a")))
     tiny = table.read()
     assert spread(tiny) is tiny

@@ -15,6 +15,7 @@ from tillhouse.gold.model import DIMENSIONS, FACT_TABLE
 from tillhouse.operators.joins import with_keys_in
 from tillhouse.operators.numbering import cut_points
 from tillhouse.plans.audit import Run, Stage, Step
+from tillhouse.plans.progress import Progress
 from tillhouse.session import in_parallel, local_rows
 from tillhouse.silver.view import Silver
 from tillhouse.sources.lake import Lake
@@ -40,6 +41,7 @@ def load_gold(silver: Silver, lake: Lake, run: Run, clustered: bool = True) -> d
         cuts = cut_points(silver.clean("order_items"), "order_item_id")
         return fact.number_lines(silver.lines(), cuts)
 
+    Progress(lake).reset()
     with Stage(lake, run, "load_gold", "gold") as stage:
         loads = _steps(_load_dimension, silver, lake, run, DIMENSIONS)
         numbered, _ = in_parallel(lake.spark, [number_lines, partial(stage.steps, loads)])

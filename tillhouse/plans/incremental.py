@@ -5,31 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import timestamp
-from tillhouse.gold.model import CUSTOMER, FACT_TABLE, PRODUCT, VERSIONED_DIMENSIONS, Gold
+from tillhouse.gold.model import CUSTOMER, FACT_TABLE, PRODUCT, Gold
 from tillhouse.operators.frames import summarise, union_all
 from tillhouse.plans.audit import SUCCESS, Run, run_log
 from tillhouse.plans.bronze import sync_bronze
 from tillhouse.plans.gold import merge_gold
+from tillhouse.plans.progress import Progress
 from tillhouse.plans.silver import SILVER_TABLES, build_silver
-from tillhouse.session import local_rows
 from tillhouse.silver.backlog import Backlog
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import BIGINT, SOURCE_TABLES, STRING, TIMESTAMP, schema
+from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import RowCounts
 
-REPLAY_LOG = "replayed_extracts"
-REPLAY_LOG_SCHEMA = schema(
-    extracted_at=TIMESTAMP,
-    customer_versions=BIGINT,
-    product_versions=BIGINT,
-    store_versions=BIGINT,
-    fact_rows_inserted=BIGINT,
-    fact_rows=BIGINT,
-    run_id=STRING,
-)
-
 _REFRESH_PROCESS = "refresh_silver"
 
 
@@ -41,6 +30,7 @@ def load_increment(feed: Feed, lake: Lake, run: Run, resume: bool = False) -> di
     """
     if not (resume and _silver_is_refreshed(lake, run)):
         refresh_silver(feed, lake, run)
+    Progress(lake).claim_all_extracts(run)
     return merge_gold(Silver.stored(lake.silver), lake, run)
 
 
@@ -67,23 +57,21 @@ def load_metrics(gold: Gold, load_time: datetime) -> DataFrame:
 
 
 def replay_extracts(feed: Feed, lake: Lake, run_id: str) -> DataFrame:
-    """Run one gold merge per extract, oldest first, and return the log of all finished loads.
+    """Run one gold merge per extract, oldest first, and return the log of all replayed loads.
 
     Each load is dated by its extract, so dimension history shows when things changed rather than
-    when they were loaded. The replay resumes after the last logged extract. A load handles only the
-    rows that its extract touches, and bronze and silver aren't rewritten for states that nobody
-    will query; an ordinary incremental load brings those two layers level afterwards.
+    when they were loaded. The replay starts after the last load, whether replayed or ordinary. A
+    load handles only the rows that its extract touches, and bronze and silver aren't rewritten for
+    states that nobody will query; an ordinary load brings those two layers level afterwards.
     """
-    log = lake.audit[REPLAY_LOG]
-    if not log.exists():
-        log.append(local_rows(lake.spark, [], REPLAY_LOG_SCHEMA))
-    if extracts := _extracts_to_replay(feed, log.read()):
+    progress = Progress(lake)
+    if extracts := _extracts_after(feed, progress.loaded_until()):
         backlog = Backlog(feed)
         for extracted_at in extracts:
             run = Run(run_id, extracted_at)
             merge_gold(backlog.changes(extracted_at, extracted_at), lake, run)
-            log.append(_load_summary(lake, run))
-    return log.read()
+            progress.record_replayed(run)
+    return progress.replayed()
 
 
 def _silver_is_refreshed(lake: Lake, run: Run) -> bool:
@@ -91,23 +79,9 @@ def _silver_is_refreshed(lake: Lake, run: Run) -> bool:
     return not run_log(lake, run, _REFRESH_PROCESS).where(last_step).isEmpty()
 
 
-def _extracts_to_replay(feed: Feed, log: DataFrame) -> list[datetime]:
-    """The times of the extracts after the last logged one: one value for each load to run."""
+def _extracts_after(feed: Feed, last: datetime | None) -> list[datetime]:
+    """The times of the extracts taken after `last`: one value for each load to run."""
     times = union_all(feed.changes(table).select("extracted_at") for table in SOURCE_TABLES)
-    if last := log.selectExpr("max(extracted_at)").first()[0]:
+    if last:
         times = times.where(f"extracted_at > {timestamp(last)}")
     return sorted(row.extracted_at for row in times.distinct().collect())
-
-
-def _load_summary(lake: Lake, run: Run) -> DataFrame:
-    """What the newest load added, counted in the tables to include an interrupted attempt.
-
-    No patch covers that load's rows yet, and sales keys have no gaps, so the fact needs no join.
-    """
-    tables = {f"{d.name}_versions": lake.gold.read(d.table) for d in VERSIONED_DIMENSIONS}
-    tables["fact_rows_inserted"] = lake.gold[FACT_TABLE].read_unreconciled()
-    rows = union_all(table.selectExpr("*", f"'{name}' AS figure") for name, table in tables.items())
-    is_new = f"created_at = {timestamp(run.load_time)}"
-    added = {name: f"count_if(figure = '{name}' AND {is_new})" for name in tables}
-    summary = summarise(rows, **added, fact_rows="coalesce(max(sales_key), 0)")
-    return run.stamp(summary, "extracted_at", "run_id").to(REPLAY_LOG_SCHEMA)
