@@ -10,6 +10,7 @@ import pytest
 from tests.support import ask, item, order, silver_of, values, write_feed
 from tillhouse.models.loss_risk import score_recent_orders
 from tillhouse.queries import models
+from tillhouse.queries.trial import snapshot
 
 
 class TestForecast:
@@ -111,9 +112,13 @@ class TestLossRisk:
         assert dict(risks(None)) == pytest.approx({10: 5 / 12, 11: 1 / 3, 12: 1 / 3})
 
     def test_odd_rows_give_probabilities(self, spark, odd_dir):
-        risks = values(models.order_loss_risk(spark, odd_dir), "risk")
+        risks = values(score_recent_orders(snapshot(spark, odd_dir), test_days=30), "risk")
         assert risks and all(0 < risk < 1 for risk in risks)
 
+    def test_a_past_without_losses_gives_no_risk(self, spark, odd_dir):
+        # Only one of the odd orders is more than ninety days old, and it wasn't lost.
+        assert set(values(models.order_loss_risk(spark, odd_dir), "risk")) == {0}
+
     def test_without_a_past_every_order_still_gets_a_risk(self, spark):
         assert values(score_recent_orders(silver_of(spark, orders=[order(1)])), "risk") == [0.5]
 
