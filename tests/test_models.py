@@ -116,7 +116,7 @@ class TestLossRisk:
         assert risks and all(0 < risk < 1 for risk in risks)
 
     def test_a_past_without_losses_gives_no_risk(self, spark, odd_dir):
-        # Only one of the odd orders is more than ninety days old, and it wasn't lost.
+        # Only two of the odd orders are more than ninety days old, and neither was lost.
         assert set(values(models.order_loss_risk(spark, odd_dir), "risk")) == {0}
 
     def test_without_a_past_every_order_still_gets_a_risk(self, spark):
