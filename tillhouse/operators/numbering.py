@@ -58,7 +58,7 @@ def number_rows(
 
     # A range ends with its cut value. A value that fills much of the table is certain to be sampled
     # as a cut, so counting cut values separately reveals any group of copies too large for a task.
-    located = _locate(rows, order_by, cuts)
+    located = locate(rows, order_by, cuts)
     counted = summarise(located, ["key_range", "is_cut"], size="count(*)").collect()
     inside = Counter({row.key_range: row.size for row in counted if not row.is_cut})
     at_cut = Counter({row.key_range: row.size for row in counted if row.is_cut})
@@ -82,7 +82,7 @@ def _task_count(spark: SparkSession, size: int) -> int:
     return min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)
 
 
-def _locate(rows: DataFrame, column: str, cuts: list) -> DataFrame:
+def locate(rows: DataFrame, column: str, cuts: list) -> DataFrame:
     """Add `key_range`, the number of cuts below the value, and whether the value `is_cut`.
 
     The binary search is written out step by step, which keeps it in generated code.
@@ -92,8 +92,9 @@ def _locate(rows: DataFrame, column: str, cuts: list) -> DataFrame:
         is_below = f"get(cuts, {found} + {(1 << bit) - 1}) < {column}"
         steps.append(f"{found} + IF({is_below}, {1 << bit}, 0) AS found_{bit}")
         found = f"found_{bit}"
+    value_type = rows.schema[column].dataType.simpleString()
     return (
-        rows.withColumn("cuts", _array(cuts, rows.schema[column].dataType.simpleString()))
+        rows.withColumn("cuts", constant_array(cuts, value_type))
         .selectExpr("*", *steps)
         .selectExpr(
             *rows.columns, f"{found} AS key_range", f"get(cuts, {found}) <=> {column} AS is_cut"
@@ -103,7 +104,7 @@ def _locate(rows: DataFrame, column: str, cuts: list) -> DataFrame:
 
 def _number_ranges(rows: DataFrame, order_by: str, key: str, offsets: list[int]) -> DataFrame:
     position = F.expr(f"row_number() OVER (PARTITION BY key_range ORDER BY {order_by})")
-    offset = F.get(_array(offsets, "bigint"), "key_range")
+    offset = F.get(constant_array(offsets, "bigint"), "key_range")
     return rows.withColumn(key, offset + position).drop("key_range")
 
 
@@ -116,12 +117,12 @@ def _number_copies(rows: DataFrame, key: str, spans: dict[int, tuple[int, int]])
     bounds = [bound for number in sorted(spans) for bound in spans[number]]
     tasks = _task_count(rows.sparkSession, bounds[-1] - bounds[0])
     candidates = rows.sparkSession.range(bounds[0] + 1, bounds[-1] + 1, numPartitions=tasks)
-    in_a_span = _locate(candidates.toDF(key), key, bounds).where("key_range % 2 = 1")
-    span_owner = F.get(_array(sorted(spans), "int"), F.expr("key_range >> 1"))
+    in_a_span = locate(candidates.toDF(key), key, bounds).where("key_range % 2 = 1")
+    span_owner = F.get(constant_array(sorted(spans), "int"), F.expr("key_range >> 1"))
     keys = in_a_span.select(key, span_owner.alias("key_range"))
     return keys.join(F.broadcast(rows.dropDuplicates(["key_range"])), "key_range").drop("key_range")
 
 
-def _array(values: list, element_type: str) -> Column:
+def constant_array(values: list, element_type: str) -> Column:
     """A constant array, sent to the JVM in one piece instead of element by element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
