@@ -82,7 +82,9 @@ def fit_quality_model(
     features = _fourier_map(points, components, bandwidth, seed)
     examples = materialize(lookup(points, quality_labels(labels), "doc_id", "inner").drop("doc_id"))
     gram, moments = _normal_equations(examples, features)
-    inverse = np.linalg.inv(gram + penalty * np.eye(len(gram)))
+    # Not `np.linalg.inv`: OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
+    spectrum, basis = np.linalg.eigh(gram)
+    inverse = (basis / (spectrum + penalty)) @ basis.T
     weights = inverse @ moments
 
     def left_out(statistics: pa.Array, quality: pa.Array) -> list[pa.Array]:
