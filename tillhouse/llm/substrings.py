@@ -173,7 +173,7 @@ class _Words:
 
 
 def _seed_entries(window: int, batches: Batches) -> Batches:
-    """One entry per run of windows with the same minimizer."""
+    """One entry per run of windows whose minimizer is the same occurrence of a phrase."""
     seed = min(SEED_WORDS, window)
     for batch in slices(batches):
         words = _Words(batch["text"])
@@ -183,7 +183,8 @@ def _seed_entries(window: int, batches: Batches) -> Batches:
             np.minimum(least[:-shift], phrases[shift:], out=least[:-shift])
         text_ends = np.repeat(words.firsts[1:], words.counts)
         whole = np.flatnonzero(np.arange(len(least)) + window <= text_ends)
-        runs = np.flatnonzero(_changes(least[whole]) | _changes(text_ends[whole]))
+        left_behind = phrases[whole - 1] == least[whole - 1]
+        runs = np.flatnonzero(_changes(least[whole]) | left_behind | _changes(text_ends[whole]))
         lengths = np.diff(runs, append=len(whole))
         yield _entries(batch, words, least[whole[runs]], whole[runs], lengths)
 
