@@ -18,14 +18,16 @@ def map_columns(
     added = StructType.fromDDL(outputs)
     gone = {name.lower() for name in [*inputs, *added.names]}
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in gone]
+    used = [rows.columns.index(name) for name in inputs]
     schema = StructType([rows.schema[place] for place in kept] + added.fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            made = compute(*batch.select(inputs).columns)
+            made = compute(*batch.select(used).columns)
             yield pa.record_batch([*batch.select(kept).columns, *made], names=schema.names)
 
-    return rows.mapInArrow(apply, schema)
+    # `mapInArrow` looks its input up by name, which fails for names with dots.
+    return rows.toDF(*(f"_{place}" for place in range(len(rows.columns)))).mapInArrow(apply, schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
