@@ -9,6 +9,7 @@ import pytest
 
 from tests.support import ask, item, order, silver_of, values, write_feed
 from tillhouse.models.loss_risk import score_recent_orders
+from tillhouse.models.segments import assign_segments
 from tillhouse.queries import models
 from tillhouse.queries.trial import snapshot
 
@@ -60,6 +61,17 @@ class TestForecast:
         assert [net for _, net in ahead] == pattern
         assert ahead[0][0] == date(2025, 5, 26)
 
+    def test_weeks_older_than_two_years_shape_the_weekday_factors(self, spark, tmp_path):
+        days = [datetime(2020, 1, 6) + timedelta(n) for n in range(7 * 260)]
+        units = [day.isoweekday() if n < 7 * 150 else 4 for n, day in enumerate(days)]
+        folder = write_feed(
+            tmp_path,
+            src_orders=[order(n, order_date=day) for n, day in enumerate(days)],
+            src_order_items=[item(n, n, quantity=sold) for n, sold in enumerate(units)],
+        )
+        ahead = values(models.net_sales_outlook(spark, folder), "order_day", "forecast_net")
+        assert [net for _, net in ahead[:7]] == pytest.approx([100, 200, 300, 400, 500, 600, 700])
+
     @pytest.mark.parametrize("query", [models.net_sales_forecast, models.net_sales_outlook])
     def test_odd_rows_give_finite_forecasts(self, spark, odd_dir, query):
         forecasts = values(query(spark, odd_dir), "forecast_net")
@@ -134,14 +146,22 @@ class TestSegments:
         )
         assert values(models.customer_segments(spark, any_dir).drop("segment")) == expected
 
-    @pytest.mark.parametrize(
-        ("scale", "on_grid"),
-        [("sf0.001", False), ("sf0.01", False), ("sf0.1", False), ("sf0.1", True)],
-    )
-    def test_segments_are_tight_and_settled(self, spark, data_root, monkeypatch, scale, on_grid):
-        if on_grid:
-            monkeypatch.setattr("tillhouse.models.segments.MAX_EXACT_POINTS", 0)
-        rows = numpy.array(values(models.customer_segments(spark, str(data_root / scale))), float)
+    @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+    def test_segments_are_tight_and_settled(self, spark, data_root, scale):
+        self.assert_tight_and_settled(models.customer_segments(spark, str(data_root / scale)))
+
+    def test_segments_of_a_large_customer_base(self, spark):
+        profiles = spark.range(60_000).selectExpr(
+            "id AS customer_id",
+            "int(exp(6 * rand(1))) AS recency_days",
+            "bigint(exp(4 * rand(2))) AS orders",
+            "orders * exp(3 + rand(3)) AS gross_sales",
+        )
+        self.assert_tight_and_settled(assign_segments(profiles))
+
+    @staticmethod
+    def assert_tight_and_settled(segmented):
+        rows = numpy.array(values(segmented), float)
         logs, segments = numpy.log1p(rows[:, 1:4].clip(0)), rows[:, 4].astype(int)
         points = (logs - logs.mean(0)) / logs.std(0)
         assert set(segments) == set(range(5))

@@ -2,10 +2,12 @@
 
 Medians are used throughout. Peak days and large trade orders would drag a mean upwards, and the
 median is the forecast with the least absolute error. After the first aggregate the work is on one
-row per channel and day.
+row per channel and day. The level is that of the last `level_days`; the weekday factors are learnt
+from every complete week of the history.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import derive, summarise
 from tillhouse.operators.joins import lookup
@@ -15,21 +17,25 @@ from tillhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
 LEVEL_DAYS = 56
-PROFILE_DAYS = 728
 
 
-def backtest(silver: Silver, horizon: int = HORIZON_DAYS) -> DataFrame:
+def backtest(
+    silver: Silver, horizon: int = HORIZON_DAYS, level_days: int = LEVEL_DAYS
+) -> DataFrame:
     """Forecast the last `horizon` order days from the days before them, next to what was sold."""
     daily = _daily_sales(silver, held_out=horizon)
     actual = daily.selectExpr("channel_name", "order_day", "net")
-    return lookup(_project(daily, horizon), actual, ["channel_name", "order_day"]).selectExpr(
+    projected = _project(daily, horizon, level_days)
+    return lookup(projected, actual, ["channel_name", "order_day"]).selectExpr(
         "channel_name", "order_day", "coalesce(net, 0) AS actual_net", "forecast_net"
     )
 
 
-def forecast(silver: Silver, horizon: int = HORIZON_DAYS) -> DataFrame:
+def forecast(
+    silver: Silver, horizon: int = HORIZON_DAYS, level_days: int = LEVEL_DAYS
+) -> DataFrame:
     """Forecast each channel for the `horizon` days after the last order day."""
-    return _project(_daily_sales(silver, held_out=0), horizon)
+    return _project(_daily_sales(silver, held_out=0), horizon, level_days)
 
 
 def _daily_sales(silver: Silver, held_out: int) -> DataFrame:
@@ -40,12 +46,12 @@ def _daily_sales(silver: Silver, held_out: int) -> DataFrame:
     return materialize(daily.withColumn("origin", origin.scalar()))
 
 
-def _project(daily: DataFrame, horizon: int) -> DataFrame:
+def _project(daily: DataFrame, horizon: int, level_days: int) -> DataFrame:
     history = daily.where("order_day <= origin")
     days = (
         history.selectExpr("channel_name", "origin")
         .distinct()
-        .selectExpr("*", f"explode(sequence({1 - LEVEL_DAYS}, {horizon})) AS ahead")
+        .selectExpr("*", f"explode(sequence({1 - level_days}, {horizon})) AS ahead")
         .selectExpr(
             "channel_name",
             "ahead",
@@ -67,10 +73,11 @@ def _weekday_factors(history: DataFrame) -> DataFrame:
     """How each weekday typically compares with its week, over all channels together."""
     age = "datediff(origin, order_day)"
     weeks = summarise(
-        history.where(f"{age} < {PROFILE_DAYS}"),
+        history,
         [f"{age} DIV 7 AS week"],
         mean="double(sum(net)) / 7",
         days=f"array({', '.join(f'sum(IF(weekday(order_day) = {d}, net, 0))' for d in range(7))})",
     )
-    shares = weeks.where("mean > 0").selectExpr("posexplode(days) AS (weekday, net)", "mean")
+    complete = weeks.where(F.col("week") < history.selectExpr(f"(max({age}) + 1) DIV 7").scalar())
+    shares = complete.where("mean > 0").selectExpr("posexplode(days) AS (weekday, net)", "mean")
     return summarise(shares, ["weekday"], factor="median(double(net) / mean)")

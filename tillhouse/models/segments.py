@@ -18,9 +18,6 @@ ATTEMPTS = 3
 MAX_ITERATIONS = 50
 # A fit stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.02
-# Beyond this many customers, those within a cell of this width are fitted as one weighted point.
-MAX_EXACT_POINTS = 50_000
-CELL_WIDTH = 0.05
 
 _FEATURES = ("recency_days", "orders", "gross_sales")
 
@@ -49,38 +46,22 @@ def purchase_profiles(silver: Silver) -> DataFrame:
 def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each profile's `segment`, by k-means on the standardised logarithms of its figures.
 
-    Logarithms keep shared accounts and trade buyers from dominating the distances. A large customer
-    base is summed up on a fine grid first, so the iterations don't pass over it again and again.
+    Logarithms keep shared accounts and trade buyers from dominating the distances.
     """
     logs = [f"ln(1 + double(greatest({feature}, 0)))" for feature in _FEATURES]
-    size, *moments = profiles.selectExpr(
-        "count(*)", *(f"array(avg({x}), stddev_pop({x}))" for x in logs)
-    ).first()
+    moments = profiles.selectExpr(*(f"array(avg({x}), stddev_pop({x}))" for x in logs)).first()
     axes = [f"({x} - {mean}D) / {sd}D" for x, (mean, sd) in zip(logs, moments) if sd]
     if not axes:
         return derive(profiles, segment="0")
 
-    cell = axes if size <= MAX_EXACT_POINTS else [f"floor({axis} / {CELL_WIDTH})" for axis in axes]
-    centroid = f"array({', '.join(f'avg({axis})' for axis in axes)})"
-    points = summarise(profiles, cell, features=centroid, weight="count(*)")
-    stored = _vectorised(materialize(points.select("features", "weight")))
-    attempts = (partial(_fit, stored, segments, seed) for seed in range(ATTEMPTS))
+    placed = materialize(derive(profiles, features=f"array({', '.join(axes)})"))
+    points = placed.withColumn("features", array_to_vector("features"))
+    attempts = (partial(_fit, points, segments, seed) for seed in range(ATTEMPTS))
     best = min(in_parallel(profiles.sparkSession, attempts), key=lambda m: m.summary.trainingCost)
-
-    placed = _vectorised(derive(profiles, features=f"array({', '.join(axes)})"))
-    return best.transform(placed).drop("features")
-
-
-def _vectorised(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector("features"))
+    return best.transform(points).drop("features")
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
     return KMeans(
-        k=segments,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-        seed=seed,
-        weightCol="weight",
-        predictionCol="segment",
+        k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, predictionCol="segment"
     ).fit(points)
