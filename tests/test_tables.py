@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import settings, values
+from tillhouse import Feed, Lake
 from tillhouse.errors import MissingTableError
-from tillhouse.session import configure, in_parallel
+from tillhouse.session import ADVISORY_SIZE, configure, in_parallel
 from tillhouse.sources import tables
-from tillhouse.sources.files import spread
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import RowCounts, Table
 
@@ -123,14 +123,16 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_spreading_changes_no_row_and_leaves_tiny_input_alone(spark, table, rows):
-    table.replace(spark.range(40_000).selectExpr("sha2(string(id), 256) AS text").coalesce(1))
-    stored = table.read()
-    assert values(spread(stored)) == values(stored)
-    assert len(set(values(spread(stored), "spark_partition_id()"))) > 2
-    table.replace(rows((1, "a")))
-    tiny = table.read()
-    assert spread(tiny) is tiny
+def test_opening_a_feed_or_a_lake_leaves_the_session_alone(spark, tmp_path):
+    fresh = spark.newSession()
+    before = dict(fresh.conf.getAll)
+    Feed(fresh, str(tmp_path))
+    Lake.under(fresh, str(tmp_path))
+    assert fresh.conf.getAll == before
+    assert configure(fresh).conf.get(ADVISORY_SIZE, None) is None
+    assert configure(fresh, partition_size="8m").conf.get(ADVISORY_SIZE) == "8m"
+    scratch_folder(fresh)
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_the_session_owners_settings_win(spark):

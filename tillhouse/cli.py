@@ -21,6 +21,7 @@ from tillhouse.plans.silver import build_silver
 from tillhouse.quality import integrity
 from tillhouse.queries.catalog import all_queries
 from tillhouse.reports import estimates, products, sales
+from tillhouse.session import configure
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import LAYER_NAMES, Lake
@@ -279,6 +280,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name. The process exits non-zero if the job fails."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.builder.appName(f"tillhouse {options.command}").getOrCreate()
+    configure(spark, options.partition_size)
     try:
         result = COMMANDS[options.command].call(Context(spark, options))
     except MartError as error:
@@ -302,6 +304,7 @@ def _deliver(result: Any, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run the sales mart's jobs.")
+    parser.add_argument("--partition-size", help="shuffle size per task, e.g. 8m; default: Spark's")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, command in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.summary, description=command.summary)

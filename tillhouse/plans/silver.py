@@ -8,7 +8,6 @@ from tillhouse.plans.audit import Run, Stage
 from tillhouse.silver.cleaning import STAMP_COLUMNS, clean
 from tillhouse.silver.sales import resolved_promotions
 from tillhouse.silver.view import PROMOTION_RESOLUTION, SALES_ENRICHED, Silver, clean_name
-from tillhouse.sources.files import spread
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import RowCounts
@@ -40,7 +39,7 @@ def build_silver(lake: Lake, run: Run, process: str = "build_silver") -> dict[st
 
 def write_cleaned(lake: Lake, run: Run, table: str, raw: DataFrame) -> RowCounts:
     """Replace the cleaned form of one source table."""
-    return write_silver(lake, run, clean_name(table), clean(table, spread(raw)))
+    return write_silver(lake, run, clean_name(table), clean(table, raw))
 
 
 def write_silver(lake: Lake, run: Run, name: str, rows: DataFrame) -> RowCounts:

@@ -2,31 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries.trial import SNAPSHOT_TIME
+from tillhouse.queries.trial import SNAPSHOT_TIME, open_feed
 from tillhouse.reports import changes
-from tillhouse.sources.feed import Feed
 
 
 def customer_change_detection(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers that are new or changed, with the columns that differ."""
-    return changes.changed_records(Feed(spark, source_dir), "customers")
+    return changes.changed_records(open_feed(spark, source_dir), "customers")
 
 
 def incremental_new_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The orders that an incremental load brings in, their net and whether they came late."""
-    return changes.new_orders(Feed(spark, source_dir), SNAPSHOT_TIME)
+    return changes.new_orders(open_feed(spark, source_dir), SNAPSHOT_TIME)
 
 
 def incremental_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loaded lines that an incremental load corrects, with the net before and after."""
-    return changes.corrections(Feed(spark, source_dir))
+    return changes.corrections(open_feed(spark, source_dir))
 
 
 def fact_merge_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact rows left stale because only a value changed that the merge doesn't watch."""
-    return changes.merge_drift(Feed(spark, source_dir))
+    return changes.merge_drift(open_feed(spark, source_dir))
 
 
 def promotion_change_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """How edited and backdated promotions restate the sales already loaded."""
-    return changes.promotion_restatement(Feed(spark, source_dir))
+    return changes.promotion_restatement(open_feed(spark, source_dir))

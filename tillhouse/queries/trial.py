@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.plans.audit import Run
 from tillhouse.plans.gold import load_gold, merge_gold
-from tillhouse.session import in_parallel
+from tillhouse.session import configure, in_parallel
 from tillhouse.silver.backlog import Backlog
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
@@ -20,7 +20,7 @@ class Trial:
     """A feed, an empty temporary lake, and a run for the initial load and one for a later load."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
-        self.feed = Feed(spark, source_dir)
+        self.feed = open_feed(spark, source_dir)
         self.lake = Lake.temporary(spark)
         self.first_run = Run(load_time=SNAPSHOT_TIME)
         self.later_run = Run(load_time=INCREMENT_TIME)
@@ -39,6 +39,11 @@ class Trial:
         return self
 
 
+def open_feed(spark: SparkSession, source_dir: str) -> Feed:
+    """The feed, on a session with the mart's adaptive settings."""
+    return Feed(configure(spark), source_dir)
+
+
 def snapshot(spark: SparkSession, source_dir: str) -> Silver:
     """The snapshot, cleaned and priced on the fly, for queries that write nothing."""
-    return Silver.from_raw(Feed(spark, source_dir).snapshot)
+    return Silver.from_raw(open_feed(spark, source_dir).snapshot)

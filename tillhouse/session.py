@@ -15,19 +15,23 @@ ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Otherwise a hot key stays whole whenever the next operator reuses the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Order lines shuffle at some 25 bytes each and only widen afterwards, so by Spark's default
-    # sizes a partition could hold minutes of work before it counted as skewed.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     # Otherwise a small cached micro-batch keeps every shuffle partition and writes as many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SKEWED_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Switch on adaptive planning, leaving alone any setting that the session's owner has made."""
-    for name, value in ADAPTIVE_SETTINGS.items():
+def configure(spark: SparkSession, partition_size: str | None = None) -> SparkSession:
+    """Switch on adaptive planning, leaving alone any setting that the session's owner has made.
+
+    Only entry points call this. `partition_size`, such as '8m', is the size that shuffles aim at and
+    above which they split hot keys. Spark's defaults suit terabytes; for a few million order lines,
+    at some 25 bytes each, they leave minutes of work in one task.
+    """
+    sizes = dict.fromkeys([ADVISORY_SIZE, SKEWED_SIZE], partition_size) if partition_size else {}
+    for name, value in (ADAPTIVE_SETTINGS | sizes).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.merge import MERGE_ACTION, latest, overlay, shared_columns, upsert
-from tillhouse.session import configure
 from tillhouse.sources.schemas import SOURCE_SCHEMAS, TABLES_WITH_COPIES, change_schema, primary_key
 
 
@@ -17,7 +16,7 @@ class Feed:
     """
 
     def __init__(self, spark: SparkSession, location: str, files_per_batch: int | None = None):
-        self.spark = configure(spark)
+        self.spark = spark
         self.location = str(location).rstrip("/")
         self.files_per_batch = files_per_batch
 

@@ -1,21 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterable
-from urllib.parse import unquote
-
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-
-# Spark doesn't cut files into splits smaller than this.
-MIN_SPLIT_BYTES = 4 << 20
-MIN_TASK_BYTES = 256 << 10
+from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._files, self._path = _locate(spark, location)
+        self._jvm = spark._jvm
+        self._path = self._java("org.apache.hadoop.fs.Path")(location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         """Create the folder if it is absent."""
@@ -33,36 +27,18 @@ class Folder:
         return self._files.getContentSummary(self._path).getLength()
 
     def children(self) -> list[str]:
-        """Names of everything directly inside; none if the folder is absent."""
-        return sorted(found.getPath().getName() for found in self._glob("*"))
-
-    def finished_writes(self) -> list[str]:
-        """Names of the subfolders in which a Spark write has left its success marker."""
-        return [marker.getPath().getParent().getName() for marker in self._glob("*/_SUCCESS")]
-
-    def _glob(self, pattern: str) -> Iterable[JavaObject]:
-        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to idle cores, ahead of costly work on each row.
-
-    A few megabytes of Parquet can hold a million rows and yet be read by a single task. Input that
-    is large enough for Spark to split by itself is returned as it is.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    # `DataFrame.inputFiles` would copy every path of a large table over to Python.
-    locations = rows._jdf.inputFiles()
-    if len(locations) >= cores:
-        return rows
-    located = (_locate(spark, unquote(location)) for location in locations)
-    size = sum(files.getFileStatus(path).getLen() for files, path in located)
-    tasks = min(cores, size // MIN_TASK_BYTES)
-    splits = max(len(locations), size / MIN_SPLIT_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * splits else rows
-
-
-def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+        """Names of everything directly inside, from one listing; none if the folder is absent."""
+        if not self._files.exists(self._path):
+            return []
+        listed = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        # The paths cross to Python as one text rather than in a call each.
+        joiner = self._java("org.apache.commons.lang3.StringUtils")
+        return sorted(path.rpartition("/")[2] for path in joiner.joinWith("\n", paths).splitlines())
+
+    def holds(self, relative_path: str) -> bool:
+        """Whether a file or folder exists inside."""
+        return self._files.exists(self._path.suffix(f"/{relative_path}"))
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import configure
 from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
@@ -41,7 +40,7 @@ class Lake:
     """Raw copies (bronze), cleaned tables (silver), the star schema (gold) and logs (audit)."""
 
     def __init__(self, spark: SparkSession, *, bronze: str, silver: str, gold: str, audit: str):
-        self.spark = configure(spark)
+        self.spark = spark
         self.bronze = Layer(spark, "bronze", bronze)
         self.silver = Layer(spark, "silver", silver)
         self.gold = Layer(spark, "gold", gold)

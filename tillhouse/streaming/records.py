@@ -11,7 +11,6 @@ from tillhouse.operators.history import versions
 from tillhouse.operators.joins import with_keys_in
 from tillhouse.silver.cleaning import clean_images
 from tillhouse.sources.feed import Feed
-from tillhouse.sources.files import spread
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming import batches
 
@@ -28,7 +27,7 @@ def upsert_orders(feed: Feed, lake: Lake, interval: str | None = None) -> Stream
         newer = batches.newer_than_stored(batch, orders.read(), "order_id")
         orders.patch(clean_images("orders", newer), "order_id", number)
 
-    batches.seed(orders, clean_images("orders", spread(feed.snapshot("orders"))))
+    batches.seed(orders, clean_images("orders", feed.snapshot("orders")))
     return batches.start(feed.change_stream("orders"), orders, on_batch, interval)
 
 
@@ -50,7 +49,7 @@ def track_customers(
         dated = derive(rebuilt, effective_from=f"coalesce(effective_from, {start_of_history})")
         history.patch(dated, "customer_id", number)
 
-    batches.seed(images, clean_images("customers", spread(feed.snapshot("customers"))))
+    batches.seed(images, clean_images("customers", feed.snapshot("customers")))
     first_versions = derive(
         images.read().drop("extracted_at"),
         version_number="1",
