@@ -45,7 +45,7 @@ from tillhouse.quality import integrity
 from tillhouse.queries import loads
 from tillhouse.queries.trial import INCREMENT_TIME, SNAPSHOT_TIME
 from tillhouse.silver.view import Silver
-from tillhouse.sources.tables import RowCounts
+from tillhouse.sources.tables import RowCounts, Table
 
 FIRST = Run("it's the first", SNAPSHOT_TIME)
 LATER = Run("later", INCREMENT_TIME)
@@ -281,7 +281,8 @@ class TestQuality:
         loaded.gold[CUSTOMER.table].replace(customers.union(customers.where("customer_key = 1")))
         fact = loaded.gold.read(FACT_TABLE).where("order_date_key > 0")
         broken_keys = "CASE sales_key WHEN 1 THEN NULL WHEN 2 THEN 999 ELSE store_key END"
-        loaded.gold[FACT_TABLE].replace(derive(fact, store_key=broken_keys))
+        unguarded = Table(loaded.spark, loaded.gold[FACT_TABLE].location)
+        unguarded.replace(derive(fact, store_key=broken_keys))
 
         gate = quality.check_quality(loaded, FIRST, enforce=False)
         assert ("DQ_CURRENT_CUSTOMER_DUPLICATES", 1) in values(gate, "rule_name", "failed_records")

@@ -6,9 +6,11 @@ from pyspark.errors import PySparkException
 
 from tests.support import settings, values
 from tillhouse import Feed, Lake
-from tillhouse.errors import MissingTableError
+from tillhouse.errors import MissingTableError, RequiredColumnError
+from tillhouse.operators.merge import mark
 from tillhouse.session import ADVISORY_SIZE, configure, in_parallel
 from tillhouse.sources import tables
+from tillhouse.sources.files import Folder
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.tables import RowCounts, Table
 
@@ -66,6 +68,37 @@ def test_the_newest_patch_of_a_key_replaces_all_its_rows(table, rows):
     assert values(table.spark.read.parquet(table.compact()), "id", "value") == expected
 
 
+def test_a_patch_may_delete_and_later_readers_see_what_changed(table, rows):
+    table.replace(rows((1, "a"), (2, "a"), (2, "a"), (3, "a")))
+    table.patch(rows((1, "b")), "id")
+    seen = table.version()
+    assert table.read_since(seen).isEmpty() and table.keys_since(seen, "id").isEmpty()
+    changes = mark(rows((2, "")), "deleted").union(mark(rows((3, "c")), "updated"))
+    assert table.patch(changes, "id") == RowCounts(updated=1, deleted=1)
+    assert reopened(table) == [(1, "b"), (3, "c")]
+    assert values(table.read_since(seen), "id", "value") == [(3, "c")]
+    assert values(table.keys_since(seen, "id"), "id") == [2, 3]
+    table.compact()
+    assert table.keys_since(seen, "id") is None and table.read_since(seen).count() == 2
+
+
+def test_a_null_in_a_required_column_refuses_every_kind_of_write(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "strict"), required=["id"])
+    table.replace(rows((1, "a")).selectExpr("string(NULL) AS value", "id"))
+    for write in (table.replace, table.append, lambda offered: table.patch(offered, "id")):
+        with pytest.raises(RequiredColumnError, match="strict refused: the required column id "):
+            write(rows((2, "b"), ("NULL", "c")))
+        assert reopened(table) == [(1, None)]
+
+
+def test_superseded_folders_are_not_opened(table, rows, monkeypatch):
+    for value in "abc":
+        table.replace(rows((1, value)))
+    opened, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda *path: opened.append(path) or holds(*path))
+    assert reopened(table) == [(1, "c")] and len(opened) == 1
+
+
 def test_a_patch_may_bring_a_new_column(table, rows):
     table.replace(rows((1, "a"), (2, "a")))
     table.patch(rows((2, "b")).selectExpr("*", "7 AS added"), "id")

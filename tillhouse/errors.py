@@ -17,6 +17,14 @@ class MissingTableError(MartError):
     """A job needs a table that no earlier job has written."""
 
 
+class RequiredColumnError(MartError):
+    """A write was refused for a null in a required `column`; the table is as it was."""
+
+    def __init__(self, location: str, column: str):
+        super().__init__(f"Write to {location} refused: the required column {column} has a null")
+        self.column = column
+
+
 class UnknownAttributeError(MartError):
     """Measures were asked for by something that isn't a column of a dimension."""
 

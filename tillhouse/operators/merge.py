@@ -10,7 +10,7 @@ MERGE_ACTION = "merge_action"
 
 
 def mark(rows: DataFrame, action: str) -> DataFrame:
-    """Label rows 'inserted', 'updated' or 'kept', which lets a table count them as it writes."""
+    """Label rows 'inserted', 'updated', 'deleted' or 'kept', for a table to count as it writes."""
     return rows.selectExpr("*", f"'{action}' AS {MERGE_ACTION}")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Folder
+from tillhouse.sources.schemas import REQUIRED_COLUMNS
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table
 
@@ -20,7 +21,8 @@ class Layer:
 
     def __getitem__(self, table: str) -> Table:
         if table not in self._tables:
-            self._tables[table] = Table(self.spark, f"{self.location}/{table}")
+            required = REQUIRED_COLUMNS.get(self.name, {}).get(table, ())
+            self._tables[table] = Table(self.spark, f"{self.location}/{table}", required)
         return self._tables[table]
 
     def read(self, table: str) -> DataFrame:

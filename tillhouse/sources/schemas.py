@@ -82,6 +82,37 @@ SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 # Snapshots in which a row may come more than once.
 TABLES_WITH_COPIES = frozenset({"order_items"})
 
+# The columns in which a stored table accepts no null, by layer and table.
+REQUIRED_COLUMNS = {
+    "gold": {
+        "fact_sales": (
+            "sales_key",
+            "order_id",
+            "order_item_id",
+            "order_date_key",
+            "customer_key",
+            "product_key",
+            "store_key",
+            "promotion_key",
+            "channel_key",
+            "payment_method_key",
+            "order_status_key",
+        ),
+        "dim_customer": ("customer_key", "customer_id", "effective_from", "is_current"),
+        "dim_product": ("product_key", "product_id", "effective_from", "is_current"),
+        "dim_store": ("store_key", "store_id", "effective_from", "is_current"),
+        "dim_promotion": ("promotion_key", "promotion_id"),
+        "dim_date": ("date_key", "full_date"),
+        "dim_channel": ("channel_key", "channel_name"),
+        "dim_payment_method": ("payment_method_key", "payment_method_name"),
+        "dim_order_status": ("order_status_key", "order_status_name"),
+    },
+    "audit": {
+        "etl_run_log": ("run_id", "process_name"),
+        "data_quality_results": ("run_id", "rule_name", "table_name", "check_status"),
+    },
+}
+
 
 def primary_key(table: str) -> str:
     """The id column of a source table."""

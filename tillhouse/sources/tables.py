@@ -5,17 +5,21 @@ marker there. A failed job therefore leaves the table as it was, and a job may r
 it is replacing. Nothing is deleted here; `Table.obsolete_folders` names what may be expired.
 """
 
+import re
+from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.errors import MissingTableError
-from tillhouse.operators.frames import summarise, union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.errors import MissingTableError, RequiredColumnError
+from tillhouse.operators.frames import derive, summarise, union_all
+from tillhouse.operators.joins import lookup, without_keys_in
 from tillhouse.operators.merge import MERGE_ACTION
 from tillhouse.sources.files import Folder
 
@@ -31,6 +35,8 @@ _COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "
 _FULL = "full"
 _APPEND = "append"
 _PATCH = "by_"
+_PATCH_COLUMNS = ("patch_sequence", "is_deletion")
+_NULL_IN = "null in required column"
 
 
 class RowCounts(NamedTuple):
@@ -58,12 +64,15 @@ class Table:
     """The newest full copy of a table, plus either the appends or the patches written since.
 
     A table has one writer at a time, except that appends may overlap. Streams pass the number of
-    their micro-batch as `batch`; a batch that the table has already taken is skipped.
+    their micro-batch as `batch`; a batch that the table has already taken is skipped. Any
+    write with a null in a `required` column fails whole, with a `RequiredColumnError`.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, required: Sequence[str] = ()):
         self.spark = spark
         self.location = location
+        self.required = required
+        self._finished: set[str] = set()
         self._folder = Folder(spark, location)
         self._schemas: dict[_Part, StructType] = {}
         self._size = cache(lambda part: Folder(spark, self._path(part)).size())
@@ -72,6 +81,10 @@ class Table:
         """Whether any write has finished."""
         return bool(self._parts())
 
+    def version(self) -> int:
+        """A number that every finished write raises; 0 before the first."""
+        return max((int(part.sequence) for part in self._parts()), default=0)
+
     def read(self) -> DataFrame:
         """The table as it is now; later writes don't change the returned DataFrame."""
         first, *later = self._live_parts()
@@ -82,12 +95,27 @@ class Table:
     def read_unreconciled(self) -> DataFrame:
         """All stored rows, patched-over ones too, with a `patch_sequence` that orders them.
 
-        This spares the join of `read` for callers who aggregate by the key anyway.
+        This spares the join of `read` for callers who aggregate by the key anyway. It is for tables
+        whose patches delete nothing.
         """
         first, *patches = self._live_parts()
         base = self._scan([first]).selectExpr("*", "0 AS patch_sequence")
         return union_all([base, self._scan(patches)]) if patches else base
 
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that were written after `version`; all of them after a full copy."""
+        patches = self._patches_since(version)
+        if patches is None:
+            return self.read()
+        return self._newest_rows(patches) if patches else self.read().limit(0)
+
+    def keys_since(self, version: int, key: str) -> DataFrame | None:
+        """The keys patched or deleted after `version`; None if a full copy has blurred that."""
+        patches = self._patches_since(version)
+        if patches is None:
+            return None
+        return (self._scan(patches) if patches else self.read().limit(0)).select(key).distinct()
+
     def replace(self, rows: DataFrame, batch: int | None = None) -> RowCounts:
         """Make `rows` the whole content."""
         return self._write(rows, _FULL, batch)
@@ -96,21 +124,26 @@ class Table:
         """Add `rows` to what is there."""
         return self._write(rows, _APPEND, batch)
 
-    def patch(self, rows: DataFrame, key: str, batch: int | None = None) -> RowCounts:
+    def patch(
+        self, rows: DataFrame, key: str, batch: int | None = None, order_by: str | None = None
+    ) -> RowCounts:
         """Let `rows` replace all that the table holds for their keys, without rewriting the rest.
 
-        Readers pay for this with a join, until enough patches have piled up to be folded in.
+        A row marked 'deleted' only removes its key. Readers pay for patches with a join, until
+        enough have piled up to be folded in. With `order_by`, the files stay sorted throughout.
         """
-        counts = self._write(rows, _PATCH + key, batch)
+        ordered = rows.sortWithinPartitions(order_by) if order_by else rows
+        counts = self._write(ordered, _PATCH + key, batch)
         if self._is_worth_compacting():
-            self.compact()
+            self.compact(order_by)
         return counts
 
-    def compact(self) -> str:
+    def compact(self, order_by: str | None = None) -> str:
         """Bring the table into a single folder that any Parquet reader can use, and return it."""
         parts = self._live_parts()
         if len(parts) > 1:
-            self._write_part(self.read(), _next_part(parts, _FULL, parts[-1].batch))
+            rows = self.read().orderBy(order_by) if order_by else self.read()
+            self._write_part(rows, _next_part(parts, _FULL, parts[-1].batch))
         return self._path(self._live_parts()[0])
 
     def obsolete_folders(self) -> list[str]:
@@ -122,13 +155,25 @@ class Table:
         return [f"{self.location}/{name}" for name in writes if name < oldest_live]
 
     def _parts(self) -> list[_Part]:
-        return sorted(_Part(*name.split("-")) for name in self._folder.finished_writes())
+        """The finished writes from the last full copy on. Older folders are never opened."""
+        parts: list[_Part] = []
+        for name in reversed(self._folder.children()):
+            if name in self._finished or self._folder.holds(f"{name}/_SUCCESS"):
+                self._finished.add(name)
+                parts.insert(0, _Part(*name.split("-")))
+                if parts[0].kind == _FULL:
+                    break
+        return parts
 
     def _live_parts(self) -> list[_Part]:
         parts = self._parts()
         if not parts:
             raise MissingTableError(f"No table has been written at {self.location}")
-        return _since_last_full_copy(parts)
+        return parts
+
+    def _patches_since(self, version: int) -> list[_Part] | None:
+        later = [part for part in self._live_parts() if int(part.sequence) > version]
+        return later if all(part.kind.startswith(_PATCH) for part in later) else None
 
     def _path(self, part: _Part) -> str:
         return f"{self.location}/{part.name}"
@@ -148,15 +193,20 @@ class Table:
 
     def _patched(self, base: DataFrame, patches: list[_Part]) -> DataFrame:
         key = patches[-1].kind.removeprefix(_PATCH)
-        rows = self._scan(patches)
-        newest = summarise(rows, [key], patch_sequence="max(patch_sequence)")
+        untouched = without_keys_in(base, self._scan(patches), key).to(base.schema)
+        return union_all([untouched, self._newest_rows(patches)])
+
+    def _newest_rows(self, patches: list[_Part]) -> DataFrame:
+        key, rows = patches[-1].kind.removeprefix(_PATCH), self._scan(patches)
         if len(patches) > 1:
+            newest = summarise(rows, [key], patch_sequence="max(patch_sequence)")
             rows = lookup(rows, newest, [key, "patch_sequence"], "left_semi")
-        untouched = lookup(base, newest.select(key), key, "left_anti").to(base.schema)
-        return union_all([untouched, rows.drop("patch_sequence")])
+        if "is_deletion" in rows.columns:
+            rows = rows.where("is_deletion IS NOT TRUE")
+        return rows.drop(*_PATCH_COLUMNS)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> RowCounts:
-        parts = _since_last_full_copy(self._parts())
+        parts = self._parts()
         if batch is not None and parts and parts[-1].batch == str(batch):
             return RowCounts()
         if not parts and kind.startswith(_PATCH):
@@ -167,21 +217,22 @@ class Table:
 
     def _write_part(self, rows: DataFrame, part: _Part) -> RowCounts:
         action = MERGE_ACTION if MERGE_ACTION in rows.columns else "'inserted'"
-        counts = [F.expr(f"count_if({action} = '{n}') AS {n}") for n in ("inserted", "updated")]
-        observed = Observation()
-        stored = rows.observe(observed, *counts).drop(MERGE_ACTION)
+        counts = [F.expr(f"count_if({action} = '{n}') AS {n}") for n in RowCounts._fields]
+        added = {n: f"coalesce({n}, raise_error('{_NULL_IN} {n}'))" for n in self.required}
         if part.kind.startswith(_PATCH):
-            stored = stored.selectExpr("*", f"{int(part.sequence)} AS patch_sequence")
-        stored.write.options(**_COMPRESSION).parquet(self._path(part))
+            added |= zip(_PATCH_COLUMNS, [str(int(part.sequence)), f"{action} = 'deleted'"])
+        observed = Observation()
+        stored = derive(rows.observe(observed, *counts), **added).drop(MERGE_ACTION)
+        try:
+            stored.write.options(**_COMPRESSION).parquet(self._path(part))
+        except (PySparkException, Py4JJavaError) as error:
+            if refused := re.search(rf"USER_RAISED_EXCEPTION\] {_NULL_IN} (\w+)", str(error)):
+                raise RequiredColumnError(self.location, refused[1]) from None
+            raise
         self._schemas[part] = stored.schema
         return RowCounts(**observed.get)
 
 
-def _since_last_full_copy(parts: list[_Part]) -> list[_Part]:
-    start = max((i for i, part in enumerate(parts) if part.kind == _FULL), default=0)
-    return parts[start:]
-
-
 def _next_part(parts: list[_Part], kind: str, batch: str) -> _Part:
     sequence = int(parts[-1].sequence) + 1 if parts else 1
     return _Part(f"{sequence:08d}", kind, uuid4().hex[:8], batch)
