@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.operators.frames import union_all
 from tillhouse.queries.trial import Trial, snapshot
-from tillhouse.reports import estimates, products, sales
+from tillhouse.reports import baskets, cohorts, estimates, products, sales
 from tillhouse.silver.cleaning import clean_images
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
@@ -85,6 +85,16 @@ def sales_measures_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:
     return evaluate_measures(gold.read, ["dim_date.year_number", "dim_product.brand"])
 
 
+def product_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pairs of products that share three or more orders, with support, confidence and lift."""
+    return baskets.product_affinity(snapshot(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's first-time buyers through the later months: how many return, and their sales."""
+    return cohorts.cohort_retention(snapshot(spark, source_dir))
+
+
 def approx_distinct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct orders and customers by month and channel, with subtotals."""
     return estimates.distinct_orders(snapshot(spark, source_dir))
