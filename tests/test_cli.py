@@ -1,3 +1,6 @@
+import re
+from decimal import Decimal
+
 import pytest
 
 from tests.support import WEEK_1, item, order, values, write_feed
@@ -11,7 +14,7 @@ def source(tmp_path):
     return write_feed(
         tmp_path / "source",
         src_customers=[{"customer_id": 1}],
-        src_products=[{"product_id": 1, "brand": "acme"}],
+        src_products=[{"product_id": 1, "brand": "acme", "price": Decimal(20), "is_active": True}],
         src_orders=[order(1)],
         src_order_items=[item(1)],
         chg_order_items=[item(2, extracted_at=WEEK_1)],
@@ -26,14 +29,18 @@ def test_every_job_runs_in_the_order_listed(spark, source, tmp_path, capsys):
         "--snapshot-time": "2026-01-01",
         "--run-id": "nightly",
         "--by": "dim_product.brand",
+        "--factor": "1.10",
     }
     for name, command in COMMANDS.items():
         chosen = ["top_categories"] if name in ("report", "query") else []
         main([name, *chosen, *(f"{o}={given[o]}" for o in command.options if o in given)])
 
-    assert "|Acme |200.00 " in capsys.readouterr().out
-    log = Lake.under(spark, given["--lake"], audit=given["--audit"]).audit.read(RUN_LOG)
-    assert set(values(log, "run_id", "status")) == {("nightly", "SUCCESS")}
+    shown = capsys.readouterr().out
+    assert "|Acme |200.00 " in shown
+    assert re.findall(r"\|nightly\|load +\|(\d) ", shown) == list("12345678")
+    lake = Lake.under(spark, given["--lake"], audit=given["--audit"])
+    assert set(values(lake.audit.read(RUN_LOG), "run_id", "status")) == {("nightly", "SUCCESS")}
+    assert values(lake.bronze.read("products"), "price") == [22]
 
 
 def test_a_query_writes_its_result(spark, source, tmp_path):

@@ -23,6 +23,7 @@ from tests.support import (
 )
 from tillhouse import Feed, Lake, Run
 from tillhouse.errors import MissingSourceError, QualityGateError, UnknownAttributeError
+from tillhouse.functions.dates import timestamp
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.gold.model import (
     CUSTOMER,
@@ -32,14 +33,16 @@ from tillhouse.gold.model import (
     GOLD_TABLES,
     VERSIONED_DIMENSIONS,
 )
-from tillhouse.operators.frames import derive
+from tillhouse.operators.frames import derive, union_all
+from tillhouse.operators.history import close_versions
 from tillhouse.plans import edits, gold, maintenance, quality
 from tillhouse.plans.audit import RUN_LOG, Stage, run_log
 from tillhouse.plans.bronze import load_bronze, sync_bronze
 from tillhouse.plans.incremental import load_increment, load_metrics, replay_extracts
 from tillhouse.plans.publish import publish_model
 from tillhouse.plans.setup import set_up
-from tillhouse.plans.silver import SILVER_TABLES, build_silver
+from tillhouse.plans.silver import SILVER_TABLES, build_silver, update_silver
+from tillhouse.plans.stale_months import StaleMonths
 from tillhouse.plans.workflow import initial_load, run_mart
 from tillhouse.quality import integrity
 from tillhouse.queries import loads
@@ -129,11 +132,10 @@ class TestBronzeAndSilver:
     def test_syncing_twice_changes_no_row(self, feed, lake):
         tables = ["orders", "order_items"]
         load_bronze(feed, lake, FIRST, tables=tables)
-        first = sync_bronze(feed, lake, LATER, tables)
-        once = contents(lake.bronze, tables)
-        second = sync_bronze(feed, lake, LATER, tables)
-        assert contents(lake.bronze, tables) == once
-        assert second == {table: RowCounts(updated=sum(first[table])) for table in tables}
+        sync_bronze(feed, lake, LATER, tables)
+        once, versions = contents(lake.bronze, tables), lake.bronze.versions(tables)
+        assert sync_bronze(feed, lake, LATEST, tables) == dict.fromkeys(tables, RowCounts())
+        assert (contents(lake.bronze, tables), lake.bronze.versions(tables)) == (once, versions)
 
     def test_silver_rows_are_stamped_and_counted(self, feed, lake):
         load_bronze(feed, lake, FIRST)
@@ -197,7 +199,7 @@ class TestIncremental:
         assert values(lake.gold.read(FACT_TABLE)) == first_fact
 
         load_increment(feed, lake, LATER, resume=True)
-        metrics = load_metrics(lake.gold.read, INCREMENT_TIME).toArrow()
+        metrics = load_metrics(lake).toArrow()
         assert_matches_sql(metrics, loads.gold_incremental_load, feed.location)
         assert run_log(lake, LATER, "sync_bronze").count() == 6
 
@@ -297,6 +299,20 @@ class TestQuality:
         history = integrity.history_defects(loaded.gold.read)
         assert values(history, "`overlaps`", "repeats") == [(0, 0), (0, 0), (1, 1)]
 
+    def test_the_history_check_notices_a_gap_and_a_member_without_an_open_version(self, loaded):
+        customers = loaded.gold.read(CUSTOMER.table)
+        ended = customers.where("customer_key IN (1, 2)")
+        closed = close_versions(customers, ended, "customer_id", WEEK_1)
+        reopened = derive(
+            customers.where("customer_key = 1"),
+            customer_key="999L",
+            fingerprint="0L",
+            effective_from=timestamp(WEEK_2),
+        )
+        loaded.gold[CUSTOMER.table].patch(union_all([closed, reopened]), CUSTOMER.key)
+        history = integrity.history_defects(loaded.gold.read)
+        assert values(history, "members_not_open", "gaps") == [(0, 0), (0, 0), (1, 1)]
+
     def test_registering_keeps_edits_to_the_catalogue(self, lake):
         catalogue = quality.register_rules(lake, FIRST)
         edited = derive(catalogue.where("rule_id = 'DQ003'"), severity="'low'")
@@ -365,16 +381,30 @@ class TestMaintenance:
 
     def test_repairing_drift_leaves_no_stale_net(self, feed, loaded):
         current = Silver.from_raw(feed.current)
-        gold.merge_gold(current, loaded, LATER)
 
         def statuses():
             gaps = integrity.fact_against_lines(loaded.gold.read(FACT_TABLE), current.lines())
             return values(gaps, "status")
 
+        assert statuses() == ["in step", "no longer sold", "not loaded", "stale net"]
+        gold.merge_gold(current, loaded, LATER)
         assert statuses() == ["in step", "no longer sold", "stale net"]
         maintenance.repair_drift(current, loaded, LATEST)
         assert statuses() == ["in step", "no longer sold"]
 
+    def test_repairing_drift_notices_a_null_that_became_zero(self, spark, lake, tmp_path):
+        folder = write_feed(
+            tmp_path,
+            src_orders=[order(1)],
+            src_order_items=[item(1), item(2)],
+            chg_order_items=[item(1, discount=Decimal(0), extracted_at=WEEK_1)],
+        )
+        feed = Feed(spark, folder)
+        gold.load_gold(Silver.from_raw(feed.snapshot), lake, FIRST, clustered=False)
+        maintenance.repair_drift(Silver.from_raw(feed.current), lake, LATER)
+        fact = lake.gold.read(FACT_TABLE)
+        assert values(fact, "order_item_id", "source_discount_amount") == [(1, 0), (2, None)]
+
     def test_only_changed_months_get_a_new_refresh_time(self, spark, lake, tmp_path):
         folder = write_feed(
             tmp_path,
@@ -383,8 +413,16 @@ class TestMaintenance:
             chg_orders=[order(2, order_date=datetime(2025, 3, 1), extracted_at=WEEK_1)],
         )
         feed = Feed(spark, folder)
-        maintenance.refresh_monthly_sales(Silver.from_raw(feed.snapshot), lake, FIRST)
-        maintenance.refresh_monthly_sales(Silver.from_raw(feed.current), lake, LATER)
+        load_bronze(feed, lake, FIRST)
+        build_silver(lake, FIRST)
+        maintenance.refresh_monthly_sales(lake, FIRST)
+        sync_bronze(feed, lake, LATER, ["orders"])
+        update_silver(lake, LATER)
+        months = spark.range(1, 5).selectExpr("id", "make_date(2025, id, 9) AS order_date_only")
+        assert values(months.where(StaleMonths(lake).condition()), "id") == [2, 3]
+
+        maintenance.refresh_monthly_sales(lake, LATER)
+        assert StaleMonths(lake).condition() == "false"
         summary = lake.gold.read(maintenance.MONTHLY_SALES)
         assert values(summary, "month_number", "net_sales", "refreshed_at") == [
             (1, 100, SNAPSHOT_TIME),

@@ -9,7 +9,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import derive, summarise
 from tillhouse.operators.history import as_of, versions
 from tillhouse.operators.joins import lookup, without_keys_in
-from tillhouse.operators.layout import Axis, z_order
+from tillhouse.operators.layout import Axis, seek, z_order
 from tillhouse.operators.merge import (
     add_missing_columns,
     delete_where,
@@ -166,16 +166,24 @@ class TestComponents:
 
 
 class TestLayout:
-    AXES = [Axis(name, 0, 39) for name in "xyz"]
+    @staticmethod
+    def clustered(rows):
+        return z_order(rows, [Axis.of(rows, name) for name in "xyz"], "id")
 
     def test_every_axis_can_skip_most_files(self, spark):
         grid = spark.range(40**3).selectExpr("id", "id % 40 x", "id DIV 40 % 40 y", "id DIV 1600 z")
         with settings(spark, NO_COALESCING | {"spark.sql.shuffle.partitions": "64"}):
-            files = derive(z_order(grid, self.AXES, "id"), file="spark_partition_id()")
+            files = derive(self.clustered(grid), file="spark_partition_id()")
             spans = summarise(files, ["file"], **{a: f"max({a}) - min({a}) + 1" for a in "xyz"})
             assert max(spans.selectExpr("avg(x)", "avg(y)", "avg(z)").first()) < 40 / 2
 
     def test_a_crowded_cell_is_divided(self, spark):
         rows = spark.range(8000).selectExpr("id", "-1 x", "id % 2 + 100 y", "CAST(NULL AS INT) z")
         with settings(spark, NO_COALESCING):
-            assert largest_share(z_order(rows, self.AXES, "id")) < 0.25
+            assert largest_share(self.clustered(rows)) < 0.25
+
+    @pytest.mark.parametrize("size", [0, 1, 40, 3000])
+    def test_seeking_finds_what_a_semi_join_finds(self, spark, size):
+        wanted = [Random(n).randrange(-100, 20_000) for n in range(size)]
+        found = seek(spark.range(10_000), frame(spark, zip([None, *wanted]), id=BIGINT), "id")
+        assert values(found, "id") == sorted(set(wanted) & set(range(10_000)))

@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -150,6 +151,12 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, tmp_path):
     assert values(materialize(spark.range(3)), "id") == [0, 1, 2]
 
 
+def test_a_local_session_without_a_checkpoint_folder_is_not_given_one(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    bare = SimpleNamespace(conf={}, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert Path(urlparse(scratch_folder(bare)).path).is_dir()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -164,8 +171,6 @@ def test_opening_a_feed_or_a_lake_leaves_the_session_alone(spark, tmp_path):
     assert fresh.conf.getAll == before
     assert configure(fresh).conf.get(ADVISORY_SIZE, None) is None
     assert configure(fresh, partition_size="8m").conf.get(ADVISORY_SIZE) == "8m"
-    scratch_folder(fresh)
-    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_the_session_owners_settings_win(spark):

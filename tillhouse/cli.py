@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from decimal import Decimal
 from functools import cached_property
 from typing import Any, NamedTuple
 
@@ -13,14 +14,14 @@ from tillhouse.errors import MartError
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.gold.model import FACT_TABLE, GOLD_TABLES
 from tillhouse.models import forecast, loss_risk, segments, uplift
-from tillhouse.plans import bronze, gold, incremental, maintenance, quality, workflow
+from tillhouse.plans import bronze, edits, gold, incremental, maintenance, quality, workflow
 from tillhouse.plans.audit import Run
 from tillhouse.plans.publish import publish_model
 from tillhouse.plans.setup import set_up
 from tillhouse.plans.silver import build_silver
 from tillhouse.quality import integrity
 from tillhouse.queries.catalog import all_queries
-from tillhouse.reports import estimates, products, sales
+from tillhouse.reports import baskets, cohorts, estimates, products, sales
 from tillhouse.session import configure
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
@@ -44,6 +45,8 @@ REPORTS = {
         products.sales_measures_cube,
         products.top_products,
         products.top_categories,
+        baskets.product_affinity,
+        cohorts.cohort_retention,
         estimates.distinct_orders,
         estimates.order_value_quantiles,
         estimates.frequent_products,
@@ -68,11 +71,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
         "help": "shop time at which the snapshot was taken",
     },
     "--source-batch": {"default": bronze.INITIAL_BATCH, "help": "name stamped on the rows"},
-    "--resume": {"action": "store_true", "help": "skip bronze and silver if this run did them"},
+    "--resume": {"action": "store_true", "help": "finish this run without taking newer changes"},
     "--report-only": {"action": "store_true", "help": "don't fail on failed quality rules"},
     "--database": {"help": "also create views in this database of Spark's catalog"},
     "--by": {"nargs": "*", "default": (), "help": "attributes such as dim_product.brand"},
     "--table": {"choices": SOURCE_TABLES, "default": "order_items"},
+    "--factor": {"type": Decimal, "required": True, "help": "e.g. 1.10 for ten percent more"},
     "--interval": {"help": "keep polling at this pace, e.g. '1 minute'; default: stop when done"},
     "--files-per-batch": {"type": int, "help": "most files that one micro-batch takes"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -139,7 +143,7 @@ COMMANDS = {
     "load-gold": Command(
         "replace the star schema from silver",
         _LAKE,
-        lambda c: gold.load_gold(c.silver, c.lake, c.run),
+        lambda c: gold.load_stored_silver(c.lake, c.run),
     ),
     "initial-load": Command(
         "set up, then load bronze, silver and gold",
@@ -164,6 +168,11 @@ COMMANDS = {
         (*_LAKE, "--report-only"),
         lambda c: quality.check_quality(c.lake, c.run, enforce=not c.options.report_only),
     ),
+    "quality-summary": Command(
+        "show the stored gate results of the given run, or of all",
+        _LAKE,
+        lambda c: quality.quality_summary(c.lake, c.options.run_id),
+    ),
     "check-catalogue": Command(
         "run the catalogue rules on gold", _LAKE, lambda c: quality.check_catalogue(c.lake, c.run)
     ),
@@ -227,7 +236,29 @@ COMMANDS = {
     "refresh-monthly-sales": Command(
         "update the stored monthly summary",
         _LAKE,
-        lambda c: maintenance.refresh_monthly_sales(c.silver, c.lake, c.run),
+        lambda c: maintenance.refresh_monthly_sales(c.lake, c.run),
+    ),
+    "reprice-products": Command(
+        "multiply the list price of active products in bronze",
+        (*_LAKE, "--factor", "--output"),
+        lambda c: edits.reprice_active_products(c.lake, c.run, c.options.factor),
+    ),
+    "purge-cancelled": Command(
+        "delete cancelled orders and their lines from bronze",
+        _LAKE,
+        lambda c: edits.purge_cancelled_orders(c.lake, c.run),
+    ),
+    "recompute-totals": Command(
+        "set each bronze order's total to the sum of its lines",
+        (*_LAKE, "--output"),
+        lambda c: edits.recompute_order_totals(c.lake.bronze.read("order_items"), c.lake, c.run),
+    ),
+    "backfill-edit-times": Command(
+        "give bronze rows without an edit time that of the snapshot",
+        (*_LAKE, "--table", "--snapshot-time"),
+        lambda c: edits.backfill_edit_times(
+            c.lake, c.run, c.options.table, c.options.snapshot_time
+        ),
     ),
     "stream-changes": Command(
         "land a table's changes in bronze exactly once",

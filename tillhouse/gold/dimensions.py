@@ -1,15 +1,15 @@
 """How each kind of dimension is loaded and kept up to date.
 
 All kinds share three steps. `load` builds the table from a cleaned source table. Later, `pending`
-finds what the stored table lacks, and `merge` folds that in. Keys are never reused or renumbered,
-and merging the same source twice finds nothing pending.
+finds what the stored table lacks, and `merge` gives the rows to write for it. Keys are never reused
+or renumbered, and merging the same source twice finds nothing pending.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -34,6 +34,8 @@ class Dimension(ABC):
     name: str
     source: str
     schema: StructType
+    # Whether a merge can change stored rows, as opposed to only adding some.
+    updates_rows: ClassVar[bool] = False
 
     @property
     def table(self) -> str:
@@ -58,7 +60,7 @@ class Dimension(ABC):
 
     @abstractmethod
     def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
-        """The whole table after taking in the pending members, with each row's merge action."""
+        """The rows that the pending members add or change, each with its merge action."""
 
 
 def calendar_days(orders: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ class CalendarDimension(Dimension):
         return lookup(calendar_days(cleaned), stored, self.key, "left_anti")
 
     def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
-        return union_all([mark(stored, "kept"), mark(pending.rows.to(self.schema), "inserted")])
+        return mark(pending.rows.to(self.schema), "inserted")
 
 
 @dataclass(frozen=True, eq=False)
@@ -134,7 +136,7 @@ class KeyedDimension(Dimension):
         return lookup(self.members(cleaned), live, self._compared_on(), "left_anti")
 
     def merge(self, stored: DataFrame, pending: Counted, load_time: datetime) -> DataFrame:
-        return union_all([mark(stored, "kept"), self._inserted(stored, pending, load_time)])
+        return self._inserted(stored, pending, load_time)
 
     def _compared_on(self) -> list[str]:
         return [self.natural_key]
@@ -179,6 +181,8 @@ class LabelDimension(KeyedDimension):
 class VersionedDimension(KeyedDimension):
     """Keeps history: a change closes the member's version and opens one under a new key."""
 
+    updates_rows = True
+
     @property
     def is_live(self) -> str:
         return f"is_current AND {super().is_live}"
@@ -203,6 +207,7 @@ class OverwrittenDimension(KeyedDimension):
     """
 
     null_equivalents: Mapping[str, str]
+    updates_rows = True
 
     def pending(self, stored: DataFrame, cleaned: DataFrame) -> DataFrame:
         terms = ", ".join(f"coalesce({name}, {v})" for name, v in self.null_equivalents.items())
@@ -216,7 +221,6 @@ class OverwrittenDimension(KeyedDimension):
         known = pending.rows.where(f"{self.key} IS NOT NULL")
         return union_all(
             [
-                mark(lookup(stored, known, self.key, "left_anti"), "kept"),
                 mark(derive(known, updated_at=timestamp(load_time)).to(self.schema), "updated"),
                 self._inserted(stored, pending, load_time, needs_key=f"{self.key} IS NULL"),
             ]

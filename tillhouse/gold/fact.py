@@ -1,20 +1,24 @@
 """From sales lines to rows of the sales fact, for the first load and for merges."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp
 from tillhouse.functions.hashing import fingerprint
-from tillhouse.gold.dimensions import UNKNOWN_KEY
+from tillhouse.gold.dimensions import UNKNOWN_KEY, KeyedDimension
 from tillhouse.gold.model import (
     CALENDAR,
     CUSTOMER,
-    FACT_KEYS,
     FACT_SCHEMA,
-    KEYED_DIMENSIONS,
+    LABEL_DIMENSIONS,
     PRODUCT,
     PROMOTION,
+    STORE,
     VERSIONED_DIMENSIONS,
     Gold,
 )
@@ -22,10 +26,29 @@ from tillhouse.operators.frames import derive, summarise, union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.layout import Axis, z_order
 from tillhouse.operators.merge import MERGE_ACTION, mark
-from tillhouse.operators.numbering import cut_points, highest_key, number_rows
-from tillhouse.silver.sales import LINE_HASH, WATCHED_FIELDS
+from tillhouse.operators.numbering import (
+    cut_points,
+    expand_keys,
+    highest_key,
+    number_rows,
+    range_sizes,
+    running_totals,
+)
+from tillhouse.session import in_parallel
+from tillhouse.silver.promotions import promotion_calendar
+from tillhouse.silver.sales import (
+    LINE_HASH,
+    NO_PROMOTION_ID,
+    WATCHED_FIELDS,
+    order_lines,
+    price_lines,
+)
+from tillhouse.silver.view import Silver
 from tillhouse.sources.schemas import AMOUNT, STRING, schema
-from tillhouse.sources.scratch import Counted
+from tillhouse.sources.scratch import Counted, materialize, materialize_counted
+
+_ORDER_DIMENSIONS = (CUSTOMER, STORE, *LABEL_DIMENSIONS)
+_LAYOUT_KEYS = (CALENDAR.fact_key, CUSTOMER.key, PRODUCT.key)
 
 _LINE_COLUMNS = (
     *WATCHED_FIELDS,
@@ -50,53 +73,98 @@ _MERGED_AMOUNTS = {
 }
 
 
-def number_lines(lines: DataFrame, cuts: list[int] | None = None) -> DataFrame:
-    """What the fact needs of each line, with `sales_key` counting from 1 by order item."""
-    return number_rows(lines.selectExpr(*_LINE_COLUMNS), "order_item_id", "sales_key", cuts=cuts)
+class Pending(NamedTuple):
+    """The distinct `lines` that a merge has to write, and the last sales key in use before it."""
 
+    lines: Counted
+    highest_key: int
 
-def first_load(numbered: DataFrame, gold: Gold, load_time: datetime, clustered: bool) -> DataFrame:
-    """The fact rows of numbered lines. The wide hash is computed last, after every shuffle."""
-    keyed = _with_dimension_keys(numbered, gold)
-    ordered = cluster(keyed, gold) if clustered else keyed
-    return _with_lineage(ordered, load_time, created_at=timestamp(load_time)).to(FACT_SCHEMA)
 
+Numbering = Callable[[DataFrame], DataFrame]
 
-def pending_lines(unreconciled: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines that the stored fact lacks or holds with other watched fields (`is_loaded`)."""
-    newest = "max_by(fingerprint, patch_sequence)"
-    loaded = summarise(unreconciled, ["order_item_id"], loaded=newest)
-    return (
-        lookup(lines.selectExpr(*_LINE_COLUMNS), loaded, "order_item_id")
-        .where(f"NOT loaded <=> {fingerprint(WATCHED_FIELDS)}")
-        .selectExpr("* EXCEPT (loaded)", "loaded IS NOT NULL AS is_loaded")
-    )
+
+def line_numbering(silver: Silver) -> Numbering:
+    """What gives silver's lines a `sales_key` from 1 by order item; worked out on the ids alone."""
+    cuts = cut_points(silver.clean("order_items"), "order_item_id")
+    sizes = range_sizes(silver.unpriced_lines(), "order_item_id", cuts)
+    return partial(number_rows, order_by="order_item_id", key="sales_key", cuts=cuts, sizes=sizes)
 
 
-def merged_rows(
-    unreconciled: DataFrame, pending: Counted, gold: Gold, load_time: datetime
+def first_load(
+    silver: Silver, number: Numbering, gold: Gold, load_time: datetime, clustered: bool
 ) -> DataFrame:
+    """The fact rows of all lines. The wide hash is computed last, after every shuffle.
+
+    Orders and promotions get their keys before they meet the lines, so that however large the
+    dimensions are, lines are never shuffled by customer, store or promotion.
+    """
+    items = silver.clean("order_items")
+    orders = _with_order_keys(silver.clean("orders"), gold)
+    promotions = derive(silver.clean("promotions"), **{PROMOTION.line_column: "promotion_id"})
+    offers = _with_keys(promotions, gold, [PROMOTION])
+    calendar = promotion_calendar(offers, silver.clean("orders"), carry=[PROMOTION.key])
+    lines = _with_keys(price_lines(order_lines(items, orders), calendar), gold, [PRODUCT])
+    rows = number(
+        lines.selectExpr(
+            *_LINE_COLUMNS,
+            *(dimension.key for dimension in (*_ORDER_DIMENSIONS, PRODUCT)),
+            f"coalesce(promotion.{PROMOTION.key}, {UNKNOWN_KEY}) AS {PROMOTION.key}",
+        )
+    )
+    if clustered:
+        rows = cluster(rows, like=[orders, orders, _with_keys(items, gold, [PRODUCT])])
+    return _with_lineage(rows, load_time, created_at=timestamp(load_time)).to(FACT_SCHEMA)
+
+
+def pending_lines(unreconciled: DataFrame, lines: DataFrame) -> Pending:
+    """Of `lines`, those that the stored fact lacks or holds with other watched fields.
+
+    Copies of a line, given as repeated rows or as a `copies` column, travel as one row; their sales
+    keys are consecutive. The fact is read once: the rows of all other lines fall into one group,
+    which is there for the highest key.
+    """
+    copies = "copies" if "copies" in lines.columns else "1 AS copies"
+    needed = lines.selectExpr(*_LINE_COLUMNS, copies)
+    offered = materialize(summarise(needed, needed.columns[:-1], copies="sum(copies)"))
+    ids = offered.selectExpr("order_item_id", "order_item_id AS offered_id")
+    loaded = materialize(
+        summarise(
+            lookup(unreconciled, ids, "order_item_id"),
+            ["offered_id AS order_item_id"],
+            loaded="max_by(fingerprint, patch_sequence)",
+            first_key="min(sales_key)",
+            last_key="max(sales_key)",
+            created_at="min(created_at)",
+        )
+    )
+    differs = f"NOT loaded <=> {fingerprint(WATCHED_FIELDS)}"
+    pending = offered.join(loaded, "order_item_id", "left").where(differs).drop("loaded")
+    return Pending(materialize_counted(pending), highest_key(loaded, "last_key"))
+
+
+def merged_rows(pending: Pending, gold: Gold, load_time: datetime) -> DataFrame:
     """The fact rows that a merge updates or inserts, pointing to current dimension members.
 
     Each copy of a changed line keeps its own `sales_key`; new lines continue the numbering.
     """
-    changed = pending.rows.where("is_loaded").distinct()
-    identities = unreconciled.selectExpr("order_item_id", "sales_key", "created_at")
-    updated = lookup(identities, changed, "order_item_id", "inner").distinct()
-    inserted = number_rows(
-        pending.rows.where("NOT is_loaded"),
-        "order_item_id",
-        "sales_key",
-        after=highest_key(unreconciled, "sales_key"),
-        cuts=cut_points(pending.rows, "order_item_id", pending.size),
+    new = pending.lines.rows.where("first_key IS NULL")
+    numbered = derive(
+        running_totals(new, ["order_item_id"], so_far=F.col("copies")),
+        first_key=f"{pending.highest_key} + so_far - copies + 1",
+        last_key=f"{pending.highest_key} + so_far",
+        created_at=timestamp(load_time),
+    )
+    changed = pending.lines.rows.where("first_key IS NOT NULL")
+    lines = union_all([mark(changed, "updated"), mark(numbered, "inserted")])
+
+    is_promoted = F.col(PROMOTION.line_column) != NO_PROMOTION_ID
+    promoted = _with_keys(lines.where(is_promoted), gold, [PROMOTION])
+    others = derive(lines.where(~is_promoted), **{PROMOTION.key: str(UNKNOWN_KEY)})
+    keyed = _with_keys(_with_order_keys(union_all([promoted, others]), gold), gold, [PRODUCT])
+    rows = _with_lineage(
+        expand_keys(keyed, "first_key", "last_key", "sales_key"), load_time, **_MERGED_AMOUNTS
     )
-    rows = union_all([mark(updated, "updated"), mark(inserted, "inserted")])
-    return _with_lineage(
-        _with_dimension_keys(rows, gold),
-        load_time,
-        created_at=f"coalesce(created_at, {timestamp(load_time)})",
-        **_MERGED_AMOUNTS,
-    ).to(schema(FACT_SCHEMA, **{MERGE_ACTION: STRING}))
+    return rows.to(schema(FACT_SCHEMA, **{MERGE_ACTION: STRING}))
 
 
 def repaired_rows(fact: DataFrame, gold: Gold) -> DataFrame:
@@ -127,50 +195,45 @@ def repaired_rows(fact: DataFrame, gold: Gold) -> DataFrame:
 def drifted_rows(fact: DataFrame, lines: DataFrame, load_time: datetime) -> DataFrame:
     """The fact rows that a merge leaves stale, with their amounts brought up to date.
 
-    A merge doesn't watch a promotion's percentage or the till's amounts. Dimension keys stay as
-    they are; the added `old_net_amount` is the net that the row had.
+    A merge doesn't watch a promotion's percentage or the till's amounts. A stored amount is up to
+    date if it is the line's own, null included, or the one that a merge would fill in. Dimension
+    keys stay as they are; the added `old_net_amount` is the net that the row had.
     """
     amounts = {"discount_pct": "discount_pct"} | _MERGED_AMOUNTS
-    fields = (f"CAST({sql} AS DECIMAL(18, 2)) AS {name}" for name, sql in amounts.items())
-    filled = f"struct({', '.join(fields)})"
     due = lines.selectExpr(*_LINE_COLUMNS).selectExpr(
-        "order_item_id", f"{fingerprint(WATCHED_FIELDS)} AS fingerprint", f"{filled} AS due"
+        "order_item_id",
+        f"{fingerprint(WATCHED_FIELDS)} AS fingerprint",
+        f"struct({', '.join(amounts)}) AS raw",
+        f"struct({', '.join(f'{sql} AS {name}' for name, sql in amounts.items())}) AS due",
     )
+    is_current = " AND ".join(f"({x} <=> raw.{x} OR {x} <=> due.{x})" for x in amounts)
     matched = lookup(fact, due.distinct(), ["order_item_id", "fingerprint"], "inner")
     return derive(
-        matched.where(f"due != {filled}"),
+        matched.where(f"NOT ({is_current})"),
         **{name: f"due.{name}" for name in amounts},
         old_net_amount="net_amount",
         updated_at=timestamp(load_time),
     ).to(schema(FACT_SCHEMA, old_net_amount=AMOUNT))
 
 
-def cluster(rows: DataFrame, gold: Gold) -> DataFrame:
+def cluster(rows: DataFrame, like: list[DataFrame] | None = None) -> DataFrame:
     """Order fact rows for reads by date, by customer or by product.
 
-    The span of each key is taken from its dimension, which saves a pass over the fact.
+    For costly `rows`, `like` gives a cheaper frame with a similar distribution for each of the three.
     """
-    positions = {CALENDAR: _day_position, CUSTOMER: str, PRODUCT: str}
-    spans = union_all(
-        gold(dimension.table).selectExpr(
-            f"'{position(dimension.fact_key)}' AS expression",
-            f"coalesce(min({position(dimension.key)}), 0) AS low",
-            f"coalesce(max({position(dimension.key)}), 0) AS high",
-        )
-        for dimension, position in positions.items()
-    )
-    return z_order(rows, [Axis(*span) for span in spans.collect()], "sales_key")
+    sources = like or [rows] * len(_LAYOUT_KEYS)
+    axes = (partial(Axis.of, source, key) for source, key in zip(sources, _LAYOUT_KEYS))
+    return z_order(rows, in_parallel(rows.sparkSession, axes), "sales_key")
 
 
-def _day_position(key: str) -> str:
-    """A yyyyMMdd key without its jumps between months and years."""
-    return f"{key} DIV 10000 * 372 + {key} DIV 100 % 100 * 31 + {key} % 100"
+def _with_order_keys(rows: DataFrame, gold: Gold) -> DataFrame:
+    return _with_keys(rows, gold, _ORDER_DIMENSIONS).fillna(UNKNOWN_KEY, [CALENDAR.fact_key])
 
 
-def _with_dimension_keys(lines: DataFrame, gold: Gold) -> DataFrame:
-    for dimension in KEYED_DIMENSIONS:
-        lines = lookup(lines, dimension.key_map(gold(dimension.table)), dimension.line_column)
-    return lines.fillna(UNKNOWN_KEY, FACT_KEYS.names)
+def _with_keys(rows: DataFrame, gold: Gold, dimensions: Sequence[KeyedDimension]) -> DataFrame:
+    for dimension in dimensions:
+        rows = lookup(rows, dimension.key_map(gold(dimension.table)), dimension.line_column)
+    return rows.fillna(UNKNOWN_KEY, [dimension.key for dimension in dimensions])
 
 
 def _with_lineage(rows: DataFrame, load_time: datetime, **more: str) -> DataFrame:

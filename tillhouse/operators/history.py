@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import timestamp
 from tillhouse.operators.frames import derive
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import update_where
+from tillhouse.operators.merge import mark
 
 
 def close_versions(
     history: DataFrame, superseded: DataFrame, key: str, at: datetime, is_open: str = "is_current"
 ) -> DataFrame:
-    """End the open version of every key in `superseded`, which holds each key once."""
-    flagged = lookup(history, superseded.selectExpr(key, "true AS is_superseded"), key)
-    return update_where(
-        flagged,
-        f"is_superseded AND {is_open}",
-        effective_to=timestamp(at),
-        is_current="false",
-        updated_at=timestamp(at),
-    ).drop("is_superseded")
+    """The open version of every key in `superseded`, ended and marked as updated."""
+    ending = lookup(history.where(is_open), superseded, key, "left_semi")
+    ended = derive(ending, effective_to=timestamp(at), is_current="false", updated_at=timestamp(at))
+    return mark(ended, "updated")
 
 
 def versions(images: DataFrame, key: str, seen_at: str, watched: str) -> DataFrame:

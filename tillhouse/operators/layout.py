@@ -1,21 +1,31 @@
-"""Row orders that let Parquet's min/max statistics skip most of a table."""
+"""Row orders that let Parquet's min/max statistics skip most of a table, and reads that use them."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.frames import derive
+from tillhouse.operators.frames import derive, summarise
+from tillhouse.operators.joins import with_keys_in
+from tillhouse.operators.numbering import locate, quantiles
 
-BITS_PER_AXIS = 10
+BITS_PER_AXIS = 8
+# A selective read finds this many stretches of keys and merges them into fewer filter terms.
+KEY_STRETCHES = 512
+FILTER_TERMS = 32
 
 
 class Axis(NamedTuple):
-    """A numeric expression to cluster on, with the span that most of its values lie in."""
+    """A numeric column to cluster on, with the values that divide it into cells."""
 
-    expression: str
-    low: int
-    high: int
+    column: str
+    cuts: list
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Axis":
+        """Cells with equal shares of the rows, so that stray values can't squeeze the others."""
+        return cls(column, quantiles(rows, column, 1 << BITS_PER_AXIS))
 
 
 def z_order(rows: DataFrame, axes: Sequence[Axis], tie_breaker: str) -> DataFrame:
@@ -24,16 +34,31 @@ def z_order(rows: DataFrame, axes: Sequence[Axis], tie_breaker: str) -> DataFram
     A plain sort on several columns helps only reads that filter on the first. `tie_breaker` is a
     unique column; it lets the sort divide a crowded cell between tasks.
     """
-    cells = {f"cell_{number}": _cell(axis) for number, axis in enumerate(axes)}
+    cells = [f"cell_{number}" for number in range(len(axes))]
+    for cell, axis in zip(cells, axes):
+        rows = locate(rows, *axis).withColumnRenamed("key_range", cell).drop("is_cut")
     interleaved = " | ".join(
         f"shiftleft({cell} & {1 << bit}, {bit * (len(cells) - 1) + place})"
         for place, cell in enumerate(reversed(cells))
         for bit in range(BITS_PER_AXIS)
     )
-    curve = derive(derive(rows, **cells), z_value=interleaved).drop(*cells)
+    curve = derive(rows, z_value=interleaved).drop(*cells)
     return curve.orderBy("z_value", tie_breaker).drop("z_value")
 
 
-def _cell(axis: Axis) -> str:
-    clamped = f"least(greatest(bigint({axis.expression}), {axis.low}), {axis.high})"
-    return f"({clamped} - {axis.low}) * {1 << BITS_PER_AXIS} DIV {axis.high - axis.low + 1}"
+def seek(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose integer key occurs in `wanted`, which is evaluated several times.
+
+    A join alone would read all of `stored`. This also filters on a few ranges that cover the wanted
+    keys and leave out the widest gaps between them, so files sorted by the key are mostly skipped.
+    """
+    keys = wanted.select(key).dropna()
+    located = locate(keys, key, quantiles(keys, key, KEY_STRETCHES))
+    spans = sorted(summarise(located, ["key_range"], low=f"min({key})", high=f"max({key})").collect())
+    if not spans:
+        return stored.limit(0)
+    gaps = sorted(pairwise(spans), key=lambda pair: pair[0].high - pair[1].low)[: FILTER_TERMS - 1]
+    lows = sorted([spans[0].low, *(after.low for _, after in gaps)])
+    highs = sorted([spans[-1].high, *(before.high for before, _ in gaps)])
+    in_range = " OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in zip(lows, highs))
+    return with_keys_in(stored.where(in_range), keys, key)

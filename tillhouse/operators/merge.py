@@ -39,7 +39,8 @@ def upserted_rows(
     """
     others = target.drop(*set(changes.columns) - {key})
     if not may_repeat:
-        return changes.join(mark(others, "updated"), key, "left").fillna("inserted", [MERGE_ACTION])
+        matched = mark(others.join(changes, key, "left_semi"), "updated")
+        return changes.join(matched, key, "left").fillna("inserted", [MERGE_ACTION])
     updated = lookup(others, changes, key, "inner")
     inserted = without_keys_in(changes, updated, key)
     return union_all([mark(updated, "updated"), mark(inserted, "inserted")])
@@ -51,6 +52,12 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return union_all([kept, upserted_rows(target, changes, key)])
 
 
+def unmatched_rows(new: DataFrame, old: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct values of `columns` that occur more often in one table than in the other."""
+    signed = new.selectExpr(*columns, "1 AS sign").union(old.selectExpr(*columns, "-1"))
+    return summarise(signed, columns, balance="sum(sign)").where("balance != 0").drop("balance")
+
+
 def shared_columns(source: DataFrame, target: DataFrame) -> DataFrame:
     """`source` without the columns that `target` has no place for."""
     return source.drop(*(set(source.columns) - set(target.columns)))

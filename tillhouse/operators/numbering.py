@@ -11,7 +11,7 @@ import math
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import summarise
@@ -42,24 +42,38 @@ def cut_points(rows: DataFrame, column: str, size: int | None = None) -> list:
     return sorted({sample[len(sample) * number // ranges] for number in range(1, ranges)})
 
 
+def range_sizes(rows: DataFrame, column: str, cuts: list) -> list[Row]:
+    """How many rows each range holds below its cut value, and how many at it.
+
+    A range ends with its cut value. A value that fills much of the table is certain to be sampled
+    as a cut, so counting cut values separately reveals any group of copies too large for a task.
+    """
+    if not cuts:
+        return []
+    return summarise(locate(rows, column, cuts), ["key_range", "is_cut"], size="count(*)").collect()
+
+
 def number_rows(
-    rows: DataFrame, order_by: str, key: str, after: int = 0, cuts: list | None = None
+    rows: DataFrame,
+    order_by: str,
+    key: str,
+    after: int = 0,
+    cuts: list | None = None,
+    sizes: list[Row] | None = None,
 ) -> DataFrame:
     """Add `key`, counting from `after + 1` in the order of a non-null integer or text column.
 
     Rows that tie must be copies of each other. `rows` is evaluated more than once; if it is costly,
-    pass `cuts` taken from a stored table with about the same ids. Cuts decide only how the work is
-    spread, never the result.
+    pass `cuts` taken from a stored table with about the same ids, and the `range_sizes` of a cheaper
+    plan with exactly the same ids. Cuts decide only how the work is spread, never the result.
     """
     cuts = cut_points(rows, order_by) if cuts is None else cuts
     if not cuts:
         single_range = rows.selectExpr("*", "0 AS key_range").coalesce(1)
         return _number_ranges(single_range, order_by, key, [after])
 
-    # A range ends with its cut value. A value that fills much of the table is certain to be sampled
-    # as a cut, so counting cut values separately reveals any group of copies too large for a task.
     located = locate(rows, order_by, cuts)
-    counted = summarise(located, ["key_range", "is_cut"], size="count(*)").collect()
+    counted = range_sizes(rows, order_by, cuts) if sizes is None else sizes
     inside = Counter({row.key_range: row.size for row in counted if not row.is_cut})
     at_cut = Counter({row.key_range: row.size for row in counted if row.is_cut})
     ranges = range(len(cuts) + 1)
@@ -77,6 +91,41 @@ def number_rows(
     return numbered.unionByName(_number_copies(copies, key, spans))
 
 
+def running_totals(rows: DataFrame, order: list[str], **amounts: Column) -> DataFrame:
+    """Add, for each amount, its sum over all rows up to and including this one.
+
+    `order` must identify a row, and its first column must be a non-null integer with few ties.
+    `rows` is read several times, so it should be stored.
+    """
+    cuts = cut_points(rows, order[0])
+    located = locate(rows, order[0], cuts)
+    sums = located.groupBy("key_range").agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
+    per_range = {row.key_range: row for row in sums.collect()}
+    so_far = Window.partitionBy("key_range").orderBy(*order)
+    totals = {}
+    for name, amount in amounts.items():
+        steps = (per_range[n][name] if n in per_range else 0 for n in range(len(cuts)))
+        before = F.get(constant_array(list(accumulate(steps, initial=0)), "bigint"), "key_range")
+        totals[name] = before + F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
+    ranged = located.repartitionById(len(cuts) + 1, "key_range")
+    return ranged.withColumns(totals).drop("key_range", "is_cut")
+
+
+def expand_keys(rows: DataFrame, first: str, last: str, key: str) -> DataFrame:
+    """A copy of each row for every `key` from `first` to `last`; long spans are shared by tasks."""
+    chunks = rows.selectExpr("*", f"explode(sequence({first}, {last}, {MIN_RANGE_ROWS})) AS chunk")
+    keys = f"sequence(chunk, least(chunk + {MIN_RANGE_ROWS - 1}, {last}))"
+    # Adaptive execution would put the few chunks of a long span back into one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return chunks.repartition(tasks, "chunk").selectExpr(*rows.columns, f"explode({keys}) AS {key}")
+
+
+def quantiles(rows: DataFrame, column: str, parts: int) -> list:
+    """The `parts - 1` values, repeats included, that divide a numeric column about evenly."""
+    shares = ", ".join(f"{number / parts}D" for number in range(1, parts))
+    return rows.selectExpr(f"percentile_approx({column}, array({shares}))").first()[0] or []
+
+
 def _task_count(spark: SparkSession, size: int) -> int:
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(size / MAX_RANGE_ROWS))
     return min(wanted, math.ceil(size / MIN_RANGE_ROWS), MAX_RANGES)

@@ -1,19 +1,26 @@
-"""Bronze: the source rows exactly as delivered, with a record of which run brought them."""
+"""Bronze: the source rows exactly as delivered, with a record of which run brought them.
 
-from collections.abc import Sequence
+Beside each table, a ledger `<table>_merged` lists the ids and extract times that were merged. It
+is kept apart from the rows so that it outlives their deletion.
+"""
+
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import timestamp
-from tillhouse.operators.frames import derive
+from tillhouse.operators.frames import derive, union_all
 from tillhouse.operators.merge import latest, shared_columns, upserted_rows
 from tillhouse.plans.audit import Run, Stage
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_TABLES, TABLES_WITH_COPIES, primary_key
-from tillhouse.sources.tables import RowCounts
+from tillhouse.sources.scratch import Counted, materialize_counted
+from tillhouse.sources.tables import RowCounts, Table
 
 INITIAL_BATCH = "initial_load"
 INCREMENTAL_BATCH = "incremental"
@@ -30,6 +37,8 @@ def load_bronze(
     """Replace the bronze tables with the snapshot, keeping every row and column."""
 
     def load(table: str) -> RowCounts:
+        if (ledger := _ledger(lake, table)).exists():
+            ledger.replace(ledger.read().limit(0))
         return lake.bronze[table].replace(with_lineage(feed.raw_snapshot(table), run, source_batch))
 
     with Stage(lake, run, LOAD_PROCESS, "bronze") as stage:
@@ -40,24 +49,61 @@ def load_bronze(
 def sync_bronze(
     feed: Feed, lake: Lake, run: Run, tables: Sequence[str] = SOURCE_TABLES
 ) -> dict[str, RowCounts]:
-    """Merge each id's latest change into bronze. Only the merged rows are written.
+    """Merge the `unmerged_changes` into bronze, writing only those rows, or nothing at all.
 
     Technical columns that a bronze table lacks come with these rows and read as null on the rest.
     """
 
     def sync(table: str) -> RowCounts:
         key, stored = primary_key(table), lake.bronze.read(table)
-        changes = shared_columns(latest(feed.raw_changes(table), key, "extracted_at"), stored)
-        merged = upserted_rows(stored, changes, key, may_repeat=table in TABLES_WITH_COPIES)
-        rows = derive(merged, source_updated_at=timestamp(run.load_time))
-        return lake.bronze[table].patch(with_lineage(rows, run, INCREMENTAL_BATCH), key)
+        with unmerged_changes(feed, lake, table) as news:
+            if not news.size:
+                return RowCounts()
+            changes = shared_columns(news.rows, stored)
+            merged = upserted_rows(stored, changes, key, may_repeat=table in TABLES_WITH_COPIES)
+            rows = derive(merged, source_updated_at=timestamp(run.load_time))
+            return lake.bronze[table].patch(with_lineage(rows, run, INCREMENTAL_BATCH), key)
 
     with Stage(lake, run, "sync_bronze", "bronze") as stage:
         stage.steps({table: partial(sync, table) for table in tables})
     return stage.counts
 
 
+@contextmanager
+def unmerged_changes(feed: Feed, lake: Lake, table: str) -> Iterator[Counted]:
+    """Each id's latest change, unless one at least as recent has been merged before.
+
+    So a change that is sent again, or that arrives after a newer one, undoes no merge, edit or
+    deletion. The changes enter the ledger when the `with` block ends without an error.
+    """
+    key, ledger, delivered = primary_key(table), _ledger(lake, table), feed.raw_changes(table)
+    changes = latest(delivered, key, "extracted_at")
+    if ledger.exists():
+        oldest = delivered.selectExpr("min(extracted_at)").scalar()
+        merged = ledger.read().toDF("merged_id", "merged_at").where(F.col("merged_at") >= oldest)
+        is_outdated = F.expr(f"merged_id = {key} AND merged_at >= extracted_at")
+        changes = changes.join(merged, is_outdated, "left_anti")
+    news = materialize_counted(changes)
+    yield news
+    if news.size:
+        ledger.append(news.rows.select(key, "extracted_at"))
+
+
+def newest_merged_extract(lake: Lake, after: datetime | None = None) -> datetime | None:
+    """The time of the newest extract that bronze has rows of, but at least `after`."""
+    ledgers = [ledger for table in SOURCE_TABLES if (ledger := _ledger(lake, table)).exists()]
+    if not ledgers:
+        return after
+    times = union_all(ledger.read().select("extracted_at") for ledger in ledgers)
+    later = times.where(f"extracted_at > {timestamp(after)}") if after else times
+    return later.selectExpr("max(extracted_at)").first()[0] or after
+
+
 def with_lineage(rows: DataFrame, run: Run, source_batch: str) -> DataFrame:
     """Stamp rows with the ingestion time, the batch they came in and the run id."""
     stamped = run.stamp(rows, "bronze_ingestion_timestamp", "bronze_run_id")
     return stamped.withColumn("bronze_source_batch", F.lit(source_batch))
+
+
+def _ledger(lake: Lake, table: str) -> Table:
+    return lake.bronze[f"{table}_merged"]

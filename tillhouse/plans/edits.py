@@ -1,6 +1,7 @@
 """Bulk edits of stored raw tables: the UPDATE, DELETE and ALTER statements of the mart.
 
-They work on bronze; the next silver build carries their effect onwards.
+They work on bronze, and the next load carries their effect onwards. Only a change that is newer
+than all those merged before can overwrite an edit or bring a deleted row back.
 """
 
 from datetime import datetime
@@ -23,9 +24,11 @@ from tillhouse.operators.merge import (
     upsert,
 )
 from tillhouse.plans.audit import Run, Stage
+from tillhouse.plans.bronze import unmerged_changes
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import TIMESTAMP, primary_key, schema
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import RowCounts
 
 _EDIT_TIME = schema(source_updated_at=TIMESTAMP)
@@ -37,20 +40,30 @@ def adopt_edit_times(feed: Feed, lake: Lake, run: Run, table: str, default: date
     Only columns that both sides have are merged. Running this again changes nothing.
     """
     stored = add_missing_columns(lake.bronze.read(table), _EDIT_TIME)
-    merged = upsert(stored, shared_columns(feed.latest_changes(table), stored), primary_key(table))
-    rows = derive(merged, source_updated_at=f"coalesce(source_updated_at, {timestamp(default)})")
-    _rewrite(lake, run, "adopt_edit_times", table, rows, like=stored)
+    with unmerged_changes(feed, lake, table) as news:
+        merged = upsert(stored, shared_columns(news.rows, stored), primary_key(table))
+        filled = f"coalesce(source_updated_at, {timestamp(default)})"
+        rows = derive(merged, source_updated_at=filled)
+        _rewrite(lake, run, "adopt_edit_times", table, rows, like=stored)
+
+
+def backfill_edit_times(lake: Lake, run: Run, table: str, default: datetime) -> None:
+    """Add `source_updated_at` to a table if it is absent, and fill its gaps with `default`."""
+    stored = add_missing_columns(lake.bronze.read(table), _EDIT_TIME)
+    rows = update_where(stored, "source_updated_at IS NULL", source_updated_at=timestamp(default))
+    _rewrite(lake, run, "backfill_edit_times", table, rows, like=stored)
 
 
 def reprice_active_products(lake: Lake, run: Run, factor: Decimal) -> DataFrame:
     """Multiply the list price of active products, to the cent; return prices before and after."""
     stored = add_missing_columns(lake.bronze.read("products"), _EDIT_TIME)
-    rows = update_where(
+    repriced = update_where(
         derive(stored, old_price="price"),
         "is_active",
         price=f"CAST(price * {Decimal(factor):f}BD AS DECIMAL(12, 2))",
         source_updated_at=timestamp(run.load_time),
     )
+    rows = materialize(repriced)
     _rewrite(lake, run, "reprice_active_products", "products", rows, like=stored)
     return rows.selectExpr(
         "product_id",
@@ -65,11 +78,12 @@ def recompute_order_totals(items: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """Set each order's total to the sum of its raw lines; return the totals before and after."""
     stored = lake.bronze.read("orders")
     sums = summarise(items, ["order_id"], summed="sum(line_amount)", lines="count(*)")
-    rows = update_where(
+    recomputed = update_where(
         derive(stored.join(sums, "order_id", "left"), old_total="total_amount"),
         "NOT total_amount <=> summed",
         total_amount="CAST(summed AS DECIMAL(14, 2))",
     )
+    rows = materialize(recomputed)
     _rewrite(lake, run, "recompute_order_totals", "orders", rows, like=stored)
     return rows.selectExpr(
         "order_id",

@@ -1,7 +1,7 @@
 """Gold: load the star schema from silver, and merge later states of silver into it.
 
-A merge compares silver with what gold holds and writes only the difference. It keeps no state of
-its own, so one that stopped midway is finished by running it again.
+A merge compares silver with what gold holds and writes only the difference. One that stopped
+midway is therefore finished by running it again.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 
 from tillhouse.gold import fact
 from tillhouse.gold.dimensions import Dimension
-from tillhouse.gold.model import DIMENSIONS, FACT_TABLE
-from tillhouse.operators.joins import with_keys_in
-from tillhouse.operators.numbering import cut_points
+from tillhouse.gold.model import DIMENSIONS, FACT_TABLE, VERSIONED_DIMENSIONS
 from tillhouse.plans.audit import Run, Stage, Step
-from tillhouse.plans.progress import Progress
+from tillhouse.plans.bronze import newest_merged_extract
+from tillhouse.plans.progress import Load, Progress
+from tillhouse.plans.silver import SILVER_TABLES
 from tillhouse.session import in_parallel, local_rows
 from tillhouse.silver.view import Silver
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.schemas import SOURCE_SCHEMAS
-from tillhouse.sources.scratch import Counted, materialize_counted
+from tillhouse.sources.scratch import materialize_counted
 from tillhouse.sources.tables import RowCounts
 
 
@@ -30,23 +30,30 @@ def create_gold(lake: Lake, run: Run) -> dict[str, RowCounts]:
     return load_gold(nothing, lake, run, clustered=False)
 
 
-def load_gold(silver: Silver, lake: Lake, run: Run, clustered: bool = True) -> dict[str, RowCounts]:
+def load_stored_silver(lake: Lake, run: Run, clustered: bool = True) -> dict[str, RowCounts]:
+    """`load_gold` from the lake's silver, noting its versions so that merges can start there."""
+    load = Load(newest_merged_extract(lake), lake.silver.versions(SILVER_TABLES))
+    return load_gold(Silver.stored(lake.silver), lake, run, clustered, load)
+
+
+def load_gold(
+    silver: Silver, lake: Lake, run: Run, clustered: bool = True, load: Load = Load()
+) -> dict[str, RowCounts]:
     """Replace all nine gold tables and return the rows written to each.
 
     With `clustered` the fact is laid out for reads by date, customer and product, at the price of
     one more shuffle.
     """
-
-    def number_lines() -> DataFrame:
-        cuts = cut_points(silver.clean("order_items"), "order_item_id")
-        return fact.number_lines(silver.lines(), cuts)
-
-    Progress(lake).reset()
+    progress = Progress(lake)
+    progress.reset()
     with Stage(lake, run, "load_gold", "gold") as stage:
         loads = _steps(_load_dimension, silver, lake, run, DIMENSIONS)
-        numbered, _ = in_parallel(lake.spark, [number_lines, partial(stage.steps, loads)])
-        rows = partial(fact.first_load, numbered, lake.gold.read, run.load_time, clustered)
+        tasks = [partial(fact.line_numbering, silver), partial(stage.steps, loads)]
+        numbering, _ = in_parallel(lake.spark, tasks)
+        rows = partial(fact.first_load, silver, numbering, lake.gold.read, run.load_time, clustered)
         stage.step(FACT_TABLE, lambda: lake.gold[FACT_TABLE].replace(rows()))
+        members = {d.key: stage.counts[d.table].inserted - 1 for d in VERSIONED_DIMENSIONS}
+        progress.finish(run, load, **members, sales_key=stage.counts[FACT_TABLE].inserted)
     return stage.counts
 
 
@@ -59,19 +66,23 @@ def load_dimensions(
     return stage.counts
 
 
-def merge_gold(silver: Silver, lake: Lake, run: Run) -> dict[str, RowCounts]:
-    """Merge the dimensions and then the fact, so that no fact row ever precedes its members."""
+def merge_gold(silver: Silver, lake: Lake, run: Run, load: Load = Load()) -> dict[str, RowCounts]:
+    """Merge the dimensions and then the fact, so that no fact row ever precedes its members.
+
+    `silver` may leave out members and lines that are known to be unchanged.
+    """
 
-    def find_pending() -> Counted:
-        stored, lines = lake.gold[FACT_TABLE].read_unreconciled(), silver.lines()
-        if not silver.has_all_lines:
-            stored = with_keys_in(stored, lines, "order_item_id")
-        return materialize_counted(fact.pending_lines(stored, lines))
+    def find_pending() -> fact.Pending:
+        return fact.pending_lines(lake.gold[FACT_TABLE].read_unreconciled(), silver.lines())
 
+    progress = Progress(lake)
     with Stage(lake, run, "merge_gold", "gold") as stage:
+        progress.start(run, load)
         merges = _steps(merge_dimension, silver, lake, run, DIMENSIONS)
         pending, _ = in_parallel(lake.spark, [find_pending, partial(stage.steps, merges)])
         stage.step(FACT_TABLE, partial(merge_fact, pending, lake, run))
+        added = stage.counts[FACT_TABLE].inserted
+        progress.finish(run, load, sales_key=pending.highest_key + added)
     return stage.counts
 
 
@@ -91,16 +102,16 @@ def merge_dimension(dimension: Dimension, cleaned: DataFrame, lake: Lake, run: R
     pending = materialize_counted(dimension.pending(stored, cleaned))
     if not pending.size:
         return RowCounts()
-    return table.replace(dimension.merge(stored, pending, run.load_time))
+    rows = dimension.merge(stored, pending, run.load_time)
+    return table.patch(rows, dimension.key) if dimension.updates_rows else table.append(rows)
 
 
-def merge_fact(pending: Counted, lake: Lake, run: Run) -> RowCounts:
+def merge_fact(pending: fact.Pending, lake: Lake, run: Run) -> RowCounts:
     """Write the fact rows of pending lines as a patch; all other rows stay where they are."""
-    if not pending.size:
+    if not pending.lines.size:
         return RowCounts()
-    table = lake.gold[FACT_TABLE]
-    rows = fact.merged_rows(table.read_unreconciled(), pending, lake.gold.read, run.load_time)
-    return table.patch(rows, "order_item_id")
+    rows = fact.merged_rows(pending, lake.gold.read, run.load_time)
+    return lake.gold[FACT_TABLE].patch(rows, "order_item_id")
 
 
 def _load_dimension(dimension: Dimension, cleaned: DataFrame, lake: Lake, run: Run) -> RowCounts:

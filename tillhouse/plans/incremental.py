@@ -1,56 +1,45 @@
 """Incremental loads: all pending changes at once, or a backlog extract by extract."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.dates import timestamp
-from tillhouse.gold.model import CUSTOMER, FACT_TABLE, PRODUCT, Gold
+from tillhouse.gold.model import CUSTOMER, FACT_TABLE, PRODUCT
 from tillhouse.operators.frames import summarise, union_all
-from tillhouse.plans.audit import SUCCESS, Run, run_log
-from tillhouse.plans.bronze import sync_bronze
+from tillhouse.plans.audit import Run
+from tillhouse.plans.bronze import newest_merged_extract, sync_bronze
 from tillhouse.plans.gold import merge_gold
-from tillhouse.plans.progress import Progress
-from tillhouse.plans.silver import SILVER_TABLES, build_silver
+from tillhouse.plans.progress import Load, Progress, State
+from tillhouse.plans.silver import SILVER_TABLES, update_silver
 from tillhouse.silver.backlog import Backlog
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import RowCounts
 
-_REFRESH_PROCESS = "refresh_silver"
-
 
 def load_increment(feed: Feed, lake: Lake, run: Run, resume: bool = False) -> dict[str, RowCounts]:
-    """Carry all pending changes through bronze and silver into gold.
+    """Carry all pending changes through bronze and silver into gold, writing only what they touch.
 
-    Repeating a load is always safe. With `resume`, bronze and silver are not redone if the log
-    shows that this run has already finished them.
+    Repeating a load is always safe. With `resume`, a run that had reached gold is finished with the
+    changes it had then, and anything delivered since is left to the next load.
     """
-    if not (resume and _silver_is_refreshed(lake, run)):
-        refresh_silver(feed, lake, run)
-    Progress(lake).claim_all_extracts(run)
-    return merge_gold(Silver.stored(lake.silver), lake, run)
-
-
-def refresh_silver(feed: Feed, lake: Lake, run: Run) -> None:
-    """The first half of an incremental load: merge the changes into bronze and rebuild silver."""
-    sync_bronze(feed, lake, run)
-    build_silver(lake, run, _REFRESH_PROCESS)
+    state = Progress(lake).state()
+    if not (resume and any(attempt.run_id == run.run_id for attempt in state.attempts)):
+        sync_bronze(feed, lake, run)
+    return _carry_bronze_onwards(lake, run, state)
 
 
-def load_metrics(gold: Gold, load_time: datetime) -> DataFrame:
-    """Current and closed versions, fact rows, and the fact rows that the given load added."""
-    is_new = f"created_at = {timestamp(load_time)}"
+def load_metrics(lake: Lake) -> DataFrame:
+    """Current and closed versions, fact rows, and the fact rows that the last load added."""
+    additions = Progress(lake).additions()
+    before = additions.selectExpr("max_by(fact_rows - fact_rows_inserted, entry)").first()[0]
     conditions = {
         CUSTOMER.table: {"current customers": "is_current", "historical customers": "!is_current"},
         PRODUCT.table: {"current products": "is_current", "historical products": "!is_current"},
-        FACT_TABLE: {"fact rows": "true", "new fact rows": is_new},
+        FACT_TABLE: {"fact rows": "true", "new fact rows": f"sales_key > {before or 0}"},
     }
     return union_all(
         summarise(
-            gold(table), **{metric: f"count_if({test})" for metric, test in metrics.items()}
+            lake.gold.read(table), **{name: f"count_if({test})" for name, test in metrics.items()}
         ).unpivot([], None, "metric", "value")
         for table, metrics in conditions.items()
     )
@@ -60,28 +49,28 @@ def replay_extracts(feed: Feed, lake: Lake, run_id: str) -> DataFrame:
     """Run one gold merge per extract, oldest first, and return the log of all replayed loads.
 
     Each load is dated by its extract, so dimension history shows when things changed rather than
-    when they were loaded. The replay starts after the last load, whether replayed or ordinary. A
-    load handles only the rows that its extract touches, and bronze and silver aren't rewritten for
-    states that nobody will query; an ordinary load brings those two layers level afterwards.
+    when they were loaded. The replay starts after the newest extract of any finished load. An
+    ordinary load that died after writing to gold is finished first; one that wrote nothing there is
+    ignored. A load handles only the rows that its extract touches, and bronze and silver aren't
+    rewritten for states that nobody will query; an ordinary load brings them level afterwards.
     """
     progress = Progress(lake)
-    if extracts := _extracts_after(feed, progress.loaded_until()):
+    state = progress.state()
+    ordinary = [attempt for attempt in state.attempts if not attempt.is_replay]
+    if ordinary and not state.attempts[-1].is_replay and progress.has_written_since(ordinary[0]):
+        _carry_bronze_onwards(lake, Run(ordinary[-1].run_id, ordinary[-1].load_time), state)
+        state = progress.state()
+
+    if extracts := feed.extract_times(after=state.extracted_at):
         backlog = Backlog(feed)
         for extracted_at in extracts:
-            run = Run(run_id, extracted_at)
-            merge_gold(backlog.changes(extracted_at, extracted_at), lake, run)
-            progress.record_replayed(run)
-    return progress.replayed()
-
-
-def _silver_is_refreshed(lake: Lake, run: Run) -> bool:
-    last_step = f"target_table = '{SILVER_TABLES[-1]}' AND status = '{SUCCESS}'"
-    return not run_log(lake, run, _REFRESH_PROCESS).where(last_step).isEmpty()
+            load = Load(extracted_at, is_replay=True)
+            merge_gold(backlog.changes(extracted_at), lake, Run(run_id, extracted_at), load)
+    return progress.additions().where("is_replay").drop("entry", "is_replay")
 
 
-def _extracts_after(feed: Feed, last: datetime | None) -> list[datetime]:
-    """The times of the extracts taken after `last`: one value for each load to run."""
-    times = union_all(feed.changes(table).select("extracted_at") for table in SOURCE_TABLES)
-    if last:
-        times = times.where(f"extracted_at > {timestamp(last)}")
-    return sorted(row.extracted_at for row in times.distinct().collect())
+def _carry_bronze_onwards(lake: Lake, run: Run, state: State) -> dict[str, RowCounts]:
+    update_silver(lake, run)
+    newest = newest_merged_extract(lake, state.extracted_at)
+    changes = Silver.changed_since(lake.silver, state.silver_versions)
+    return merge_gold(changes, lake, run, Load(newest, lake.silver.versions(SILVER_TABLES)))

@@ -1,69 +1,113 @@
-"""How far gold has got through the change extracts, so that a replay knows where to start."""
+"""How far gold has got, so that a load takes only what is new and a replay knows where to start."""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.types import MapType
 
-from tillhouse.functions.dates import timestamp
-from tillhouse.gold.model import FACT_TABLE, VERSIONED_DIMENSIONS
+from tillhouse.gold.model import GOLD_TABLES, VERSIONED_DIMENSIONS
 from tillhouse.operators.frames import summarise, union_all
 from tillhouse.plans.audit import Run
 from tillhouse.session import local_rows
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import BIGINT, STRING, TIMESTAMP, schema
+from tillhouse.sources.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, schema
 
-LOADED_EXTRACTS = "loaded_extracts"
-LOADED_EXTRACTS_SCHEMA = schema(
-    extracted_at=TIMESTAMP,
-    customer_versions=BIGINT,
-    product_versions=BIGINT,
-    store_versions=BIGINT,
-    fact_rows_inserted=BIGINT,
-    fact_rows=BIGINT,
+LOAD_PROGRESS = "load_progress"
+
+_ADDED = {d.key: f"{d.name}_versions" for d in VERSIONED_DIMENSIONS}
+_ADDED["sales_key"] = "fact_rows_inserted"
+_SCHEMA = schema(
+    entry=BIGINT,
+    is_finished=BOOLEAN,
     run_id=STRING,
+    load_time=TIMESTAMP,
+    extracted_at=TIMESTAMP,
+    is_replay=BOOLEAN,
+    silver_versions=MapType(STRING, BIGINT),
+    gold_writes=BIGINT,
+    **dict.fromkeys(_ADDED, BIGINT),
 )
 
 
+class Load(NamedTuple):
+    """What a load takes in: extracts up to a time, through silver at some versions or replayed."""
+
+    extracted_at: datetime | None = None
+    silver_versions: dict[str, int] | None = None
+    is_replay: bool = False
+
+
+class State(NamedTuple):
+    """The newest extract and silver versions of finished loads, and the entries of an open one."""
+
+    extracted_at: datetime | None
+    silver_versions: dict[str, int]
+    attempts: list[Row]
+
+
 class Progress:
-    """An audit table with a row for each load since gold was last loaded from scratch."""
+    """A gold table with an entry for the start and the end of each load since the first.
+
+    An end entry holds the highest surrogate keys. Keys have no gaps, so the difference between two
+    entries is what a load added, even if it took several attempts.
+    """
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._table = lake.audit[LOADED_EXTRACTS]
+        self._table = lake.gold[LOAD_PROGRESS]
+
+    def state(self) -> State:
+        """Where the next load has to start from."""
+        last_end = "max(IF(is_finished, entry, 0))"
+        extracted_at, versions, attempts = summarise(
+            self._rows(),
+            extracted_at="max(extracted_at) FILTER (WHERE is_finished)",
+            versions="max_by(silver_versions, entry) FILTER (WHERE is_finished AND NOT is_replay)",
+            attempts=f"filter(collect_list(struct(*)), row -> row.entry > {last_end})",
+        ).first()
+        return State(extracted_at, versions or {}, sorted(attempts, key=lambda row: row.entry))
 
-    def loaded_until(self) -> datetime | None:
-        """The time up to which extracts must not be replayed; None before the first merge."""
-        return self._rows().selectExpr("max(extracted_at)").first()[0]
+    def has_written_since(self, attempt: Row) -> bool:
+        """Whether any gold table has changed since an attempt started."""
+        return self._gold_writes() != attempt.gold_writes
 
-    def replayed(self) -> DataFrame:
-        """What the load of each replayed extract added."""
-        return self._rows().where("fact_rows IS NOT NULL")
+    def additions(self) -> DataFrame:
+        """For each finished load, in order of `entry`, the versions and fact rows that it added."""
+        before = "OVER (PARTITION BY is_finished ORDER BY entry)"
+        added = (f"{key} - lag({key}, 1, 0) {before} AS {name}" for key, name in _ADDED.items())
+        finished = self._rows().where("is_finished")
+        return finished.selectExpr(
+            "entry", "is_replay", "extracted_at", *added, "sales_key AS fact_rows", "run_id"
+        )
 
     def reset(self) -> None:
         """Forget all loads, because gold is starting anew."""
         if self._table.exists():
             self._table.replace(self._entries())
 
-    def claim_all_extracts(self, run: Run) -> None:
-        """Note that an ordinary load takes in everything extracted up to its load time."""
-        self._table.append(self._entries({"extracted_at": run.load_time, "run_id": run.run_id}))
+    def start(self, run: Run, load: Load) -> None:
+        """Note that a load is about to write."""
+        self._add(run, load, is_finished=False, gold_writes=self._gold_writes())
+
+    def finish(self, run: Run, load: Load, **highest_keys: int) -> None:
+        """Note that a load is complete. Highest keys that the caller doesn't know are looked up."""
+        unknown = [d for d in VERSIONED_DIMENSIONS if d.key not in highest_keys]
+        if unknown:
+            keys = union_all(self._lake.gold[d.table].read_unreconciled() for d in unknown)
+            highest = {d.key: f"greatest(max({d.key}), 0)" for d in unknown}
+            highest_keys |= summarise(keys, **highest).first().asDict()
+        self._add(run, load, is_finished=True, **highest_keys)
 
-    def record_replayed(self, run: Run) -> None:
-        """Log the newest load, counting in the tables so that an interrupted attempt is included.
+    def _add(self, run: Run, load: Load, **fields: int) -> None:
+        entry = {"entry": self._table.version() + 1, **vars(run), **load._asdict(), **fields}
+        self._table.append(self._entries(entry))
 
-        No patch covers that load's rows yet, and sales keys have no gaps, so this needs no join.
-        """
-        gold = self._lake.gold
-        tables = {f"{d.name}_versions": gold.read(d.table) for d in VERSIONED_DIMENSIONS}
-        tables["fact_rows_inserted"] = gold[FACT_TABLE].read_unreconciled()
-        stacked = union_all(rows.selectExpr("*", f"'{n}' AS figure") for n, rows in tables.items())
-        is_new = f"created_at = {timestamp(run.load_time)}"
-        added = {name: f"count_if(figure = '{name}' AND {is_new})" for name in tables}
-        summary = summarise(stacked, **added, fact_rows="coalesce(max(sales_key), 0)")
-        self._table.append(run.stamp(summary, "extracted_at", "run_id").to(LOADED_EXTRACTS_SCHEMA))
+    def _gold_writes(self) -> int:
+        return sum(self._lake.gold.versions(GOLD_TABLES).values())
 
     def _rows(self) -> DataFrame:
         return self._table.read() if self._table.exists() else self._entries()
 
     def _entries(self, *entries: dict) -> DataFrame:
-        return local_rows(self._lake.spark, entries, LOADED_EXTRACTS_SCHEMA)
+        return local_rows(self._lake.spark, entries, _SCHEMA)

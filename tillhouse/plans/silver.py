@@ -4,36 +4,93 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup, without_keys_in
+from tillhouse.operators.merge import mark, unmatched_rows
 from tillhouse.plans.audit import Run, Stage
+from tillhouse.plans.stale_months import StaleMonths
+from tillhouse.session import in_parallel, local_rows
 from tillhouse.silver.cleaning import STAMP_COLUMNS, clean
 from tillhouse.silver.sales import resolved_promotions
+from tillhouse.silver.touched import excerpt, touched_lines
 from tillhouse.silver.view import PROMOTION_RESOLUTION, SALES_ENRICHED, Silver, clean_name
 from tillhouse.sources.lake import Lake
-from tillhouse.sources.schemas import SOURCE_TABLES
+from tillhouse.sources.schemas import BIGINT, SOURCE_TABLES, primary_key, schema
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import RowCounts
 
 SILVER_TABLES = (*map(clean_name, SOURCE_TABLES), SALES_ENRICHED, PROMOTION_RESOLUTION)
+# One row with the version of each bronze table that silver is level with; none during a build.
+BRONZE_VERSIONS = "bronze_versions"
+REFRESH_PROCESS = "refresh_silver"
 
 
 def build_silver(lake: Lake, run: Run, process: str = "build_silver") -> dict[str, RowCounts]:
-    """Rebuild all silver tables from bronze and return the rows written to each.
-
-    Silver is rebuilt rather than patched because it repeats product, customer and promotion values
-    on every line: editing a few best sellers already touches a large share of its rows.
-    """
-    stored = Silver.stored(lake.silver)
-    write = partial(write_silver, lake, run)
+    """Rebuild all silver tables from bronze and return the rows written to each."""
+    versions = lake.bronze.versions(SOURCE_TABLES)
+    stored, write = Silver.stored(lake.silver), partial(write_silver, lake, run)
 
     def from_bronze(table: str) -> RowCounts:
         return write_cleaned(lake, run, table, lake.bronze.read(table))
 
     with Stage(lake, run, process, "silver") as stage:
+        if lake.silver[BRONZE_VERSIONS].exists():
+            _record_versions(lake)
+        StaleMonths(lake).add_all()
         stage.steps({clean_name(table): partial(from_bronze, table) for table in SOURCE_TABLES})
-        stage.step(SALES_ENRICHED, lambda: write(SALES_ENRICHED, stored.enriched_lines()))
+        stage.step(SALES_ENRICHED, lambda: write(SALES_ENRICHED, _by_day(stored.enriched_lines())))
         stage.step(
             PROMOTION_RESOLUTION,
             lambda: write(PROMOTION_RESOLUTION, resolved_promotions(stored.lines())),
         )
+        _record_versions(lake, versions)
+    return stage.counts
+
+
+def update_silver(lake: Lake, run: Run) -> dict[str, RowCounts]:
+    """Bring silver level with bronze, writing only changed records and the lines that they touch.
+
+    The result is that of `build_silver`, which runs instead if there is no complete silver yet. The
+    tables from which a change is worked out are patched last, so a rerun finds it again.
+    """
+    recorded = lake.silver[BRONZE_VERSIONS]
+    seen = recorded.read().first() if recorded.exists() else None
+    if seen is None:
+        return build_silver(lake, run, REFRESH_PROCESS)
+    versions = lake.bronze.versions(SOURCE_TABLES)
+    tables = [table for table in SOURCE_TABLES if versions[table] != seen[table]]
+    if not tables:
+        return {}
+    current = Silver.from_raw(lake.bronze.read)
+
+    def changed_ids(table: str) -> DataFrame:
+        ids = lake.bronze[table].keys_since(seen[table], primary_key(table))
+        if ids is None:
+            new, old = current.clean(table).drop("record_hash"), lake.silver.read(clean_name(table))
+            ids = unmatched_rows(new, old, new.columns).select(primary_key(table)).distinct()
+        return materialize(ids)
+
+    def patch(name: str, ids: DataFrame, rows: DataFrame) -> RowCounts:
+        [key] = ids.columns
+        written = mark(run.stamp(rows, *STAMP_COLUMNS), "updated")
+        gone = mark(without_keys_in(ids, rows, key), "deleted")
+        return lake.silver[name].patch(union_all([written, gone]), key)
+
+    def patch_cleaned(table: str) -> RowCounts:
+        rows = lookup(current.clean(table), changed[table], primary_key(table), "left_semi")
+        return patch(clean_name(table), changed[table], rows)
+
+    with Stage(lake, run, REFRESH_PROCESS, "silver") as stage:
+        found = in_parallel(lake.spark, (partial(changed_ids, table) for table in tables))
+        changed, old_lines = dict(zip(tables, found)), lake.silver.read(SALES_ENRICHED)
+        line_ids = materialize(touched_lines(changed, old_lines, current))
+        lines = materialize(_by_day(excerpt(current, line_ids).enriched_lines()))
+        StaleMonths(lake).add(lookup(old_lines, line_ids, "order_item_id", "left_semi"), lines)
+        by_line = {PROMOTION_RESOLUTION: resolved_promotions(lines), SALES_ENRICHED: lines}
+        for name, rows in by_line.items():
+            stage.step(name, partial(patch, name, line_ids, rows))
+        stage.steps({clean_name(table): partial(patch_cleaned, table) for table in tables})
+        _record_versions(lake, versions)
     return stage.counts
 
 
@@ -45,3 +102,13 @@ def write_cleaned(lake: Lake, run: Run, table: str, raw: DataFrame) -> RowCounts
 def write_silver(lake: Lake, run: Run, name: str, rows: DataFrame) -> RowCounts:
     """Replace one silver table, stamping its rows with the processing time and the run id."""
     return lake.silver[name].replace(run.stamp(rows, *STAMP_COLUMNS))
+
+
+def _by_day(lines: DataFrame) -> DataFrame:
+    """Each file in date order, so that a read of a few months skips most of it."""
+    return lines.sortWithinPartitions("order_date_only")
+
+
+def _record_versions(lake: Lake, *versions: dict[str, int]) -> None:
+    columns = schema(**dict.fromkeys(SOURCE_TABLES, BIGINT))
+    lake.silver[BRONZE_VERSIONS].replace(local_rows(lake.spark, versions, columns))

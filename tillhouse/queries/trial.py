@@ -5,9 +5,11 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tillhouse.plans.audit import Run
-from tillhouse.plans.gold import load_gold, merge_gold
-from tillhouse.session import configure, in_parallel
-from tillhouse.silver.backlog import Backlog
+from tillhouse.plans.bronze import load_bronze
+from tillhouse.plans.gold import load_gold, load_stored_silver, merge_gold
+from tillhouse.plans.incremental import load_increment
+from tillhouse.plans.silver import build_silver
+from tillhouse.session import configure
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
@@ -32,10 +34,25 @@ class Trial:
         load_gold(self.snapshot, self.lake, self.first_run, clustered)
         return self
 
+    def with_silver(self) -> "Trial":
+        """Copy the snapshot into bronze and build silver from it."""
+        load_bronze(self.feed, self.lake, self.first_run)
+        build_silver(self.lake, self.first_run)
+        return self
+
+    def with_all_layers(self) -> "Trial":
+        """Bronze, silver and gold as the initial load leaves them."""
+        load_stored_silver(self.with_silver().lake, self.first_run, clustered=False)
+        return self
+
+    def with_increment(self) -> "Trial":
+        """Like `with_all_layers`, followed by one incremental load of all extracts."""
+        load_increment(self.feed, self.with_all_layers().lake, self.later_run)
+        return self
+
     def with_merged_gold(self) -> "Trial":
-        """Like `with_gold`, followed by one merge of all extracts."""
-        backlog, _ = in_parallel(self.lake.spark, [lambda: Backlog(self.feed), self.with_gold])
-        merge_gold(backlog.changes(), self.lake, self.later_run)
+        """The gold of `with_increment` straight from the feed, for jobs that need no other layer."""
+        merge_gold(self.current, self.with_gold().lake, self.later_run)
         return self
 
 

@@ -39,25 +39,25 @@ class Backlog:
     def __init__(self, feed: Feed):
         tasks = (partial(materialize, dated_rows(feed, table)) for table in _STAGED_TABLES)
         self._tables = dict(zip(_STAGED_TABLES, in_parallel(feed.spark, tasks)))
-        items = clean("order_items", dated_rows(feed, "order_items"), _SPAN)
+        items = clean("order_items", dated_rows(feed, "order_items"), [*_SPAN, "copies"])
         orders = clean("orders", self._tables["orders"], _SPAN)
         promotions = clean("promotions", self._tables["promotions"], _SPAN)
         touched = materialize(_touched_lines(items, orders, promotions))
         self._lines = materialize(_priced_when_touched(touched, promotions))
 
-    def changes(self, since: datetime = datetime.min, until: datetime = datetime.max) -> Silver:
-        """Silver at `until`, cut down to the members and lines that changed from `since` onwards.
+    def changes(self, extracted_at: datetime) -> Silver:
+        """Silver as of one extract, cut down to the members and lines that this extract changed.
 
         Orders stay whole, because the date dimension has to span them all.
         """
-        is_valid = valid_at(timestamp(until))
-        is_changed = f"{is_valid} AND effective_from >= {timestamp(since)}"
+        is_valid = valid_at(timestamp(extracted_at))
+        is_changed = f"{is_valid} AND effective_from = {timestamp(extracted_at)}"
 
         def cleaned(table: str) -> DataFrame:
             is_wanted = is_valid if table == "orders" else is_changed
             return clean(table, self._tables[table].where(is_wanted))
 
-        return Silver(cleaned, lambda: self._lines.where(is_changed), has_all_lines=False)
+        return Silver(cleaned, lambda: self._lines.where(is_changed))
 
 
 def _touched_lines(items: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:

@@ -54,21 +54,26 @@ def by_period(promotions: DataFrame, wanted: Column) -> DataFrame:
 
 
 def promotion_calendar(
-    promotions: DataFrame, orders: DataFrame, key: Sequence[str] = CALENDAR_KEY
+    promotions: DataFrame,
+    orders: DataFrame,
+    key: Sequence[str] = CALENDAR_KEY,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The winning `offers` of each product in each period with orders, best first.
 
     An offer is a promotion with a bit mask of the days on which it is the best of its channel. So
     however many promotions a product has, a row holds at most 32 offers per channel. Equal masks
     are settled by a partial aggregate first, which leaves the window at most 528 rows per channel.
-    With further columns in `key`, a separate contest is held for each of their values.
+    With further columns in `key`, a separate contest is held for each of their values. The columns
+    in `carry` travel with each promotion.
     """
+    terms = ", ".join([PRECEDENCE, "promotion_code", "end_date", "channel", *carry])
     first = f"greatest(unix_date(start_date) - period * {_PERIOD_DAYS}, 0)"
     last = f"least(unix_date(end_date) - period * {_PERIOD_DAYS}, {_PERIOD_DAYS - 1})"
     spans = summarise(
         by_period(usable(promotions), periods_of(orders, "order_date_only")),
         [*key, "channel", f"shiftleft(2L, {last}) - shiftleft(1L, {first}) AS covered"],
-        promotion=f"max(struct({PRECEDENCE}, promotion_code, end_date, channel))",
+        promotion=f"max(struct({terms}))",
     )
     taken_by_better = f"""bit_or(covered) OVER (
         PARTITION BY {", ".join(key)}, channel ORDER BY promotion DESC

@@ -1,6 +1,6 @@
 """One handle on the silver tables, whether they are stored or derived on demand."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -23,18 +23,15 @@ class Silver:
     """Cleaned tables and the sales lines that follow from them.
 
     `clean` gives the cleaned rows of a source table by name; only tables asked for are opened.
-    Lines are derived from those unless `stored_lines` supplies them. `has_all_lines` is false for
-    an excerpt that leaves out lines known to be unchanged.
+    Lines are derived from those unless `stored_lines` supplies them.
     """
 
     def __init__(
         self,
         clean: Callable[[str], DataFrame],
         stored_lines: Callable[[], DataFrame] | None = None,
-        has_all_lines: bool = True,
     ):
         self.clean = cache(clean)
-        self.has_all_lines = has_all_lines
         self._stored_lines = stored_lines
 
     @classmethod
@@ -44,9 +41,22 @@ class Silver:
 
     @classmethod
     def stored(cls, layer: Layer) -> "Silver":
-        """The silver layer as its last build wrote it."""
+        """The silver layer as it is stored."""
         return cls(lambda table: layer.read(clean_name(table)), layer[SALES_ENRICHED].read)
 
+    @classmethod
+    def changed_since(cls, layer: Layer, versions: Mapping[str, int]) -> "Silver":
+        """The stored members and lines that were written after the given table versions.
+
+        Orders stay whole, because the date dimension has to span them all.
+        """
+
+        def read(name: str) -> DataFrame:
+            since = 0 if name == clean_name("orders") else versions.get(name, 0)
+            return layer[name].read_since(since)
+
+        return cls(lambda table: read(clean_name(table)), lambda: read(SALES_ENRICHED))
+
     def calendar(self) -> DataFrame:
         """The winning promotions per product and period."""
         return promotion_calendar(self.clean("promotions"), self.clean("orders"))

@@ -1,8 +1,13 @@
 """The files that the operational system delivers."""
 
+from copy import copy
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.dates import timestamp
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.merge import MERGE_ACTION, latest, overlay, shared_columns, upsert
 from tillhouse.sources.schemas import SOURCE_SCHEMAS, TABLES_WITH_COPIES, change_schema, primary_key
 
@@ -19,6 +24,20 @@ class Feed:
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.files_per_batch = files_per_batch
+        self._is_visible = "true"
+
+    def before(self, moment: datetime) -> "Feed":
+        """The feed as batch jobs would have found it just before an extract was taken."""
+        earlier = copy(self)
+        earlier._is_visible = f"{self._is_visible} AND extracted_at < {timestamp(moment)}"
+        return earlier
+
+    def extract_times(self, *tables: str, after: datetime | None = None) -> list[datetime]:
+        """When the extracts of some tables, by default of all, were taken; oldest first."""
+        times = union_all(self.changes(t).select("extracted_at") for t in tables or SOURCE_SCHEMAS)
+        if after:
+            times = times.where(f"extracted_at > {timestamp(after)}")
+        return sorted(row.extracted_at for row in times.distinct().collect())
 
     def snapshot(self, table: str) -> DataFrame:
         """The declared columns of a table's snapshot."""
@@ -26,7 +45,8 @@ class Feed:
 
     def changes(self, table: str) -> DataFrame:
         """The declared columns of all change extracts of a table."""
-        return self.spark.read.schema(change_schema(table)).parquet(self._path("chg", table))
+        reader = self.spark.read.schema(change_schema(table))
+        return reader.parquet(self._path("chg", table)).where(self._is_visible)
 
     def raw_snapshot(self, table: str) -> DataFrame:
         """The snapshot with whatever columns and types its files have."""
@@ -34,7 +54,7 @@ class Feed:
 
     def raw_changes(self, table: str) -> DataFrame:
         """The change extracts with whatever columns and types their files have."""
-        return self.spark.read.parquet(self._path("chg", table))
+        return self.spark.read.parquet(self._path("chg", table)).where(self._is_visible)
 
     def latest_changes(self, table: str) -> DataFrame:
         """The newest change of each id."""

@@ -33,8 +33,9 @@ class Folder:
         listed = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
         # The paths cross to Python as one text rather than in a call each.
-        joiner = self._java("org.apache.commons.lang3.StringUtils")
-        return sorted(path.rpartition("/")[2] for path in joiner.joinWith("\n", paths).splitlines())
+        joined = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        inside = f"{self._files.makeQualified(self._path).toString()}/"
+        return sorted(name.removesuffix(",") for name in joined.split(inside)[1:])
 
     def holds(self, relative_path: str) -> bool:
         """Whether a file or folder exists inside."""

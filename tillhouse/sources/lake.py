@@ -1,5 +1,7 @@
 """The four layers that the mart writes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Folder
@@ -29,6 +31,10 @@ class Layer:
         """The current rows of one table."""
         return self[table].read()
 
+    def versions(self, tables: Iterable[str]) -> dict[str, int]:
+        """The current `Table.version` of some tables."""
+        return {table: self[table].version() for table in tables}
+
     def tables(self) -> list[Table]:
         """All tables that have a folder in this layer."""
         return [self[name] for name in Folder(self.spark, self.location).children()]

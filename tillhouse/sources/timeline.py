@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import summarise, union_all
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.merge import MERGE_ACTION, upserted_rows
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.schemas import TABLES_WITH_COPIES, primary_key
 
@@ -12,7 +10,8 @@ from tillhouse.sources.schemas import TABLES_WITH_COPIES, primary_key
 def dated_rows(feed: Feed, table: str) -> DataFrame:
     """Every delivered row with the span in which it was current, so that any state is a filter.
 
-    `effective_from` is null for snapshot rows, and `effective_to` for rows not yet superseded.
+    `effective_from` is null for snapshot rows, and `effective_to` for rows not yet superseded. In a
+    table that repeats rows, each comes once with the number of its `copies`.
     """
     key, snapshot, extracts = primary_key(table), feed.snapshot(table), feed.changes(table)
     first_changes = summarise(extracts, [key], effective_to="min(extracted_at)")
@@ -22,5 +21,8 @@ def dated_rows(feed: Feed, table: str) -> DataFrame:
         f"lead(extracted_at) OVER (PARTITION BY {key} ORDER BY extracted_at) AS effective_to",
     )
     if table in TABLES_WITH_COPIES:
-        changes = upserted_rows(snapshot, changes, key).drop(MERGE_ACTION)
-    return union_all([lookup(snapshot, first_changes, key), changes])
+        values = {name: f"any_value({name})" for name in snapshot.columns if name != key}
+        snapshot = summarise(snapshot, [key], **values, copies="count(*)")
+        repeated = snapshot.where("copies > 1").select(key, "copies")
+        changes = changes.join(repeated, key, "left").fillna(1, ["copies"])
+    return union_all([snapshot.join(first_changes, key, "left"), changes])
