@@ -1,10 +1,14 @@
-"""Streams that price order lines as they come, against the promotions of the snapshot."""
+"""Streams that price order lines as they come, against the promotions of the snapshot.
+
+What a batch looks up is stored in key order and read with `seek`, so a small batch reads little.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import derive, summarise, union_all
-from tillhouse.operators.joins import lookup, with_keys_in
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.layout import seek
 from tillhouse.operators.merge import latest, shared_columns
 from tillhouse.reports.terms import AMOUNTS, CHANNEL, DAY, LINES
 from tillhouse.silver.cleaning import business_columns, clean, clean_images
@@ -13,6 +17,7 @@ from tillhouse.silver.sales import order_lines, price_lines
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import batches
 
 DAILY_CHANNEL_SALES = "daily_channel_sales"
@@ -27,16 +32,18 @@ def total_daily_sales(feed: Feed, lake: Lake, interval: str | None = None) -> St
     summary = lake.gold[DAILY_CHANNEL_SALES]
     stream = feed.snapshot_stream("order_items")
     static = Silver.from_raw(feed.snapshot)
+    headers = static.clean("orders").select("order_id", "order_date_only", "channel")
+    orders = materialize(headers.orderBy("order_id"))
+    calendar = materialize(static.calendar().orderBy("product_id"))
 
     def totals(batch: DataFrame) -> DataFrame:
-        orders = static.clean("orders")
-        promotions = with_keys_in(static.clean("promotions"), batch, "product_id")
-        lines = order_lines(clean("order_items", batch), orders)
-        priced = price_lines(lines, promotion_calendar(promotions, orders))
+        lines = order_lines(clean("order_items", batch), seek(orders, batch, "order_id"))
+        priced = price_lines(lines, seek(calendar, batch, "product_id"))
         return summarise(priced, [DAY, CHANNEL], order_lines=LINES, **AMOUNTS)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        batches.add_to_totals(summary, totals(batch), ["order_day", "channel_name"], number)
+        with batches.cached(batch) as items:
+            batches.add_to_totals(summary, totals(items), ["order_day", "channel_name"], number)
 
     batches.seed(summary, totals(batches.empty_batch(stream)))
     return batches.start(stream, summary, on_batch, interval)
@@ -54,36 +61,36 @@ def price_changed_lines(feed: Feed, lake: Lake, interval: str | None = None) ->
         for table in ("order_items", "orders")
     )
     static = Silver.from_raw(feed.snapshot)
-    snapshot_headers = derive(static.clean("orders"), extracted_at=batches.BEFORE_ALL_EXTRACTS)
+    promotions = materialize(static.clean("promotions").orderBy("product_id"))
 
     def arrived(batch: DataFrame, table: str) -> DataFrame:
         rows = batch.where(f"{table} IS NOT NULL").selectExpr(f"{table}.*")
         return business_columns(clean_images(table, rows))
 
     def orders_of(items: DataFrame) -> DataFrame:
-        known = union_all([snapshot_headers.selectExpr(*_HEADER), headers.read()])
-        newest = latest(with_keys_in(known, items, "order_id"), "order_id", "extracted_at")
+        newest = latest(seek(headers.read(), items, "order_id"), "order_id", "extracted_at")
         return newest.selectExpr("* EXCEPT (extracted_at)", "true AS has_order")
 
     def priced(items: DataFrame, orders: DataFrame) -> DataFrame:
-        promotions = with_keys_in(static.clean("promotions"), items, "product_id")
-        calendar = promotion_calendar(promotions, orders)
+        calendar = promotion_calendar(seek(promotions, items, "product_id"), orders)
         return price_lines(lookup(items, orders, "order_id"), calendar)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        new_headers = arrived(batch, "orders").selectExpr(*_HEADER)
-        headers.append(new_headers.distinct(), number)
-
-        stored = lines.read()
-        changed = batches.newer_than_stored(arrived(batch, "order_items"), stored, "order_item_id")
-        reheaded = shared_columns(with_keys_in(stored, new_headers, "order_id"), changed)
-        affected = latest(union_all([changed, reheaded]), "order_item_id", "extracted_at")
-        with batches.cached(affected) as items, batches.cached(orders_of(items)) as orders:
-            lines.patch(priced(items, orders), "order_item_id", number)
-
-    nothing = batches.empty_batch(stream)
-    no_items = arrived(nothing, "order_items")
-    batches.seed(headers, arrived(nothing, "orders").selectExpr(*_HEADER))
+        new_items, new_headers = arrived(batch, "order_items"), arrived(batch, "orders")
+        distinct_headers = new_headers.selectExpr(*_HEADER).distinct()
+        headers.append(distinct_headers.sortWithinPartitions("order_id"), number)
+
+        stored = shared_columns(lines.read_unreconciled(), new_items)
+        named = union_all([new_items, seek(stored, new_headers, "order_id")])
+        with batches.cached(named.select("order_item_id")) as ids:
+            images = union_all([new_items, seek(stored, ids, "order_item_id")])
+            affected = latest(images, "order_item_id", "extracted_at")
+            with batches.cached(affected) as items, batches.cached(orders_of(items)) as orders:
+                lines.patch(priced(items, orders), "order_item_id", number, order_by="order_id")
+
+    no_items = arrived(batches.empty_batch(stream), "order_items")
+    snapshot_headers = derive(static.clean("orders"), extracted_at=batches.BEFORE_ALL_EXTRACTS)
+    batches.seed(headers, snapshot_headers.selectExpr(*_HEADER).orderBy("order_id"))
     batches.seed(lines, priced(no_items, orders_of(no_items)))
     return batches.start(stream, lines, on_batch, interval)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import timestamp
 from tillhouse.operators.frames import derive
 from tillhouse.operators.history import versions
-from tillhouse.operators.joins import with_keys_in
+from tillhouse.operators.layout import seek
 from tillhouse.silver.cleaning import clean_images
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import Lake
@@ -37,19 +37,22 @@ def track_customers(
     """Keep every version of every customer, dated by the extract that first showed it.
 
     All images are stored, unchanged ones too: a late extract that lands between two equal images
-    turns the second into a version. A batch rebuilds the history of just the customers in it.
+    turns the second into a version. A batch rebuilds the history of just the customers in it,
+    and images are stored in id order so that it reads little else.
     """
     images, history = lake.silver[CUSTOMER_IMAGES], lake.silver[CUSTOMER_HISTORY]
     start_of_history = timestamp(snapshot_time)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        images.append(clean_images("customers", batch.distinct()), number)
-        affected = with_keys_in(images.read(), batch, "customer_id")
+        arrived = batch.distinct().sortWithinPartitions("customer_id")
+        images.append(clean_images("customers", arrived), number)
+        affected = seek(images.read(), batch, "customer_id")
         rebuilt = versions(affected, "customer_id", "extracted_at", "fingerprint")
         dated = derive(rebuilt, effective_from=f"coalesce(effective_from, {start_of_history})")
         history.patch(dated, "customer_id", number)
 
-    batches.seed(images, clean_images("customers", feed.snapshot("customers")))
+    snapshot = feed.snapshot("customers").orderBy("customer_id")
+    batches.seed(images, clean_images("customers", snapshot))
     first_versions = derive(
         images.read().drop("extracted_at"),
         version_number="1",
