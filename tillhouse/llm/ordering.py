@@ -1,12 +1,8 @@
-"""Ranks and running totals that never put a whole table or a whole group through one task."""
-
-from itertools import accumulate
+"""Gapless ranks within groups, without putting a whole group through one task."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.numbering import constant_array, cut_points, locate
-
 SALTS = 1024
 
 
@@ -25,23 +21,3 @@ def rank_in_group(rows: DataFrame, offsets: DataFrame, group: str, order: list[s
     """Join salted rows to their `cell_offsets` and add `rank`, gapless from 0 in each group."""
     place = F.row_number().over(Window.partitionBy(group, "salt").orderBy(*order))
     return rows.join(offsets, [group, "salt"]).withColumn("rank", F.col("cell_offset") + place - 1)
-
-
-def running_totals(rows: DataFrame, order: list[str], **amounts: Column) -> DataFrame:
-    """Add, for each amount, its sum over all rows up to and including this one.
-
-    `order` must identify a row, and its first column must be a non-null integer with few ties.
-    `rows` is read several times, so it should be stored.
-    """
-    cuts = cut_points(rows, order[0])
-    located = locate(rows, order[0], cuts)
-    sums = located.groupBy("key_range").agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
-    per_range = {row.key_range: row for row in sums.collect()}
-    so_far = Window.partitionBy("key_range").orderBy(*order)
-    totals = {}
-    for name, amount in amounts.items():
-        steps = (per_range[n][name] if n in per_range else 0 for n in range(len(cuts)))
-        before = F.get(constant_array(list(accumulate(steps, initial=0)), "bigint"), "key_range")
-        totals[name] = before + F.sum(amount).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    ranged = located.repartitionById(len(cuts) + 1, "key_range")
-    return ranged.withColumns(totals).drop("key_range", "is_cut")

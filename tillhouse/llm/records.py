@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import SLICE_BYTES, id_lists, slices
 from tillhouse.llm.checksums import masked_crc32c
-from tillhouse.llm.ordering import running_totals
 from tillhouse.llm.tokens import library_encoder, load_tokenizer
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import running_totals
 from tillhouse.sources.scratch import materialize
 
 FILE_NAME = "part-%06d.records"

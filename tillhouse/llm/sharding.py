@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import text_or_empty, unpack
-from tillhouse.llm.ordering import cell_offsets, rank_in_group, running_totals, salt
-from tillhouse.operators.numbering import constant_array, locate
+from tillhouse.llm.ordering import cell_offsets, rank_in_group, salt
+from tillhouse.operators.numbering import constant_array, locate, running_totals
 from tillhouse.sources.scratch import materialize
 
 PAGE_GROUPS = 128
