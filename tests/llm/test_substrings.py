@@ -68,8 +68,9 @@ def test_a_passage_in_thousands_of_documents_stays_only_in_the_first(spark):
     passage = " ".join(brute_force.words(prose(1, 25)))
     texts = spark.range(3000).selectExpr("id doc_id", f"concat(id, ' {passage} ', id) text")
     factors = values(repeated_factors(texts).distinct())
-    assert [row[:3] for row in factors] == [(doc_id, 1, 26) for doc_id in range(1, 3000)]
-    assert all(source_id < doc_id and start == 1 for doc_id, _, _, source_id, start in factors)
+    covered = {(doc_id, at) for doc_id, start, end, *_ in factors for at in range(start, end)}
+    assert covered == {(doc_id, at) for doc_id in range(1, 3000) for at in range(1, 26)}
+    assert all(source < doc_id and origin == start for doc_id, start, _, source, origin in factors)
 
 
 def test_white_space_odd_ids_and_clashing_columns(spark):

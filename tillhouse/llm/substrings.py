@@ -5,14 +5,15 @@ against the blocks that precede it. Nearly all of those can't give a long factor
 all blocks routes each stretch of text only to the ones that can:
 
 1. Each window is keyed by its minimizer, the smallest hash among its shorter phrases. Neighbouring
-   windows mostly share it, so this index is small, and it clears every window whose key is unique.
-2. The other windows are keyed by their full hash, which names an earlier block that holds them.
+   windows mostly share it, so the index has one entry per run of them. A run whose key is unique is
+   cleared, and a run that equals an earlier one is routed to that one's block.
+2. Runs that share a key but differ may still share windows. These few are indexed window by window.
 3. Each stretch meets its reference blocks and is parsed against their actual words. Hashes only
    route; a collision can't make a passage count as repeated.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import byte_strings, byte_view, map_columns, slices
 from tillhouse.llm.documents import one_row_per, unpack, words_of
 from tillhouse.llm.lempel_ziv import Reference
+from tillhouse.operators.frames import summarise
 
 SEED_WORDS = 8
 SPANS_TYPE = "array<struct<start:int,end:int>>"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # An entry of the index stands for a number of consecutive `windows` of a document.
-_PLACE = "doc_id long, start int, windows int"
-_SOURCE = "source_id long, source_start int, source_windows int"
+_ENTRY = "key long, content long, doc_id long, start int, windows int"
+_LINK = "doc_id long, start int, windows int, source_id long, source_start int"
 _FACTOR = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -78,42 +80,52 @@ def repeated_factors(texts: DataFrame, window: int = 20, block: int = 256) -> Da
     Each has its `doc_id`, `start` and `end`, and the `source_id` and `source_start` of an earlier
     occurrence. They may overlap, and together they cover exactly the repeated windows.
     """
-    entry = f"key long, {_PLACE}"
-    seeds = texts.select("doc_id", "text").mapInArrow(partial(_seed_entries, window), entry)
-    both_ends = _link_to_first(seeds).selectExpr(
-        "stack(2, doc_id, start, windows, source_id, source_start, source_windows)"
-        " AS (doc_id, start, windows)"
-    )
-    suspects = both_ends.groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "windows")).alias("runs")
+    seeds = texts.select("doc_id", "text").mapInArrow(partial(_seed_entries, window), _ENTRY)
+    by_run = _routes(seeds, block)
+    suspects = (
+        by_run.where("NOT is_copy")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     )
     suspected = texts.join(suspects, "doc_id").select("doc_id", "text", "runs")
-    links = _link_to_first(suspected.mapInArrow(partial(_window_entries, window), entry))
+    by_window = _routes(suspected.mapInArrow(partial(_window_entries, window), _ENTRY), block)
+    routes = by_run.union(by_window).where("is_copy")
 
-    meetings = _excerpts(texts, links, window, block).repartition("source_id", "source_block")
+    meetings = _excerpts(texts, routes, window, block).repartition("source_id", "source_block")
     ordered = meetings.sortWithinPartitions("source_id", "source_block", F.desc("is_reference"))
     factor = "doc_id long, start int, end int, source_id long, source_start int"
     return ordered.mapInArrow(partial(_parse, window), factor)
 
 
-def _link_to_first(entries: DataFrame) -> DataFrame:
-    """Pair each entry with the earliest entry of its key, unless it is that one."""
-    ordered = entries.repartition("key").sortWithinPartitions("key", "doc_id", "start")
-    return ordered.mapInArrow(_follow_first, f"{_PLACE}, {_SOURCE}")
+def _routes(entries: DataFrame, block: int) -> DataFrame:
+    """Stretches that are copies, with their source's block, and single runs that need a closer look."""
+    ordered = entries.repartition("key").sortWithinPartitions("key", "content", "doc_id", "start")
+    links = ordered.mapInArrow(_link_entries, _LINK).where("doc_id IS NOT NULL")
+    # `is_copy` is an aggregate so that filters on it stay above a shuffle that both kinds share.
+    return summarise(
+        links,
+        [
+            "doc_id",
+            f"IF(source_id IS NULL, start, start DIV {block}) AS stretch",
+            "source_id",
+            f"int(source_start DIV {block}) AS source_block",
+        ],
+        start="min(start)",
+        windows="max(start + windows) - min(start)",
+        is_copy="count(source_start) > 0",
+    )
+
 
+def _excerpts(texts: DataFrame, routes: DataFrame, window: int, block: int) -> DataFrame:
+    """The words of each reference block in demand, and of each stretch that is routed to it.
 
-def _excerpts(texts: DataFrame, links: DataFrame, window: int, block: int) -> DataFrame:
-    """The words of each reference block in demand, and of each stretch that is routed to it."""
-    routes = links.groupBy(
-        "doc_id",
-        F.expr(f"start DIV {block}"),
-        "source_id",
-        F.expr(f"int(source_start DIV {block}) AS source_block"),
-    ).agg(F.min("start").alias("start"), F.expr("max(start) - min(start) + 1 AS windows"))
+    A block reaches far enough into the next to hold every run that starts in it.
+    """
+    reference = f"true, source_id, source_block * {block}, {block + window}"
     wanted = routes.selectExpr(
         "source_id",
         "source_block",
-        f"stack(2, false, doc_id, start, windows, true, source_id, source_block * {block}, {block})"
+        f"stack(2, false, doc_id, start, windows, {reference})"
         " AS (is_reference, doc_id, start, windows)",
     )
     per_document = wanted.groupBy("doc_id").agg(
@@ -159,12 +171,16 @@ class _Words:
         self.firsts = np.searchsorted(self.starts, self.text_offsets)
         self.counts = np.diff(self.firsts)
 
-    def phrase_hashes(self, length: int) -> np.ndarray:
-        """For each word, a hash of the `length` words from it; meaningless near a text's end."""
+    @cached_property
+    def _hashes(self) -> np.ndarray:
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)])
         coded = byte_strings(self.data[self._solid], offsets).dictionary_encode()
         distinct = map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False))
-        words = np.pad(np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()], (0, length))
+        return np.fromiter(distinct, np.uint64)[coded.indices.to_numpy()]
+
+    def phrase_hashes(self, length: int) -> np.ndarray:
+        """For each word, a hash of the `length` words from it; meaningless near a text's end."""
+        words = np.pad(self._hashes, (0, length))
         hashes = np.zeros(len(self.starts), np.uint64)
         for shift in range(length):
             hashes += words[shift : shift + len(hashes)]
@@ -185,8 +201,11 @@ def _seed_entries(window: int, batches: Batches) -> Batches:
         whole = np.flatnonzero(np.arange(len(least)) + window <= text_ends)
         left_behind = phrases[whole - 1] == least[whole - 1]
         runs = np.flatnonzero(_changes(least[whole]) | left_behind | _changes(text_ends[whole]))
-        lengths = np.diff(runs, append=len(whole))
-        yield _entries(batch, words, least[whole[runs]], whole[runs], lengths)
+        at, lengths = whole[runs], np.diff(runs, append=len(whole))
+        # A run's first and last window together hold all its words.
+        windows = words.phrase_hashes(window)
+        contents = windows[at].byteswap() + windows[at + lengths - 1] + lengths
+        yield _entries(batch, words, least[at], contents, at, lengths)
 
 
 def _window_entries(window: int, batches: Batches) -> Batches:
@@ -197,29 +216,39 @@ def _window_entries(window: int, batches: Batches) -> Batches:
         starts = starts + np.repeat(words.firsts[:-1], batch["runs"].value_lengths().to_numpy())
         skipped = starts - (np.cumsum(lengths) - lengths)
         at = np.sort(np.repeat(skipped, lengths) + np.arange(lengths.sum()))
-        yield _entries(batch, words, words.phrase_hashes(window)[at], at, np.ones_like(at))
+        keys = words.phrase_hashes(window)[at]
+        yield _entries(batch, words, keys, np.zeros_like(keys), at, np.ones_like(at))
 
 
 def _entries(
-    batch: pa.RecordBatch, words: _Words, keys: np.ndarray, at: np.ndarray, windows: np.ndarray
+    batch: pa.RecordBatch,
+    words: _Words,
+    keys: np.ndarray,
+    contents: np.ndarray,
+    at: np.ndarray,
+    windows: np.ndarray,
 ) -> pa.RecordBatch:
-    """Index entries for the windows from the words numbered `at`, with frequent keys salted.
+    """Index entries for the runs from the words numbered `at`, with frequent keys salted.
 
-    Only the batch's earliest entry of a key keeps that key. The others meet a copy of it under a key
-    of their own, so a passage found all over the corpus sends one row per batch to any one task.
+    Per batch, a key goes out with the earliest entry of at most two contents, which is enough to
+    show that it has several. If there are more entries, they all meet under a key of their own. So
+    a phrase found all over the corpus sends at most two rows per batch to any one task.
     """
     owners = np.searchsorted(words.firsts, at, side="right") - 1
     ids, starts = batch["doc_id"].to_numpy()[owners], at - words.firsts[owners]
-    order = np.lexsort((ids, keys))
+    order = np.lexsort((ids, contents, keys))
     keys = keys[order]
-    leads = _changes(keys)
-    repeated = ~(leads & np.append(leads[1:], True))
-    leader_ids = ids[order[leads]][np.cumsum(leads) - 1]
-    salted = ~keys + (leader_ids.astype(np.uint64) * _ODD_MULTIPLIER).view(np.int64)
-    chosen = np.concatenate([order[leads], order[repeated]])
+    new_key = _changes(keys)
+    new_content = new_key | _changes(contents[order])
+    leaders, content_numbers = _run_starts(new_key), np.cumsum(new_content)
+    plain = new_content & (content_numbers - content_numbers[leaders] < 2)
+    crowded = np.isin(leaders, leaders[~plain])
+    salted = ~keys + (ids[order[leaders]].astype(np.uint64) * _ODD_MULTIPLIER).view(np.int64)
+    chosen = np.concatenate([order[plain], order[crowded]])
     return pa.record_batch(
         {
-            "key": np.concatenate([keys[leads], salted[repeated]]),
+            "key": np.concatenate([keys[plain], salted[crowded]]),
+            "content": contents[chosen],
             "doc_id": ids[chosen],
             "start": starts[chosen].astype(np.int32),
             "windows": windows[chosen].astype(np.int32),
@@ -227,18 +256,30 @@ def _entries(
     )
 
 
-def _follow_first(batches: Batches) -> Batches:
-    """Stream over entries sorted by key, remembering only the first one of the current key."""
-    names = ["doc_id", "start", "windows", "source_id", "source_start", "source_windows"]
+def _link_entries(batches: Batches) -> Batches:
+    """Link sorted entries to the first of equal content, which is all that has to be remembered.
+
+    If a key has several contents, the first entry of each comes out too, without a source.
+    """
     carried = []
     for batch in slices(batches):
         batch = pa.concat_batches([*carried, batch])
-        leads = _changes(batch["key"].to_numpy())
-        firsts = np.flatnonzero(leads)[np.cumsum(leads) - 1]
+        new_key = _changes(batch["key"].to_numpy())
+        new_content = new_key | _changes(batch["content"].to_numpy())
+        firsts = _run_starts(new_content)
         carried = [batch.take(firsts[-1:])]
-        places = batch.drop_columns("key")
-        linked = places.filter(~leads).columns + places.take(firsts[~leads]).columns
-        yield pa.record_batch(linked, names=names)
+
+        copies, rivals = np.flatnonzero(~new_content), np.flatnonzero(new_content & ~new_key)
+        chosen = np.concatenate([copies, np.union1d(rivals, firsts[rivals - 1])])
+        sources = batch.take(pa.array(firsts[chosen], mask=new_content[chosen]))
+        links = batch.take(chosen).select(["doc_id", "start", "windows"])
+        links = links.append_column("source_id", sources["doc_id"])
+        yield links.append_column("source_start", sources["start"])
+
+
+def _run_starts(changes: np.ndarray) -> np.ndarray:
+    """For each place, where its run starts."""
+    return np.flatnonzero(changes)[np.cumsum(changes) - 1]
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
