@@ -60,6 +60,6 @@ def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
 
 
 def id_rows(lists: pa.ListArray) -> list[np.ndarray]:
-    """Each row of an `array<int>` column as a NumPy array; a null row is empty."""
+    """Each row of an `array<int>` column as a NumPy array; a null row is empty, a null id -1."""
     lengths = pc.fill_null(lists.value_lengths(), 0).to_numpy()
-    return np.split(lists.flatten().to_numpy(), np.cumsum(lengths)[:-1])
+    return np.split(pc.fill_null(lists.flatten(), -1).to_numpy(), np.cumsum(lengths)[:-1])

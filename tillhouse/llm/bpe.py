@@ -41,8 +41,8 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace `ids` by `text`, as the library decodes them with special tokens kept.
 
-    Null and empty arrays give the empty text, unknown ids are skipped and broken UTF-8 becomes
-    U+FFFD. A tokenizer without a decoder gives its tokens joined by spaces.
+    Null and empty arrays give the empty text, null and unknown ids are skipped, and broken UTF-8
+    becomes U+FFFD. A tokenizer without a decoder gives its tokens joined by spaces.
     """
 
     def decode(lists: pa.Array) -> list[pa.Array]:
