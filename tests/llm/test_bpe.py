@@ -35,7 +35,8 @@ def awkward_texts():
     fragments += [chr(code) for code in range(0x3001) if chr(code).isspace()]
     fuzzed = ["".join(chance.choices(sorted(fragments), k=40)) for _ in range(1500)]
     unbroken = "".join(filter(str.isalpha, prose(1, 3000)))
-    return [*known, *fuzzed, unbroken, "!" * 2000 + "'s", "ab" * 1000 + "a", " " * 1500 + "x"]
+    runs = [unbroken, "!" * 2000 + "'s", "ab" * 1000 + "a", " " * 1500 + "x"]
+    return [prose(2, 5000), "a word that lower case splits: İİİ", *known, *fuzzed, *runs]
 
 
 def test_both_encoders_equal_the_library_on_whole_texts(path):

@@ -8,8 +8,9 @@ ids are gathered with array operations. The result is that of encoding every tex
 import json
 import os
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import batched, compress, pairwise
 from struct import pack
 
 import numpy as np
@@ -20,6 +21,7 @@ from tillhouse.llm.batches import byte_strings, byte_view
 
 CACHE_CHUNKS = 400_000
 MAX_CACHED_BYTES = 48
+CHUNKS_PER_CALL = 256
 
 # Pre-tokenizers that end a piece before white space and between a letter and punctuation.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
@@ -39,6 +41,8 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
+# How byte-level vocabularies spell a space.
+_SPACE_SYMBOL = "Ġ"
 # The second-last UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 
@@ -111,16 +115,46 @@ class ChunkEncoder:
 @lru_cache(maxsize=1)
 def library_encoder(path: str) -> ChunkEncoder:
     """This process's encoder on the `tokenizers` library; it keeps its cache from task to task."""
-    tokenizer = load_tokenizer(path)
+    library = _Library(load_tokenizer(path))
+    return ChunkEncoder(library.spec, library.encode)
 
-    def encode(chunks: list[str]) -> Iterable[list[int]]:
-        # An encoding takes about a kilobyte however short it is, so few are made at a time.
-        for start in range(0, len(chunks), 1024):
-            some = chunks[start : start + 1024]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
 
-    return ChunkEncoder(json.loads(tokenizer.to_str()), encode)
+class _Library:
+    """The `tokenizers` library on many short chunks.
+
+    An input costs it several times as much as a word does. So plain words go in together, and their
+    ids are told apart again by the tokens that end a word, or else by those that start with a space.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.spec = json.loads(tokenizer.to_str())
+        self._tokenizer = tokenizer
+        self._joins_words = _is_local(self.spec)
+        self._word_end = self.spec.pop("model").get("end_of_word_suffix")
+        vocabulary = tokenizer.get_vocab()
+        self._is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._is_edge[list(vocabulary.values())] = [
+            token.endswith(self._word_end) if self._word_end else token.startswith(_SPACE_SYMBOL)
+            for token in vocabulary
+        ]
+
+    def encode(self, chunks: list[str]) -> Iterator[list[int]]:
+        for some in batched(chunks, CHUNKS_PER_CALL):
+            plain = [self._joins_words and x[0] == " " and x[1:].isalpha() for x in some]
+            words = iter(self._together(list(compress(some, plain))))
+            others = iter(self._singly([x for x, is_word in zip(some, plain) if not is_word]))
+            yield from (next(words if is_word else others) for is_word in plain)
+
+    def _singly(self, chunks: list[str]) -> list[list[int]]:
+        return [x.ids for x in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def _together(self, words: list[str]) -> list[list[int]]:
+        [ids] = self._singly(["".join(words)])
+        edges = np.flatnonzero(self._is_edge[ids])
+        bounds = [0, *(edges + 1).tolist()] if self._word_end else [*edges.tolist(), len(ids)]
+        if len(bounds) != len(words) + 1:
+            return self._singly(words)
+        return [ids[start:end] for start, end in pairwise(bounds)]
 
 
 def _is_local(spec: dict) -> bool:
