@@ -40,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 or more words that occur earlier; a document stays even if nothing is left.
+    """Cut passages of 20 or more words that occur earlier; a document stays even if left empty.
 
     Of rows that share an id the longest is kept, and rows without an id pass unchanged.
     """
@@ -71,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's documents, through Parquet in the shared checkpoint folder."""
+    """Apply the stages to the documents, through Parquet in the shared checkpoint folder."""
     docs = open_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -51,7 +51,8 @@ def distance(a, b):
 
 
 def close_pairs(fingerprints, radius):
-    return [pair for pair in combinations(sorted(set(fingerprints)), 2) if distance(*pair) <= radius]
+    pairs = combinations(sorted(set(fingerprints)), 2)
+    return [pair for pair in pairs if distance(*pair) <= radius]
 
 
 def clouds(centres, members, seed=0):
@@ -92,7 +93,8 @@ def base_counts(text):
 
 
 def base_secrets(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),

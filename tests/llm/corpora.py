@@ -42,7 +42,8 @@ def prose(seed: int, words: int = 120) -> str:
     chance = Random(seed)
     syllables = "the an re in ou st é ción ung ly ble wh sh or".split()
     spelled = ("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
-    return "".join(word + chance.choice([" "] * 20 + [", ", ". ", ".\n"]) for word in spelled).strip()
+    gaps = [" "] * 20 + [", ", ". ", ".\n"]
+    return "".join(word + chance.choice(gaps) for word in spelled).strip()
 
 
 def mixed_texts() -> list[str | None]:

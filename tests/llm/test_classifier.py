@@ -31,7 +31,8 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark, data_root, t
     assert numpy.mean(numpy.array(errors) < 0.5) >= 0.97 and numpy.mean(errors) <= 0.05
 
     flipped = [(n, 1 - quality if n in held_out else quality) for n, quality in labels.items()]
-    again = values(quality_scores(spark, write_corpus(tmp_path, read_texts(folder).items(), flipped)))
+    other_folder = write_corpus(tmp_path, read_texts(folder).items(), flipped)
+    again = values(quality_scores(spark, other_folder))
     assert [row[2] for row in again] == pytest.approx([row[2] for row in rows], abs=1e-6)
 
 

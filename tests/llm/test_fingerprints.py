@@ -28,7 +28,8 @@ def test_block_tables_find_every_close_pair_once(spark, radius, key_blocks, buck
 
 def test_neighbours_with_odd_ids_and_clashing_columns(spark):
     text = prose(1, 2000)
-    rows = [(1, text), (1, text), (2, f"{text} more"), (None, text.upper()), (3, prose(2)), (3, None)]
+    rows = [(1, text), (1, text), (2, f"{text} more"), (None, text.upper())]
+    rows += [(3, prose(2)), (3, None)]
     docs = with_clashes(docs_of(spark, rows))
     counted = count_neighbours(materialize(attach(docs, fingerprint_documents(docs))))
     assert values(counted, "doc_id", "n_near", "first_near_id") == [

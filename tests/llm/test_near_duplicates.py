@@ -23,7 +23,8 @@ def components(texts):
 
 
 def test_the_query_equals_brute_force(spark, corpus_dir):
-    assert values(near_duplicate_components(spark, corpus_dir)) == components(read_texts(corpus_dir))
+    found = near_duplicate_components(spark, corpus_dir)
+    assert values(found) == components(read_texts(corpus_dir))
 
 
 def test_a_slowly_drifting_text_is_linked_in_chains(spark):
@@ -39,7 +40,8 @@ def test_a_slowly_drifting_text_is_linked_in_chains(spark):
 def test_anchors_find_every_close_pair_once(spark, distance, bucket_rows):
     bits = brute_force.clouds(40, 20)
     rows = materialize(spark.createDataFrame([(x,) for x in bits], "fingerprint long"))
-    assert values(anchor_pairs(rows, distance, bucket_rows)) == brute_force.close_pairs(bits, distance)
+    found = anchor_pairs(rows, distance, bucket_rows)
+    assert values(found) == brute_force.close_pairs(bits, distance)
 
 
 def test_one_row_of_each_group_stays_with_odd_ids_and_clashing_columns(spark):

@@ -50,7 +50,7 @@ def test_the_binomial_bound_is_exact(spark):
 
 
 def test_false_rejection_is_limited_in_each_stratum_even_if_junk_then_stays(spark):
-    # Half the documents are junk with 40 to 59 symbols. Good prose has up to 19, good code up to 99.
+    # Half the rows are junk with 40 to 59 symbols. Good prose has up to 19, good code up to 99.
     rows = derive(
         spark.range(8040),
         **dict.fromkeys(COUNTS, "0") | {"n_words": "100"},

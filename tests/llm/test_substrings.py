@@ -39,9 +39,10 @@ def test_a_repeat_across_a_factor_boundary_is_found():
 
 def test_the_query_equals_brute_force_and_its_sql(spark, corpus_dir):
     texts = read_texts(corpus_dir)
+    sizes = [len(brute_force.words(text)) for text in texts.values()]
     expected = [
-        (doc_id, size := len(brute_force.words(text)), size - len(kept), brute_force.digest(" ".join(kept)))
-        for (doc_id, text), kept in zip(texts.items(), brute_force.kept_words(texts.values(), 20))
+        (doc_id, size, size - len(kept), brute_force.digest(" ".join(kept)))
+        for doc_id, size, kept in zip(texts, sizes, brute_force.kept_words(texts.values(), 20))
     ]
     assert values(repeated_passages(spark, corpus_dir)) == expected
     connection = duckdb.connect()

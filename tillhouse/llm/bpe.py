@@ -3,7 +3,8 @@
 Berglund and van der Merwe, "Formalizing BPE Tokenization" (NCMA 2023). Text that is still to come
 can change only a bounded stretch of the tokens before it, and the bound follows from the merge
 list. The transducer emits tokens once they lie further back, so its state has a fixed size however
-long a word is. Normalisation and splitting into words follow the tokenizer file's own rules.
+long a word is. Normalisation and splitting into words follow the tokenizer file's own rules, and
+see one run between white space at a time.
 """
 
 import codecs
@@ -17,20 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import id_lists, id_rows, map_columns
-from tillhouse.llm.tokens import ChunkEncoder, load_tokenizer
+from tillhouse.llm.tokens import ChunkEncoder, has_plain_special_tokens, load_tokenizer
 
 DECODE_STEP = 4096
 
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Replace `text` by `ids`, as the `tokenizers` library encodes it without adding special tokens.
+    """Replace `text` by the `ids` that the `tokenizers` library gives it, no special tokens added.
 
     Of equally ranked merges the leftmost goes first. An empty text has no ids. Each row is encoded
     on its own, whatever its id. Raises `ValueError` for a tokenizer that isn't plain BPE.
     """
-    MergeTable(_spec(tokenizer_path)["model"])
+    StreamEncoder(tokenizer_path)
 
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [id_lists(*_encoder(tokenizer_path)(texts))]
@@ -56,7 +57,7 @@ def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 class MergeTable:
-    """A BPE model's merges over token ids, and the `lookahead` in symbols that suffices for them."""
+    """A BPE model's merges over token ids, and their sufficient `lookahead` in symbols."""
 
     def __init__(self, model: dict):
         if model["type"] != "BPE" or any(model.get(option) for option in _UNSUPPORTED):
@@ -120,6 +121,8 @@ class StreamEncoder:
 
     def __init__(self, tokenizer_path: str):
         tokenizer, spec = load_tokenizer(tokenizer_path), _spec(tokenizer_path)
+        if not has_plain_special_tokens(spec):
+            raise ValueError("Special tokens must match as they are written, wherever they stand.")
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._table = MergeTable(spec["model"])
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}

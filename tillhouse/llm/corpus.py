@@ -15,7 +15,7 @@ TEXT_SETTINGS = {
 
 
 def prepare(spark: SparkSession) -> None:
-    """Apply those `TEXT_SETTINGS` that are unset, and let workers import an uninstalled checkout."""
+    """Apply the `TEXT_SETTINGS` that are unset, and let workers import an uninstalled checkout."""
     for name, value in TEXT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

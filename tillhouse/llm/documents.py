@@ -20,6 +20,11 @@ def text_hash() -> Column:
     return F.xxhash64(text_or_empty()).alias("text_hash")
 
 
+def key_of_row() -> Column:
+    """`KEY` as one struct, in which null ids are equal to each other."""
+    return F.struct("doc_id", text_hash())
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
@@ -41,7 +46,7 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of `results`, which has at most one row per `KEY`, to every document row."""
     added = [name for name in results.columns if name not in KEY]
     keyed = results.select(F.struct(*KEY).alias("key"), *added)
-    packed = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
+    packed = docs.select(key_of_row().alias("key"), F.struct("*").alias("row"))
     return unpack(lookup(packed, keyed, "key"), *added)
 
 

@@ -1,7 +1,7 @@
 """Weighted SimHash fingerprints, and their Hamming neighbours by permuted block tables.
 
 Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (STOC 2002); Manku, Jain and
-Das Sarma, "Detecting Near-Duplicates for Web Crawling" (WWW 2007). Only Spark's own expressions run.
+Das Sarma, "Detecting Near-Duplicates for Web Crawling" (WWW 2007). Executors run no Python.
 """
 
 from itertools import combinations, pairwise
@@ -42,7 +42,7 @@ def likeness(left: str, right: str) -> Column:
 def close_fingerprints(
     fingerprints: DataFrame, radius: int = 3, key_blocks: int = 3, bucket_rows: int = BUCKET_ROWS
 ) -> DataFrame:
-    """All pairs `a` < `b` of distinct, non-null `fingerprint`s that differ in at most `radius` bits.
+    """All pairs `a` < `b` of non-null `fingerprint`s that differ in at most `radius` bits.
 
     The bits are divided into `radius + key_blocks` blocks, so a close pair agrees on at least
     `key_blocks` of them. There is a table for each choice of that many blocks, keyed by the leading

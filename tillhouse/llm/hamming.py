@@ -64,7 +64,8 @@ def compare_in_buckets(
     def members(rows: DataFrame) -> DataFrame:
         return lookup(rows, crowded.rows, bucket, "left_semi").select("fingerprint").distinct()
 
-    hosts = lookup(residents, crowded.rows, bucket, "left_anti").withColumnRenamed("fingerprint", "a")
+    uncrowded = lookup(residents, crowded.rows, bucket, "left_anti")
+    hosts = uncrowded.withColumnRenamed("fingerprint", "a")
     met = lookup(visitors.withColumnRenamed("fingerprint", "b"), hosts, bucket, "inner")
     pairs = met.where(distance("a", "b") <= radius).where(f"a < b AND {first_meeting}")
     if not crowded.size:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import (
     KEY,
+    key_of_row,
     one_row_per,
     shingles,
     text_hash,
@@ -72,7 +73,7 @@ def drop_near_duplicates(
     """The row that `near_duplicate_groups` keeps of each group, once and with all its columns."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     dropped = groups.where("NOT kept").select(F.struct(*KEY).alias("key"))
-    rows = one_row_per(docs, F.struct("doc_id", text_hash()))
+    rows = one_row_per(docs, key_of_row())
     return unpack(rows.join(dropped, "key", "left_anti"))
 
 

@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
 Angelopoulos et al., "Learn then Test" (2021). The rules and their nominal limits are fixed without
-looking at labels, so all labelled documents are a holdout. Per stratum, one `tolerance` scales every
-limit. Tolerances are tested from loose to tight with an exact binomial test on the good documents
+looking at labels, so all labelled documents are a holdout. Per stratum, one `tolerance` scales all
+limits. Tolerances are tested from loose to tight with an exact binomial test on the good documents
 that they would reject; the rejections only grow, so this fixed sequence needs no correction of its
-own, and a Bonferroni correction covers the strata. Only Spark's own expressions run.
+own, and a Bonferroni correction covers the strata. Executors run no Python.
 """
 
 from pyspark.sql import Column, DataFrame, Window

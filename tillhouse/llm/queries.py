@@ -63,7 +63,7 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs = open_documents(spark, corpus_dir).select("doc_id", "text")
     summed = docs.withColumn("text_crc32", F.crc32(text_or_empty().cast("binary")))
     return assign_shards(summed, shards=16).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 
@@ -74,7 +74,7 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
     def listed(spans: Column) -> Column:
-        spelled = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spelled = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(spelled, ",")
 
     return scan_secrets(open_documents(spark, corpus_dir)).select(

@@ -47,7 +47,7 @@ class CorruptRecord(ValueError):
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
     """Write a record of each row's token ids and `end_id` into a new folder that executors share.
 
-    There is a file per shuffle partition. Ids take two bytes if the vocabulary allows it, else four.
+    There is a file per shuffle partition. Ids take two bytes if the vocabulary allows, else four.
     Every row gets a record: those without an id come first, and equal ids are ordered by text. An
     empty text is the end id alone. Other columns are not stored. A file appears only when it is
     whole, and a retried task writes the same bytes again.
@@ -69,7 +69,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Per record: `doc_id`, `file`, `offset`, `n_bytes`, `n_tokens` and the tokens before `start`."""
+    """Per record: `doc_id`, `file`, `offset`, `n_bytes`, `n_tokens` and its `start` in tokens."""
     offsets = spark.read.schema(_OFFSETS).parquet(f"{folder}/offsets")
     files = spark.read.schema("file long, first_token long").parquet(f"{folder}/files")
     return lookup(offsets, files, "file", "inner").selectExpr(

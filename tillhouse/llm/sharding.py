@@ -6,7 +6,7 @@ shards, and the axis is cut at that capacity.
 
 The search doesn't need the whole axis. Any stretch that it hasn't seen is taken to be divisible
 anywhere, which can only understate the capacity. Spark then supplies the page of groups around each
-proposed cut, and the search repeats until all cuts lie between groups. At that point the understated
+proposed cut, and the search repeats until all cuts lie between groups. Then the understated
 capacity is attained, so it is the true minimum.
 """
 

@@ -98,7 +98,7 @@ def repeated_factors(texts: DataFrame, window: int = 20, block: int = 256) -> Da
 
 
 def _routes(entries: DataFrame, block: int) -> DataFrame:
-    """Stretches that are copies, with their source's block, and single runs that need a closer look."""
+    """Copied stretches with their source's block, and single runs that need a closer look."""
     ordered = entries.repartition("key").sortWithinPartitions("key", "content", "doc_id", "start")
     links = ordered.mapInArrow(_link_entries, _LINK).where("doc_id IS NOT NULL")
     # `is_copy` is an aggregate so that filters on it stay above a shuffle that both kinds share.

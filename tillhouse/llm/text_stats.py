@@ -26,12 +26,13 @@ def measure(docs: DataFrame) -> DataFrame:
     are the words of all three-word windows that occur more than once.
     """
     text = text_or_empty()
+    # Prose is mostly lower-case letters, so the rarer classes are counted in what else there is.
+    unusual = F.regexp_extract_all(text, F.lit(f"[^a-z{WHITE_SPACE}]+"), 0)
     split = docs.select(
         F.struct("*").alias("row"),
         words_of(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]")).alias("lines"),
-        # Prose is mostly lower-case letters, so the rarer classes are counted in what else there is.
-        F.array_join(F.regexp_extract_all(text, F.lit(f"[^a-z{WHITE_SPACE}]+"), 0), "").alias("rest"),
+        F.array_join(unusual, "").alias("rest"),
     )
     counts = {
         "n_words": F.size("words"),
@@ -69,7 +70,7 @@ def _sorted_windows() -> Column:
 def _repeated_words() -> Column:
     def same(window: Column, number: Column) -> Column:
         other = F.get("windows", number)
-        return (window["c"] == other["c"]) & (window["b"] == other["b"]) & (window["a"] == other["a"])
+        return (window.c == other.c) & (window.b == other.b) & (window.a == other.a)
 
     repeated = F.filter("windows", lambda window, n: same(window, n - 1) | same(window, n + 1))
     covered = F.flatten(F.transform(repeated["place"], lambda at: F.array(at, at + 1, at + 2)))

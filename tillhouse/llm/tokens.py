@@ -48,7 +48,7 @@ _WIDE_SPACE_BYTES = b"\x80\x81\x9a\xc2"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer in `folder`, by default `TOKENIZER_DIR`; executors must have it too."""
+    """A tokenizer's path in `folder`, by default `TOKENIZER_DIR`; executors must have it too."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -123,7 +123,7 @@ class _Library:
     """The `tokenizers` library on many short chunks.
 
     An input costs it several times as much as a word does. So plain words go in together, and their
-    ids are told apart again by the tokens that end a word, or else by those that start with a space.
+    ids are told apart by the tokens that end a word, or else by those that start with a space.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -157,13 +157,18 @@ class _Library:
         return [ids[start:end] for start, end in pairwise(bounds)]
 
 
+def has_plain_special_tokens(spec: dict) -> bool:
+    """Whether the tokenizer finds its special tokens regardless of the text around them."""
+    options = ("lstrip", "rstrip", "single_word", "normalized")
+    return not any(token[option] for token in spec["added_tokens"] for option in options)
+
+
 def _is_local(spec: dict) -> bool:
     normalizer = spec["normalizer"] or {"normalizers": []}
-    reaching = ("lstrip", "rstrip", "single_word", "normalized")
     return (
         spec["pre_tokenizer"] in _LOCAL_PRE_TOKENIZERS
         and all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and not any(token[option] for token in spec["added_tokens"] for option in reaching)
+        and has_plain_special_tokens(spec)
     )
 
 
