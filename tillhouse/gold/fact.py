@@ -219,7 +219,7 @@ def drifted_rows(fact: DataFrame, lines: DataFrame, load_time: datetime) -> Data
 def cluster(rows: DataFrame, like: list[DataFrame] | None = None) -> DataFrame:
     """Order fact rows for reads by date, by customer or by product.
 
-    For costly `rows`, `like` gives a cheaper frame with a similar distribution for each of the three.
+    For costly `rows`, `like` gives a cheaper frame with similar values for each of the three.
     """
     sources = like or [rows] * len(_LAYOUT_KEYS)
     axes = (partial(Axis.of, source, key) for source, key in zip(sources, _LAYOUT_KEYS))

@@ -1,4 +1,4 @@
-"""Row orders that let Parquet's min/max statistics skip most of a table, and reads that use them."""
+"""Row orders, and reads, that let Parquet's min/max statistics skip most of a table."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -54,11 +54,12 @@ def seek(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = wanted.select(key).dropna()
     located = locate(keys, key, quantiles(keys, key, KEY_STRETCHES))
-    spans = sorted(summarise(located, ["key_range"], low=f"min({key})", high=f"max({key})").collect())
+    stretches = summarise(located, ["key_range"], low=f"min({key})", high=f"max({key})")
+    spans = sorted(stretches.collect())
     if not spans:
         return stored.limit(0)
     gaps = sorted(pairwise(spans), key=lambda pair: pair[0].high - pair[1].low)[: FILTER_TERMS - 1]
     lows = sorted([spans[0].low, *(after.low for _, after in gaps)])
     highs = sorted([spans[-1].high, *(before.high for before, _ in gaps)])
-    in_range = " OR ".join(f"({key} >= {low} AND {key} <= {high})" for low, high in zip(lows, highs))
+    in_range = " OR ".join(f"{key} >= {low} AND {key} <= {high}" for low, high in zip(lows, highs))
     return with_keys_in(stored.where(in_range), keys, key)

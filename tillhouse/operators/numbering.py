@@ -64,8 +64,8 @@ def number_rows(
     """Add `key`, counting from `after + 1` in the order of a non-null integer or text column.
 
     Rows that tie must be copies of each other. `rows` is evaluated more than once; if it is costly,
-    pass `cuts` taken from a stored table with about the same ids, and the `range_sizes` of a cheaper
-    plan with exactly the same ids. Cuts decide only how the work is spread, never the result.
+    pass `cuts` taken from a stored table with about the same ids, and the `range_sizes` of a
+    cheaper plan with exactly the same ids. Cuts decide how the work is spread, never the result.
     """
     cuts = cut_points(rows, order_by) if cuts is None else cuts
     if not cuts:

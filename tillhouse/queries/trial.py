@@ -51,7 +51,7 @@ class Trial:
         return self
 
     def with_merged_gold(self) -> "Trial":
-        """The gold of `with_increment` straight from the feed, for jobs that need no other layer."""
+        """The gold of `with_increment` straight from the feed, for jobs that need only gold."""
         merge_gold(self.current, self.with_gold().lake, self.later_run)
         return self
 

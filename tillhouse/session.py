@@ -26,9 +26,9 @@ SKEWED_SIZE = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 def configure(spark: SparkSession, partition_size: str | None = None) -> SparkSession:
     """Switch on adaptive planning, leaving alone any setting that the session's owner has made.
 
-    Only entry points call this. `partition_size`, such as '8m', is the size that shuffles aim at and
-    above which they split hot keys. Spark's defaults suit terabytes; for a few million order lines,
-    at some 25 bytes each, they leave minutes of work in one task.
+    Only entry points call this. `partition_size`, such as '8m', is the size that shuffles aim at
+    and above which they split hot keys. Spark's defaults suit terabytes; for a few million order
+    lines, at some 25 bytes each, they leave minutes of work in one task.
     """
     sizes = dict.fromkeys([ADVISORY_SIZE, SKEWED_SIZE], partition_size) if partition_size else {}
     for name, value in (ADAPTIVE_SETTINGS | sizes).items():
