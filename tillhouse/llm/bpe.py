@@ -11,6 +11,7 @@ import codecs
 import json
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from copy import copy
 from functools import lru_cache
 from itertools import count, pairwise, repeat
 
@@ -32,11 +33,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     on its own, whatever its id. Raises `ValueError` for a tokenizer that isn't plain BPE.
     """
     StreamEncoder(tokenizer_path)
-
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        return [id_lists(*_encoder(tokenizer_path)(texts))]
-
-    return map_columns(docs, ["text"], "ids array<int>", encode)
+    return map_columns(
+        docs, ["text"], "ids array<int>", lambda texts: [encode_batch(texts, tokenizer_path)]
+    )
 
 
 def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -45,15 +44,23 @@ def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and empty arrays give the empty text, null and unknown ids are skipped, and broken UTF-8
     becomes U+FFFD. A tokenizer without a decoder gives its tokens joined by spaces.
     """
+    return map_columns(
+        rows, ["ids"], "text string", lambda lists: [decode_batch(lists, tokenizer_path)]
+    )
+
+
+def encode_batch(texts: pa.Array, tokenizer_path: str) -> pa.ListArray:
+    """`encode_documents` inside a task, for steps that go on with the ids in the same process."""
+    return id_lists(*_encoder(tokenizer_path)(texts))
 
-    def decode(lists: pa.Array) -> list[pa.Array]:
-        decoder, texts = _decoder(tokenizer_path), []
-        for ids in id_rows(lists):
-            steps = (ids[at : at + DECODE_STEP].tolist() for at in range(0, len(ids), DECODE_STEP))
-            texts.append("".join([*map(decoder.feed, steps), decoder.finish()]))
-        return [pa.array(texts, pa.string())]
 
-    return map_columns(rows, ["ids"], "text string", decode)
+def decode_batch(lists: pa.ListArray, tokenizer_path: str) -> pa.Array:
+    """`decode_documents` inside a task."""
+    decoder, texts = copy(_decoder(tokenizer_path)), []
+    for ids in id_rows(lists):
+        steps = (ids[at : at + DECODE_STEP].tolist() for at in range(0, len(ids), DECODE_STEP))
+        texts.append("".join([*map(decoder.feed, steps), decoder.finish()]))
+    return pa.array(texts, pa.string())
 
 
 class MergeTable:

@@ -3,7 +3,7 @@
 They report counts and digests in place of texts and token ids, so that runs can be compared.
 """
 
-from collections.abc import Callable
+from collections.abc import Buffer, Callable
 from hashlib import sha256
 from zlib import crc32
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import id_rows, map_columns
-from tillhouse.llm.bpe import decode_documents, encode_documents
+from tillhouse.llm.bpe import decode_batch, encode_batch
 from tillhouse.llm.classifier import fit_quality_model
 from tillhouse.llm.corpus import open_documents, open_labels
 from tillhouse.llm.credentials import scan_secrets
@@ -124,15 +124,15 @@ def token_records(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Per document, digests of its token ids and of the text that they decode to."""
     path = tokenizer_file(WORD_TOKENIZER)
-    digested = map_columns(
-        encode_documents(open_documents(spark, corpus_dir).select("doc_id", "text"), path),
-        ["ids"],
-        "n_tokens long, ids_sha256 string, ids array<int>",
-        lambda ids: [*_digests(ids, lambda own: sha256(own).hexdigest()), ids],
-    )
-    return decode_documents(digested, path).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
-    )
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encode_batch(texts, path)
+        decoded = decode_batch(ids, path).cast(pa.binary()).to_pylist()
+        return [*_digests(ids, _sha256), pa.array(map(_sha256, decoded))]
+
+    docs = open_documents(spark, corpus_dir).select("doc_id", "text")
+    outputs = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return map_columns(docs, ["text"], outputs, there_and_back)
 
 
 def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -159,6 +159,10 @@ def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def _sha256(data: Buffer) -> str:
+    return sha256(data).hexdigest()
+
+
 def _digests(lists: pa.Array, digest: Callable) -> list[pa.Array]:
     """The length of each list of ids, and its digest as little-endian 32-bit integers."""
     rows = id_rows(lists)
