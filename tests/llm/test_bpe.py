@@ -1,5 +1,7 @@
 import json
+import tracemalloc
 from hashlib import sha256
+from itertools import islice
 from pathlib import Path
 from random import Random
 
@@ -49,6 +51,28 @@ def test_both_encoders_equal_the_library_on_whole_texts(path):
         assert [own.tolist() for own in numpy.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 30])
+def test_slices_of_any_size_give_the_same_ids(path, monkeypatch, size):
+    monkeypatch.setattr("tillhouse.llm.bpe.SLICE_CHARS", size)
+    chance, runs = Random(size), ["a", "é", "e\u0301", "'", "l", "!", "7", " ", "\n", "語", "'re"]
+    texts = awkward_texts()[:300] + [
+        "".join(run * chance.choice([1, 1, 2, 9, 20]) for run in chance.choices(runs, k=20))
+        for _ in range(300)
+    ]
+    expected = [x.ids for x in load_tokenizer(path).encode_batch(texts, add_special_tokens=False)]
+    streaming = StreamEncoder(path)
+    assert [list(streaming.encode(text)) for text in texts] == expected
+
+
+def test_an_endless_word_yields_its_first_tokens_without_being_copied(path):
+    streaming, word = StreamEncoder(path), "lookahead" * 1_000_000
+    tracemalloc.start()
+    first = list(islice(streaming.encode(word), 500))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert first == load_tokenizer(path).encode(word[:20_000]).ids[:500] and peak < 200_000
+
+
 def test_a_tokenizer_with_unknown_rules_is_given_whole_texts(tmp_path):
     spec = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text())
     spec["pre_tokenizer"]["add_prefix_space"] = True

@@ -4,7 +4,7 @@ Berglund and van der Merwe, "Formalizing BPE Tokenization" (NCMA 2023). Text tha
 can change only a bounded stretch of the tokens before it, and the bound follows from the merge
 list. The transducer emits tokens once they lie further back, so its state has a fixed size however
 long a word is. Normalisation and splitting into words follow the tokenizer file's own rules, and
-see one run between white space at a time.
+see a short slice of text at a time.
 """
 
 import codecs
@@ -19,10 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.llm.batches import id_lists, id_rows, map_columns
-from tillhouse.llm.tokens import ChunkEncoder, has_plain_special_tokens, load_tokenizer
-
+from tillhouse.llm.tokens import (
+    ChunkEncoder,
+    has_local_rules,
+    has_plain_special_tokens,
+    load_tokenizer,
+)
+
+SLICE_CHARS = 256
 DECODE_STEP = 4096
 
+_TAIL_CHARS = 4
+# Characters that normalisation never joins to what precedes them.
+_STARTER = re.compile("[!-~\xa1-\u02ff\u0400-\u0482\u4e00-\u9fff\uac00-\ud7a3\U0001f300-\U0001faff]")
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
@@ -131,6 +140,7 @@ class StreamEncoder:
         if not has_plain_special_tokens(spec):
             raise ValueError("Special tokens must match as they are written, wherever they stand.")
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._is_sliceable = has_local_rules(spec)
         self._table = MergeTable(spec["model"])
         self._specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
@@ -143,12 +153,39 @@ class StreamEncoder:
             if piece in self._specials:
                 yield self._specials[piece]
                 continue
-            if self._normalizer is not None:
-                piece = self._normalizer.normalize_str(piece)
-            whole = self._splitter is None
-            for word, _ in [(piece, None)] if whole else self._splitter.pre_tokenize_str(piece):
-                yield from transducer.feed(word)
-                yield from transducer.end_word()
+            for symbols, ends_word in self._words(piece):
+                yield from transducer.feed(symbols)
+                if ends_word:
+                    yield from transducer.end_word()
+
+    def _words(self, text: str) -> Iterator[tuple[str, bool]]:
+        """The symbols of each word, and whether that is all of it, from a slice of text at a time.
+
+        The next slice can change the last two words, so they are split again with it. Of a long
+        last word only the tail is held back.
+        """
+        start, held = 0, ""
+        while self._is_sliceable and (cut := _STARTER.search(text, start + SLICE_CHARS)):
+            held += self._normalized(text[start : cut.start()])
+            words, start = self._split(held), cut.start()
+            last, (begin, end) = words[-1] if words else ("", (0, 0))
+            settled = words[:-1] if end - begin > 2 * _TAIL_CHARS else words[:-2]
+            yield from ((symbols, True) for symbols, _ in settled)
+            if end - begin > 2 * _TAIL_CHARS:
+                held = held[end - _TAIL_CHARS :]
+                yield last[: -len(held[:_TAIL_CHARS].encode())], False
+            elif settled:
+                held = held[settled[-1][1][1] :]
+        for symbols, _ in self._split(held + self._normalized(text[start:])):
+            yield symbols, True
+
+    def _normalized(self, text: str) -> str:
+        return text if self._normalizer is None else self._normalizer.normalize_str(text)
+
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        if self._splitter is None:
+            return [(text, (0, len(text)))]
+        return self._splitter.pre_tokenize_str(text)
 
 
 class StreamDecoder:

@@ -74,7 +74,7 @@ class ChunkEncoder:
         self._older: dict[bytes, bytes] = {}
         reserved = "".join(token["content"] for token in spec["added_tokens"])
         breaks = set(string.whitespace + string.punctuation) - set(reserved)
-        self._breaks = _byte_set("".join(breaks).encode() if _is_local(spec) else b"")
+        self._breaks = _byte_set("".join(breaks).encode() if has_local_rules(spec) else b"")
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that delimit each text's."""
@@ -129,7 +129,7 @@ class _Library:
     def __init__(self, tokenizer: Tokenizer):
         self.spec = json.loads(tokenizer.to_str())
         self._tokenizer = tokenizer
-        self._joins_words = _is_local(self.spec)
+        self._joins_words = has_local_rules(self.spec)
         self._word_end = self.spec.pop("model").get("end_of_word_suffix")
         vocabulary = tokenizer.get_vocab()
         self._is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -163,7 +163,8 @@ def has_plain_special_tokens(spec: dict) -> bool:
     return not any(token[option] for token in spec["added_tokens"] for option in options)
 
 
-def _is_local(spec: dict) -> bool:
+def has_local_rules(spec: dict) -> bool:
+    """Whether the tokenizer is of a kind that is known to treat each word on its own."""
     normalizer = spec["normalizer"] or {"normalizers": []}
     return (
         spec["pre_tokenizer"] in _LOCAL_PRE_TOKENIZERS
