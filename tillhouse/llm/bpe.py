@@ -31,7 +31,9 @@ DECODE_STEP = 4096
 
 _TAIL_CHARS = 4
 # Characters that normalisation never joins to what precedes them.
-_STARTER = re.compile("[!-~\xa1-\u02ff\u0400-\u0482\u4e00-\u9fff\uac00-\ud7a3\U0001f300-\U0001faff]")
+_STARTER = re.compile(
+    "[!-~\xa1-\u02ff\u0400-\u0482\u4e00-\u9fff\uac00-\ud7a3\U0001f300-\U0001faff]"
+)
 _UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
