@@ -27,6 +27,8 @@ from tillhouse.llm.lempel_ziv import Reference
 from tillhouse.operators.frames import summarise
 
 SEED_WORDS = 8
+# The most tasks that share the work on one much-copied reference block.
+REFERENCE_SALTS = 32
 SPANS_TYPE = "array<struct<start:int,end:int>>"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -91,8 +93,9 @@ def repeated_factors(texts: DataFrame, window: int = 20, block: int = 256) -> Da
     by_window = _routes(suspected.mapInArrow(partial(_window_entries, window), _ENTRY), block)
     routes = by_run.union(by_window).where("is_copy")
 
-    meetings = _excerpts(texts, routes, window, block).repartition("source_id", "source_block")
-    ordered = meetings.sortWithinPartitions("source_id", "source_block", F.desc("is_reference"))
+    meeting = ["source_id", "source_block", "salt"]
+    excerpts = _excerpts(texts, routes, window, block).repartition(*meeting)
+    ordered = excerpts.sortWithinPartitions(*meeting, F.desc("is_reference"))
     factor = "doc_id long, start int, end int, source_id long, source_start int"
     return ordered.mapInArrow(partial(_parse, window), factor)
 
@@ -125,6 +128,7 @@ def _excerpts(texts: DataFrame, routes: DataFrame, window: int, block: int) -> D
     wanted = routes.selectExpr(
         "source_id",
         "source_block",
+        f"pmod(hash(doc_id), {REFERENCE_SALTS}) AS salt",
         f"stack(2, false, doc_id, start, windows, {reference})"
         " AS (is_reference, doc_id, start, windows)",
     )
