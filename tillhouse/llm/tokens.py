@@ -15,14 +15,16 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import byte_strings, byte_view
 
-CACHE_CHUNKS = 400_000
+CACHE_CHUNKS = 700_000
 MAX_CACHED_BYTES = 48
 CHUNKS_PER_CALL = 256
 
+_CACHE = pa.schema({"chunk": pa.large_binary(), "ids": pa.large_binary()})
 # Pre-tokenizers that end a piece before white space and between a letter and punctuation.
 _BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
 _WORD_SPLIT = {
@@ -65,13 +67,12 @@ class ChunkEncoder:
     """Encodes batches of texts through `encode`, remembering the ids of recent chunks.
 
     `spec` is the tokenizer's JSON; if its rules aren't known to be local, a chunk is a whole text.
-    The cache has two generations of about `CACHE_CHUNKS` entries each.
+    The cache keeps the last `CACHE_CHUNKS` in Arrow arrays, which are far smaller than a dict.
     """
 
     def __init__(self, spec: dict, encode: Callable[[list[str]], Iterable[list[int]]]):
         self._encode = encode
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._cache = pa.RecordBatch.from_pylist([], _CACHE)
         reserved = "".join(token["content"] for token in spec["added_tokens"])
         breaks = set(string.whitespace + string.punctuation) - set(reserved)
         self._breaks = _byte_set("".join(breaks).encode() if has_local_rules(spec) else b"")
@@ -81,8 +82,8 @@ class ChunkEncoder:
         data, text_offsets = byte_view(texts)
         chunk_offsets = self._cut(data, text_offsets)
         coded = byte_strings(data, chunk_offsets).dictionary_encode()
-        distinct = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = byte_view(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        ids, id_offsets = byte_view(self._look_up(coded.dictionary).take(coded.indices))
+        pa.default_memory_pool().release_unused()
         return ids.view("<i4"), id_offsets[np.searchsorted(chunk_offsets, text_offsets)] // 4
 
     def _cut(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -95,21 +96,19 @@ class ChunkEncoder:
         cuts[text_offsets] = True
         return np.flatnonzero(cuts)
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        if len(self._recent) > CACHE_CHUNKS:
-            self._older, self._recent = self._recent, {}
-        found = list(map(self._recent.get, chunks))
-        absent = [place for place, ids in enumerate(found) if ids is None]
-        for place in absent:
-            found[place] = self._older.pop(chunks[place], None)
-        unknown = [place for place in absent if found[place] is None]
-        texts = [chunks[place].decode(errors="replace") for place in unknown]
-        for place, ids in zip(unknown, self._encode(texts), strict=True):
-            found[place] = pack(f"<{len(ids)}i", *ids)
-        self._recent.update(
-            (chunks[at], found[at]) for at in absent if len(chunks[at]) <= MAX_CACHED_BYTES
-        )
-        return found
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks, which move to the front of the cache."""
+        is_wanted = pc.is_in(self._cache["chunk"], chunks)
+        known = self._cache.filter(is_wanted)
+        new = chunks.filter(pc.invert(pc.is_in(chunks, known["chunk"])))
+        texts = [chunk.decode(errors="replace") for chunk in new.to_numpy(zero_copy_only=False)]
+        packed = [pack(f"<{len(ids)}i", *ids) for ids in self._encode(texts)]
+        used = pa.concat_batches([known, pa.record_batch([new, packed], schema=_CACHE)])
+
+        short = used.filter(pc.less_equal(pc.binary_length(used["chunk"]), MAX_CACHED_BYTES))
+        others = self._cache.filter(pc.invert(is_wanted))
+        self._cache = pa.concat_batches([short, others]).slice(0, CACHE_CHUNKS)
+        return used["ids"].take(pc.index_in(chunks, used["chunk"]))
 
 
 @lru_cache(maxsize=1)
