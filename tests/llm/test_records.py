@@ -11,7 +11,13 @@ from tests.llm.corpora import docs_of, prose, read_texts, with_clashes
 from tests.support import settings, values
 from tillhouse.llm.checksums import crc32c
 from tillhouse.llm.queries import WORD_TOKENIZER, token_records
-from tillhouse.llm.records import read_index, read_records, read_shuffled, write_records
+from tillhouse.llm.records import (
+    map_records,
+    read_index,
+    read_records,
+    read_shuffled,
+    write_records,
+)
 from tillhouse.llm.tokens import load_tokenizer, tokenizer_file
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -75,6 +81,17 @@ def test_shuffled_reads_depend_on_the_seed_alone(spark, dataset):
     assert sorted(first) == sorted(other) == sorted(read_records(index, dataset).collect()) != first
 
 
+def test_mapped_records_see_the_ids_that_a_plain_read_gives(spark, dataset):
+    def mapped(index):
+        outputs = "n_tokens int, seen array<int>"
+        return map_records(index, dataset, outputs, lambda ids: [ids.value_lengths(), ids])
+
+    index = read_index(spark, dataset)
+    plain = read_records(index, dataset).selectExpr("doc_id", "start", "size(ids)", "ids")
+    assert values(mapped(index)) == values(plain)
+    assert mapped(index.where("doc_id < 0")).collect() == []
+
+
 def test_damage_is_noticed_and_a_dataset_is_never_overwritten(spark, dataset):
     with pytest.raises(AnalysisException):
         write_records(docs_of(spark, ["x"]), dataset, tokenizer_file(WORD_TOKENIZER), end_id=1)

@@ -21,7 +21,7 @@ from tillhouse.llm.hamming import as_hex
 from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.packing import cut_pieces, pack_pieces
 from tillhouse.llm.quality_rules import apply_quality_rules
-from tillhouse.llm.records import read_index, read_records, write_records
+from tillhouse.llm.records import map_records, read_index, write_records
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.substrings import remove_repeats
 from tillhouse.llm.text_stats import measure
@@ -115,10 +115,8 @@ def token_records(spark: SparkSession, corpus_dir: str) -> DataFrame:
     folder = f"{scratch_folder(spark)}/records"
     docs = open_documents(spark, corpus_dir)
     write_records(docs, folder, tokenizer_file(WORD_TOKENIZER), end_id=1)
-    records = read_records(read_index(spark, folder), folder)
-    return map_columns(
-        records, ["ids"], "n_tokens long, ids_crc32 long", lambda ids: _digests(ids, crc32)
-    )
+    outputs = "n_tokens long, ids_crc32 long"
+    return map_records(read_index(spark, folder), folder, outputs, lambda ids: _digests(ids, crc32))
 
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:

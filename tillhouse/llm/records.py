@@ -9,7 +9,7 @@ written last and marks the dataset as complete. Records have the TFRecord framin
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby
 from operator import itemgetter
@@ -22,6 +22,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import SLICE_BYTES, id_lists, slices
 from tillhouse.llm.checksums import masked_crc32c
@@ -35,7 +36,8 @@ FILE_NAME = "part-%06d.records"
 _LENGTH, _CHECKSUM, _LABEL = Struct("<Q"), Struct("<I"), Struct("<q?B")
 _HEADER_BYTES = _LENGTH.size + _CHECKSUM.size
 _OFFSETS = "doc_id long, file long, offset long, n_bytes long, tokens_before long, n_tokens long"
-_RECORD = "doc_id long, start long, ids array<int>"
+_PLACE = "doc_id long, start long"
+_RECORD = f"{_PLACE}, ids array<int>"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -82,8 +84,24 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
 
     Raises `CorruptRecord` in the task that meets a damaged or truncated record.
     """
-    runs = index.repartition("file", F.expr(f"offset DIV {SLICE_BYTES}"))
-    return runs.sortWithinPartitions("file", "offset").mapInArrow(partial(_read, folder), _RECORD)
+    return _in_runs(index).mapInArrow(partial(_read, folder), _RECORD)
+
+
+def map_records(
+    index: DataFrame, folder: str, outputs: str, compute: Callable[[pa.Array], Sequence[pa.Array]]
+) -> DataFrame:
+    """`read_records` with `ids` replaced by the `outputs` (a schema) that `compute` makes of them.
+
+    `compute` runs in the process that reads the files, so the ids never pass through the JVM.
+    """
+    schema = StructType.fromDDL(f"{_PLACE}, {outputs}")
+
+    def apply(entries: Batches) -> Batches:
+        for records in _read(folder, entries):
+            *place, ids = records.columns
+            yield pa.record_batch([*place, *compute(ids)], names=schema.names)
+
+    return _in_runs(index).mapInArrow(apply, schema)
 
 
 def read_shuffled(index: DataFrame, folder: str, seed: int) -> DataFrame:
@@ -138,6 +156,12 @@ def _write_file(
     files.move(draft, f"{root}/{FILE_NAME % number}")
 
 
+def _in_runs(index: DataFrame) -> DataFrame:
+    """The index with neighbouring records side by side, in stretches of about `SLICE_BYTES`."""
+    runs = index.repartition("file", F.expr(f"offset DIV {SLICE_BYTES}"))
+    return runs.sortWithinPartitions("file", "offset")
+
+
 def _read(folder: str, batches: Batches) -> Batches:
     files, root = _file_system(folder)
     for entries in _portions(row for batch in batches for row in batch.to_pylist()):
