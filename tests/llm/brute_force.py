@@ -101,7 +101,7 @@ def base_secrets(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(), rank, match.end(), kind)
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in pattern.finditer(text)
         if len(match[group]) >= least

@@ -15,7 +15,7 @@ from tillhouse.llm.batches import id_rows, map_columns
 from tillhouse.llm.bpe import decode_batch, encode_batch
 from tillhouse.llm.classifier import fit_quality_model
 from tillhouse.llm.corpus import open_documents, open_labels
-from tillhouse.llm.credentials import scan_secrets
+from tillhouse.llm.credentials import PARTS, scan_secrets
 from tillhouse.llm.documents import text_or_empty, words_of
 from tillhouse.llm.hamming import as_hex
 from tillhouse.llm.near_duplicates import near_duplicate_groups
@@ -68,12 +68,25 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Per document, the self-evident secrets counted and digested, and all findings spelled out."""
+    """Per document, the self-evident secrets counted and digested, and all findings spelled out.
+
+    A self-evident secret spans its whole match, so an assignment starts at its keyword.
+    """
+    kinds = F.array(*(F.lit(part.kind) for part in PARTS))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 
-    def listed(spans: Column) -> Column:
+    def extent(span: Column) -> Column:
+        return F.struct(
+            F.when(span["weak"], span["start"]).otherwise(span["match_start"]).alias("start"),
+            F.array_position(kinds, span["kind"]).alias("rank"),
+            span["end"].alias("end"),
+            span["kind"].alias("kind"),
+        )
+
+    def listed(findings: Column) -> Column:
+        spans = F.sort_array(F.transform(findings, extent))
         spelled = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(spelled, ",")
 
