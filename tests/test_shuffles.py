@@ -10,6 +10,7 @@ from tillhouse.gold.model import FACT_TABLE, GOLD_TABLES
 from tillhouse.operators import joins
 from tillhouse.plans.gold import load_dimensions, load_gold
 from tillhouse.quality.rules import evaluate_catalogue
+from tillhouse.queries.trial import snapshot
 from tillhouse.sources import tables
 
 
@@ -117,3 +118,12 @@ def test_measures_shuffle_no_amounts_by_order(spark, lake):
     load_gold(shop(spark, 100), lake, RUN, clustered=False)
     [by_order] = shuffles(evaluate_measures(lake.gold.read), "order_id")
     assert "sum" not in by_order
+
+
+def test_lines_priced_once_are_read_again_without_a_shuffle(spark, odd_dir):
+    silver = snapshot(spark, odd_dir)
+    expected = silver.lines().drop("promotion")
+    with settings(spark, NO_BROADCASTS):
+        lines = silver.priced_once().lines()
+        assert shuffles(lines, "order_item_id") == []
+    assert values(lines, *expected.columns) == values(expected)
