@@ -10,6 +10,7 @@ from tillhouse.gold.model import FACT_TABLE, GOLD_TABLES
 from tillhouse.operators import joins
 from tillhouse.plans.gold import load_dimensions, load_gold
 from tillhouse.quality.rules import evaluate_catalogue
+from tillhouse.queries.quality import fact_silver_reconciliation
 from tillhouse.queries.trial import snapshot
 from tillhouse.sources import tables
 
@@ -127,3 +128,9 @@ def test_lines_priced_once_are_read_again_without_a_shuffle(spark, odd_dir):
         lines = silver.priced_once().lines()
         assert shuffles(lines, "order_item_id") == []
     assert values(lines, *expected.columns) == values(expected)
+
+
+def test_reconciliation_does_not_price_the_lines_again(spark, odd_dir):
+    causes = fact_silver_reconciliation(spark, odd_dir)
+    with settings(spark, NO_BROADCASTS):
+        assert shuffles(causes, "product_id") == []
