@@ -7,12 +7,14 @@ from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tillhouse.gold import fact
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.gold.model import FACT_TABLE, GOLD_TABLES
-from tillhouse.operators import joins
+from tillhouse.operators import joins, sieve
 from tillhouse.plans.gold import load_dimensions, load_gold
 from tillhouse.quality.rules import evaluate_catalogue
 from tillhouse.queries.quality import fact_silver_reconciliation
 from tillhouse.queries.trial import snapshot
 from tillhouse.sources import tables
+from tillhouse.sources.feed import Feed
+from tillhouse.sources.schemas import SOURCE_SCHEMAS, change_schema, primary_key
 
 
 def shuffles(rows, column):
@@ -134,3 +136,24 @@ def test_reconciliation_does_not_price_the_lines_again(spark, odd_dir):
     causes = fact_silver_reconciliation(spark, odd_dir)
     with settings(spark, NO_BROADCASTS):
         assert shuffles(causes, "product_id") == []
+
+
+def test_unchanged_rows_bypass_the_join_with_the_extracts(spark, tmp_path, monkeypatch):
+    ids = {"orders": "id", "order_items": "id DIV 2"}
+    for table, number in ids.items():
+        key = primary_key(table)
+        old = spark.range(20_000).selectExpr(f"{number} AS {key}")
+        new = spark.range(0, 21_000, 100).selectExpr(
+            f"id AS {key}", "7 store_id", "7 quantity", "TIMESTAMP_NTZ '2026-01-08' extracted_at"
+        )
+        old.to(SOURCE_SCHEMAS[table]).write.parquet(f"{tmp_path}/src_{table}.parquet")
+        new.to(change_schema(table)).write.parquet(f"{tmp_path}/chg_{table}.parquet")
+
+    def current():
+        return [values(Feed(spark, tmp_path).current(table)) for table in ids]
+
+    expected, joined_whole = shuffled_bytes(spark, current)
+    monkeypatch.setattr(sieve, "MANY_KEYS", 0)
+    rows, size = shuffled_bytes(spark, current)
+    assert rows == expected
+    assert size < joined_whole / 2
