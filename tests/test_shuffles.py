@@ -4,6 +4,7 @@ import re
 
 from tests.support import settings, values
 from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
+from tillhouse import session
 from tillhouse.gold import fact
 from tillhouse.gold.measures import evaluate_measures
 from tillhouse.gold.model import FACT_TABLE, GOLD_TABLES
@@ -11,7 +12,7 @@ from tillhouse.operators import joins, sieve
 from tillhouse.plans.gold import load_dimensions, load_gold
 from tillhouse.quality.rules import evaluate_catalogue
 from tillhouse.queries.quality import fact_silver_reconciliation
-from tillhouse.queries.trial import snapshot
+from tillhouse.queries.trial import open_feed, snapshot
 from tillhouse.sources import tables
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.schemas import SOURCE_SCHEMAS, change_schema, primary_key
@@ -157,3 +158,13 @@ def test_unchanged_rows_bypass_the_join_with_the_extracts(spark, tmp_path, monke
     rows, size = shuffled_bytes(spark, current)
     assert rows == expected
     assert size < joined_whole / 2
+
+
+def test_partitions_grow_in_number_with_the_feed(spark, odd_dir, empty_dir, monkeypatch):
+    fresh = spark.newSession()
+    monkeypatch.setattr(session, "SOURCE_BYTES_PER_PARTITION", Feed(spark, odd_dir).size() // 20)
+    items = open_feed(fresh, odd_dir).snapshot("order_items")
+    open_feed(fresh, empty_dir)
+    plan = items.repartition("product_id")._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(\S+ (\d+)\)", plan) == ["20"]
+    assert fresh.conf.get(session.ADVISORY_SIZE) == fresh.conf.get(session.SKEWED_SIZE) == "16m"

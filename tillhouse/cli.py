@@ -22,7 +22,7 @@ from tillhouse.plans.silver import build_silver
 from tillhouse.quality import integrity
 from tillhouse.queries.catalog import all_queries
 from tillhouse.reports import baskets, cohorts, estimates, products, sales
-from tillhouse.session import configure
+from tillhouse.session import configure, fit_to_source
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.lake import LAYER_NAMES, Lake
@@ -97,7 +97,9 @@ class Context:
 
     @cached_property
     def feed(self) -> Feed:
-        return Feed(self.spark, self.options.source, **self._given("files_per_batch"))
+        feed = Feed(self.spark, self.options.source, **self._given("files_per_batch"))
+        fit_to_source(self.spark, feed.size())
+        return feed
 
     @cached_property
     def lake(self) -> Lake:
@@ -335,7 +337,7 @@ def _deliver(result: Any, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run the sales mart's jobs.")
-    parser.add_argument("--partition-size", help="shuffle size per task, e.g. 8m; default: Spark's")
+    parser.add_argument("--partition-size", help="shuffle size per task, e.g. 8m")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, command in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.summary, description=command.summary)
