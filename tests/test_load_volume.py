@@ -5,10 +5,10 @@ from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tests.test_shuffles import shuffles
 from tillhouse.gold import fact
 from tillhouse.gold.model import FACT_TABLE
-from tillhouse.plans.gold import load_dimensions, load_stored_silver
+from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
 from tillhouse.queries.trial import Trial
 from tillhouse.silver.view import SALES_ENRICHED, Silver
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_counted
 
 
 def fact_rows(silver, lake, clustered=False):
@@ -32,3 +32,18 @@ def test_lines_left_by_an_unfinished_silver_job_are_not_loaded(spark, odd_dir):
     lake.silver[SALES_ENRICHED].replace(lines.limit(1))
     load_stored_silver(lake, RUN, clustered=False)
     assert values(lake.gold.read(FACT_TABLE), "order_item_id") == values(lines, "order_item_id")
+
+
+def test_a_merge_makes_no_copy_of_stored_lines(spark, lake, monkeypatch):
+    load_gold(shop(spark, 100), lake, RUN, clustered=False)
+    lines = materialize(shop(spark, 100, quantity="IF(id = 7, 2, NULL)").lines())
+    copied = []
+
+    def copy(rows):
+        copied.append(materialize_counted(rows))
+        return copied[-1]
+
+    monkeypatch.setattr(fact, "materialize_counted", copy)
+    pending = fact.pending_lines(lake.gold[FACT_TABLE].read_unreconciled(), lines, are_stored=True)
+    assert values(pending.lines.rows, "order_item_id") == [7]
+    assert {rows.size for rows in copied} == {1}
