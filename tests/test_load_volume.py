@@ -2,7 +2,7 @@
 
 from tests.support import settings, values
 from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
-from tests.test_shuffles import shuffles
+from tests.test_shuffles import shuffled_bytes, shuffles
 from tillhouse.gold import fact
 from tillhouse.gold.model import FACT_TABLE
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
@@ -47,3 +47,14 @@ def test_a_merge_makes_no_copy_of_stored_lines(spark, lake, monkeypatch):
     pending = fact.pending_lines(lake.gold[FACT_TABLE].read_unreconciled(), lines, are_stored=True)
     assert values(pending.lines.rows, "order_item_id") == [7]
     assert {rows.size for rows in copied} == {1}
+
+
+def test_a_merge_of_half_the_lines_leaves_the_other_half_of_the_fact_unshuffled(spark, lake):
+    load_gold(shop(spark, 20_000), lake, RUN, clustered=False)
+    stored = lake.gold[FACT_TABLE].read_unreconciled()
+    lines = materialize(shop(spark, 20_000).lines().where("order_item_id % 2 = 0"))
+    pending, size = shuffled_bytes(spark, lambda: fact.pending_lines(stored, lines))
+    half = stored.where("order_item_id % 2 = 0")
+    _, least = shuffled_bytes(spark, lambda: fact.pending_lines(half, lines))
+    assert pending.lines.size == 0
+    assert size < least * 1.1
