@@ -1,5 +1,7 @@
 """What the loads spare themselves in shuffles, scratch space and stored bytes."""
 
+from pathlib import Path
+
 from tests.support import settings, values
 from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tests.test_shuffles import shuffled_bytes, shuffles
@@ -8,7 +10,11 @@ from tillhouse.gold.model import FACT_TABLE
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
 from tillhouse.queries.trial import Trial
 from tillhouse.silver.view import SALES_ENRICHED, Silver
-from tillhouse.sources.scratch import materialize, materialize_counted
+from tillhouse.sources.scratch import materialize, materialize_counted, working_space
+
+
+def files_of(rows):
+    return [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
 
 
 def fact_rows(silver, lake, clustered=False):
@@ -58,3 +64,9 @@ def test_a_merge_of_half_the_lines_leaves_the_other_half_of_the_fact_unshuffled(
     _, least = shuffled_bytes(spark, lambda: fact.pending_lines(half, lines))
     assert pending.lines.size == 0
     assert size < least * 1.1
+
+
+def test_a_loads_scratch_files_are_compressed_like_tables(spark):
+    hashes = spark.range(20_000).selectExpr("sha2(string(id), 256) AS text")
+    with working_space(spark):
+        assert sum(file.stat().st_size for file in files_of(materialize(hashes))) < 20_000 * 40
