@@ -7,8 +7,9 @@ from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tests.test_shuffles import shuffled_bytes, shuffles
 from tillhouse.gold import fact
 from tillhouse.gold.model import FACT_TABLE
+from tillhouse.operators import joins, ranks
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
-from tillhouse.queries.trial import Trial
+from tillhouse.queries.trial import Trial, snapshot
 from tillhouse.silver.view import SALES_ENRICHED, Silver
 from tillhouse.sources.scratch import materialize, materialize_counted, working_space
 
@@ -22,6 +23,19 @@ def fact_rows(silver, lake, clustered=False):
     return fact.first_load(silver, numbering, lake.gold.read, RUN.load_time, clustered)
 
 
+def test_keys_from_an_index_equal_joined_keys_and_cross_no_shuffle(
+    spark, lake, odd_dir, monkeypatch
+):
+    silver = snapshot(spark, odd_dir)
+    load_dimensions(silver, lake, RUN)
+    monkeypatch.setattr(joins, "SMALL_TABLE_ROWS", 0)
+    with settings(spark, NO_BROADCASTS):
+        indexed = fact_rows(silver, lake)
+        assert shuffles(indexed, "customer_key") == []
+    monkeypatch.setattr(ranks, "MAX_WORDS", 0)
+    assert values(indexed) == values(fact_rows(silver, lake))
+
+
 def test_stored_lines_are_not_joined_and_priced_again(spark, lake):
     silver = shop(spark, 100)
     load_dimensions(silver, lake, RUN)
