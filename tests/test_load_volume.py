@@ -2,6 +2,8 @@
 
 from pathlib import Path
 
+import pyarrow.parquet
+
 from tests.support import settings, values
 from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tests.test_shuffles import shuffled_bytes, shuffles
@@ -10,7 +12,9 @@ from tillhouse.gold.model import FACT_TABLE
 from tillhouse.operators import joins, ranks
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
 from tillhouse.queries.trial import Trial, snapshot
+from tillhouse.silver.backlog import Backlog
 from tillhouse.silver.view import SALES_ENRICHED, Silver
+from tillhouse.sources.feed import Feed
 from tillhouse.sources.scratch import materialize, materialize_counted, working_space
 
 
@@ -84,3 +88,11 @@ def test_a_loads_scratch_files_are_compressed_like_tables(spark):
     hashes = spark.range(20_000).selectExpr("sha2(string(id), 256) AS text")
     with working_space(spark):
         assert sum(file.stat().st_size for file in files_of(materialize(hashes))) < 20_000 * 40
+
+
+def test_a_backlog_stores_no_derived_columns(spark, odd_dir):
+    feed = Feed(spark, odd_dir)
+    lines = Backlog(feed).changes(feed.extract_times()[0]).lines()
+    derived = {"order_date_key", "gross_amount", "calculated_net_amount"}
+    assert derived <= set(lines.columns)
+    assert not derived & set(pyarrow.parquet.read_schema(files_of(lines)[0]).names)

@@ -10,7 +10,7 @@ from tillhouse.operators.frames import derive, summarise
 from tillhouse.operators.history import valid_at
 from tillhouse.operators.joins import lookup
 from tillhouse.session import in_parallel
-from tillhouse.silver.cleaning import clean
+from tillhouse.silver.cleaning import clean, rederive
 from tillhouse.silver.promotions import (
     CALENDAR_KEY,
     by_period,
@@ -19,7 +19,7 @@ from tillhouse.silver.promotions import (
     promotion_calendar,
     usable,
 )
-from tillhouse.silver.sales import order_lines, price_lines
+from tillhouse.silver.sales import order_lines, price_lines, with_amounts
 from tillhouse.silver.view import Silver
 from tillhouse.sources.feed import Feed
 from tillhouse.sources.scratch import materialize
@@ -27,6 +27,15 @@ from tillhouse.sources.timeline import dated_rows
 
 _SPAN = ("effective_from", "effective_to")
 _STAGED_TABLES = ("customers", "products", "stores", "promotions", "orders")
+_DERIVED_COLUMNS = (
+    "order_date_only",
+    "order_date_key",
+    "is_cancelled",
+    "is_returned",
+    "gross_amount",
+    "calculated_discount_amount",
+    "calculated_net_amount",
+)
 
 
 class Backlog:
@@ -42,8 +51,9 @@ class Backlog:
         items = clean("order_items", dated_rows(feed, "order_items"), [*_SPAN, "copies"])
         orders = clean("orders", self._tables["orders"], _SPAN)
         promotions = clean("promotions", self._tables["promotions"], _SPAN)
-        touched = materialize(_touched_lines(items, orders, promotions))
-        self._lines = materialize(_priced_when_touched(touched, promotions))
+        touched = _staged(_touched_lines(items, orders, promotions))
+        priced = _priced_when_touched(touched, promotions)
+        self._lines = with_amounts(_staged(priced.drop("promotion")))
 
     def changes(self, extracted_at: datetime) -> Silver:
         """Silver as of one extract, cut down to the members and lines that this extract changed.
@@ -60,6 +70,11 @@ class Backlog:
         return Silver(cleaned, lambda: self._lines.where(is_changed))
 
 
+def _staged(lines: DataFrame) -> DataFrame:
+    """Lines in scratch space. Columns that follow from others are neither shuffled nor stored."""
+    return rederive(materialize(lines.drop(*_DERIVED_COLUMNS)))
+
+
 def _touched_lines(items: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """A row for each time a line is touched, valid until the next time or the loss of its order."""
     headers = orders.withColumnsRenamed({end: f"order_{end}" for end in _SPAN})
