@@ -1,5 +1,6 @@
 """What the loads spare themselves in shuffles, scratch space and stored bytes."""
 
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet
@@ -10,11 +11,14 @@ from tests.test_shuffles import shuffled_bytes, shuffles
 from tillhouse.gold import fact
 from tillhouse.gold.model import FACT_TABLE
 from tillhouse.operators import joins, ranks
+from tillhouse.operators.texts import pack_texts, unpack_texts
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
 from tillhouse.queries.trial import Trial, snapshot
+from tillhouse.session import local_rows
 from tillhouse.silver.backlog import Backlog
 from tillhouse.silver.view import SALES_ENRICHED, Silver
 from tillhouse.sources.feed import Feed
+from tillhouse.sources.schemas import STRING, schema
 from tillhouse.sources.scratch import materialize, materialize_counted, working_space
 
 
@@ -58,6 +62,25 @@ def test_lines_left_by_an_unfinished_silver_job_are_not_loaded(spark, odd_dir):
     assert values(lake.gold.read(FACT_TABLE), "order_item_id") == values(lines, "order_item_id")
 
 
+def test_packed_texts_come_back_as_they_were(spark):
+    # These texts, control characters included, are made up for the test.
+    texts = [None, "", " é😀", "\x1f", "\x1b", "\x1b0", "\x1b1", "a\x1b\x1f1\x00"]
+    triples = (dict(zip("abc", triple)) for triple in product(texts, repeat=3))
+    rows = local_rows(spark, triples, schema(a=STRING, b=STRING, c=STRING))
+    packed = pack_texts(rows, rows.columns).repartition(2)
+    assert values(unpack_texts(packed, rows.columns)) == values(rows)
+
+
+def test_labels_cross_the_layout_shuffle_as_one_column(spark, lake):
+    silver = shop(spark, 100)
+    load_dimensions(silver, lake, RUN)
+    with settings(spark, NO_BROADCASTS):
+        rows = fact_rows(silver, lake, clustered=True)
+        [by_cell] = shuffles(rows, "z_value")
+    assert not by_cell & {"channel", "payment_method", "order_status"}
+    assert values(rows) == values(fact_rows(silver, lake))
+
+
 def test_a_merge_makes_no_copy_of_stored_lines(spark, lake, monkeypatch):
     load_gold(shop(spark, 100), lake, RUN, clustered=False)
     lines = materialize(shop(spark, 100, quantity="IF(id = 7, 2, NULL)").lines())
