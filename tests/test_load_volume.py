@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet
 
-from tests.support import settings, values
+from tests.support import cleaned, item, settings, values
 from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tests.test_shuffles import shuffled_bytes, shuffles
 from tillhouse.gold import fact
 from tillhouse.gold.model import FACT_TABLE
 from tillhouse.operators import joins, ranks
+from tillhouse.operators.frames import derive
+from tillhouse.operators.sieve import without_copies
 from tillhouse.operators.texts import pack_texts, unpack_texts
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
 from tillhouse.queries.trial import Trial, snapshot
@@ -81,6 +83,19 @@ def test_labels_cross_the_layout_shuffle_as_one_column(spark, lake):
     assert values(rows) == values(fact_rows(silver, lake))
 
 
+def test_copies_are_dropped_without_shuffling_the_other_rows(spark):
+    ids = spark.range(20_100).selectExpr("nullif(id % 20000, 7) AS id")
+    stored = materialize(derive(ids, text="sha2(string(id), 256)"))
+    rows, size = shuffled_bytes(spark, lambda: values(without_copies(stored, "id")))
+    assert rows == values(stored.distinct())
+    assert size < 20_000 * 20
+
+
+def test_cleaned_order_items_store_only_the_published_hash(spark):
+    columns = cleaned(spark, "order_items", [item(1)]).columns
+    assert "record_hash" in columns and "fingerprint" not in columns
+
+
 def test_a_merge_makes_no_copy_of_stored_lines(spark, lake, monkeypatch):
     load_gold(shop(spark, 100), lake, RUN, clustered=False)
     lines = materialize(shop(spark, 100, quantity="IF(id = 7, 2, NULL)").lines())
