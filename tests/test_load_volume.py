@@ -9,13 +9,14 @@ from tests.support import cleaned, item, settings, values
 from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tests.test_shuffles import shuffled_bytes, shuffles
 from tillhouse.gold import fact
-from tillhouse.gold.model import FACT_TABLE
+from tillhouse.gold.model import FACT_SCHEMA, FACT_TABLE
 from tillhouse.operators import joins, ranks
 from tillhouse.operators.frames import derive
 from tillhouse.operators.sieve import without_copies
 from tillhouse.operators.texts import pack_texts, unpack_texts
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
 from tillhouse.queries.trial import Trial, snapshot
+from tillhouse.reports.star import daily_control_totals
 from tillhouse.session import local_rows
 from tillhouse.silver.backlog import Backlog
 from tillhouse.silver.view import SALES_ENRICHED, Silver
@@ -134,3 +135,12 @@ def test_a_backlog_stores_no_derived_columns(spark, odd_dir):
     derived = {"order_date_key", "gross_amount", "calculated_net_amount"}
     assert derived <= set(lines.columns)
     assert not derived & set(pyarrow.parquet.read_schema(files_of(lines)[0]).names)
+
+
+def test_control_totals_shuffle_no_amounts_by_order(spark):
+    rows = spark.range(6).selectExpr(
+        "id sales_key", "id DIV 2 order_id", "int(id DIV 4) order_date_key", "1 gross_amount"
+    )
+    days = daily_control_totals(lambda table: rows.to(FACT_SCHEMA))
+    assert shuffles(days, "order_id") == [{"order_date_key", "order_id"}]
+    assert values(days) == [(0, 4, 2, 4, 0, 3), (1, 2, 1, 2, 4, 5)]
