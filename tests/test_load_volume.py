@@ -9,7 +9,7 @@ from tests.support import cleaned, item, settings, values
 from tests.test_fact_plans import NO_BROADCASTS, RUN, shop
 from tests.test_shuffles import shuffled_bytes, shuffles
 from tillhouse.gold import fact
-from tillhouse.gold.model import FACT_SCHEMA, FACT_TABLE
+from tillhouse.gold.model import CUSTOMER, FACT_SCHEMA, FACT_TABLE
 from tillhouse.operators import joins, ranks
 from tillhouse.operators.frames import derive
 from tillhouse.operators.sieve import without_copies
@@ -19,9 +19,10 @@ from tillhouse.queries.trial import Trial, snapshot
 from tillhouse.reports.star import daily_control_totals
 from tillhouse.session import local_rows
 from tillhouse.silver.backlog import Backlog
+from tillhouse.silver.cleaning import clean
 from tillhouse.silver.view import SALES_ENRICHED, Silver
 from tillhouse.sources.feed import Feed
-from tillhouse.sources.schemas import STRING, schema
+from tillhouse.sources.schemas import SOURCE_SCHEMAS, STRING, schema
 from tillhouse.sources.scratch import materialize, materialize_counted, working_space
 
 
@@ -34,6 +35,18 @@ def fact_rows(silver, lake, clustered=False):
     return fact.first_load(silver, numbering, lake.gold.read, RUN.load_time, clustered)
 
 
+def test_a_large_dimension_is_numbered_without_shuffling_its_members(spark):
+    raw = spark.range(60_000).selectExpr("id * 3 AS customer_id").to(SOURCE_SCHEMAS["customers"])
+
+    def load():
+        members = CUSTOMER.load(clean("customers", raw), RUN.load_time)
+        return values(members, "customer_key", "customer_id", "record_hash")
+
+    rows, size = shuffled_bytes(spark, load)
+    assert [row[:2] for row in rows] == [(-1, -1), *enumerate(range(0, 180_000, 3), 1)]
+    assert size < 60_000 * 10
+
+
 def test_keys_from_an_index_equal_joined_keys_and_cross_no_shuffle(
     spark, lake, odd_dir, monkeypatch
 ):

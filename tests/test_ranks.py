@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+
 from tests.support import values
 from tillhouse.operators import ranks
 from tillhouse.session import local_rows
@@ -14,6 +16,21 @@ def ids_of(spark, ids):
     return local_rows(spark, ({"id": number} for number in ids), schema(id=BIGINT))
 
 
+def test_an_index_numbers_ids_with_gaps_copies_and_extremes(spark):
+    ids = [*Random(1).choices(range(-20_000, 20_000), k=3_000), *EDGES, 63, 63]
+    rows = ids_of(spark, ids)
+    numbered = ranks.number_in_place(rows, "id", "key", ranks.rank_index(rows, "id"))
+    assert values(numbered, "key", "id") == list(enumerate(sorted(ids), 1))
+
+
+@pytest.mark.parametrize("number", ["xxhash64(id)", "greatest(id, 100000)"])
+def test_scattered_ids_and_huge_groups_of_copies_are_numbered_without_an_index(spark, number):
+    rows = spark.range(130_000).selectExpr(f"{number} AS id")
+    assert ranks.rank_index(rows, "id") is None
+    numbered = ranks.numbering_for(rows, "id", "key")(rows)
+    assert values(numbered, "key", "id") == list(enumerate(values(rows, "id"), 1))
+
+
 def test_a_key_index_finds_members_and_nothing_else(spark):
     ids = sorted({*Random(1).sample(range(-20_000, 20_000), 300), *EDGES})
     keys = {number: key for key, number in enumerate(ids, 1)}
