@@ -136,6 +136,12 @@ def test_a_merge_of_half_the_lines_leaves_the_other_half_of_the_fact_unshuffled(
     assert size < least * 1.1
 
 
+def test_rising_ids_take_next_to_no_room_in_a_table(spark, lake):
+    table = lake.bronze["things"]
+    table.replace(spark.range(200_000, numPartitions=1))
+    assert sum(file.stat().st_size for file in files_of(table.read())) < 20_000
+
+
 def test_a_loads_scratch_files_are_compressed_like_tables(spark):
     hashes = spark.range(20_000).selectExpr("sha2(string(id), 256) AS text")
     with working_space(spark):
