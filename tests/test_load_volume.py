@@ -87,6 +87,12 @@ def test_packed_texts_come_back_as_they_were(spark):
     assert values(unpack_texts(packed, rows.columns)) == values(rows)
 
 
+def test_an_orders_texts_cross_the_line_shuffle_as_one_column(spark):
+    with settings(spark, NO_BROADCASTS):
+        found = shuffles(shop(spark, 100).enriched_lines(), "order_item_id")
+    assert not set.union(*found) & {"channel", "order_status", "customer_name", "customer_code"}
+
+
 def test_labels_cross_the_layout_shuffle_as_one_column(spark, lake):
     silver = shop(spark, 100)
     load_dimensions(silver, lake, RUN)
