@@ -35,6 +35,16 @@ def fact_rows(silver, lake, clustered=False):
     return fact.first_load(silver, numbering, lake.gold.read, RUN.load_time, clustered)
 
 
+def test_lines_get_their_sales_keys_without_being_shuffled(spark):
+    silver = shop(spark, 60_000, unit_price="pmod(hash(id), 100000)")
+    numbered = fact.line_numbering(silver)(silver.clean("order_items"))
+    rows, size = shuffled_bytes(
+        spark, lambda: values(numbered, "sales_key", "order_item_id", "unit_price")
+    )
+    assert [row[:2] for row in rows] == list(enumerate(range(60_000), 1))
+    assert size < 60_000
+
+
 def test_a_large_dimension_is_numbered_without_shuffling_its_members(spark):
     raw = spark.range(60_000).selectExpr("id * 3 AS customer_id").to(SOURCE_SCHEMAS["customers"])
 
