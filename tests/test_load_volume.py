@@ -12,7 +12,7 @@ from tillhouse.gold import fact
 from tillhouse.gold.model import CUSTOMER, FACT_SCHEMA, FACT_TABLE
 from tillhouse.operators import joins, ranks
 from tillhouse.operators.frames import derive
-from tillhouse.operators.sieve import without_copies
+from tillhouse.operators.sieve import not_among, without_copies
 from tillhouse.operators.texts import pack_texts, unpack_texts
 from tillhouse.plans.gold import load_dimensions, load_gold, load_stored_silver
 from tillhouse.queries.trial import Trial, snapshot
@@ -45,6 +45,14 @@ def test_lines_get_their_sales_keys_without_being_shuffled(spark):
     assert size < 60_000
 
 
+def test_items_without_an_order_are_dropped_without_a_shuffle(spark):
+    silver = shop(spark, 100, order_id="IF(id % 10 = 0, -id - 1, id DIV 2)")
+    with settings(spark, NO_BROADCASTS):
+        numbered = fact.line_numbering(silver)(silver.clean("order_items"))
+        assert shuffles(numbered, "order_id") == []
+    assert values(numbered, "order_item_id") == [number for number in range(100) if number % 10]
+
+
 def test_a_large_dimension_is_numbered_without_shuffling_its_members(spark):
     raw = spark.range(60_000).selectExpr("id * 3 AS customer_id").to(SOURCE_SCHEMAS["customers"])
 
@@ -121,6 +129,14 @@ def test_copies_are_dropped_without_shuffling_the_other_rows(spark):
     assert size < 20_000 * 20
 
 
+def test_many_unwanted_keys_leave_most_other_rows_unshuffled(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) AS id", "sha2(string(id), 256) AS text")
+    unwanted = materialize_counted(spark.range(0, 2_000_000, 100))
+    kept, size = shuffled_bytes(spark, lambda: values(not_among(rows, unwanted, "id")))
+    assert kept == values(rows.where("NOT id % 100 <=> 0"))
+    assert size < 20_000 * 30
+
+
 def test_cleaned_order_items_store_only_the_published_hash(spark):
     columns = cleaned(spark, "order_items", [item(1)]).columns
     assert "record_hash" in columns and "fingerprint" not in columns
